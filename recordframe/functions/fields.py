@@ -6,7 +6,9 @@ fields kept as empty strings and trailing empty fields removed. A row made only
 of commas therefore has no fields at all, while an empty row has one empty
 field.
 
-Fields are read by position. A field the caller needs but the row lacks fails
+Fields are read by position, straight from the text with trailing commas
+removed (``substring_index`` around the ``p``-th comma), so that no array of
+all fields is built per row; ``split_fields`` gives that array when wanted. A field the caller needs but the row lacks fails
 the query with ``raise_error`` instead of yielding NULL, and a measure that is
 not a number fails it the same way; both work whether or not ANSI mode is on.
 Everything here is a built-in Spark expression, so it runs inside whole-stage
@@ -15,7 +17,7 @@ code generation with no Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The census row layout: the five attribute names, in field order.
@@ -38,26 +40,70 @@ def split_fields(text: str | Column) -> Column:
     """Array of the comma-separated fields of ``text``, trailing empties removed."""
     text = as_column(text)
     trimmed = F.rtrim(text, F.lit(","))
-    only_commas = (F.length(text) > 0) & (F.length(trimmed) == 0)
+    only_commas = (trimmed == F.lit("")) & (text != F.lit(""))
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ",", -1)
     )
 
 
-def required_field(fields: Column, position: int, name: str, text: str | Column) -> Column:
-    """Field ``position`` (1-based) of ``fields``; fails the query if it is missing."""
+# Column holding a row's text with trailing commas removed; see ``with_trimmed``.
+TRIMMED = "__trimmed"
+
+
+def trimmed_text(text: str | Column) -> Column:
+    """``text`` without its trailing commas, whose fields are exactly the row's fields."""
+    return F.rtrim(as_column(text), F.lit(","))
+
+
+def with_trimmed(df: DataFrame, text: str) -> DataFrame:
+    """``df`` plus a ``__trimmed`` column: column ``text`` without trailing commas.
+
+    Computing it in its own projection lets every later field lookup share
+    it: Spark keeps a projection separate when merging it would repeat an
+    expression that is not cheap.
+    """
+    return df.withColumn(TRIMMED, trimmed_text(text))
+
+
+def has_field(text: str | Column, trimmed: str | Column, position: int) -> Column:
+    """Whether the row ``text`` (trimmed: ``trimmed``) has field ``position`` (1-based).
+
+    The first field exists unless the row is made only of commas; field ``p``
+    exists when the trimmed text holds at least ``p - 1`` commas.
+    """
+    text, trimmed = as_column(text), as_column(trimmed)
+    if position < 1:
+        raise ValueError("field positions start at 1")
+    if position == 1:
+        return ~((trimmed == F.lit("")) & (text != F.lit("")))
+    return F.substring_index(trimmed, ",", position - 1) != trimmed
+
+
+def field_at(trimmed: str | Column, position: int) -> Column:
+    """Text of field ``position`` (1-based) of a trimmed row that has that field.
+
+    Taking the text before the ``position``-th comma, then after the last
+    comma of that, reads one field without building the array of all fields.
+    """
+    return F.substring_index(F.substring_index(as_column(trimmed), ",", position), ",", -1)
+
+
+def required_field(
+    text: str | Column, trimmed: str | Column, position: int, name: str
+) -> Column:
+    """Field ``position`` (1-based) of the row; fails the query if the row lacks it."""
     message = F.concat(
         F.lit(f"record lacks field {position} ({name}): "),
         F.coalesce(as_column(text), F.lit("NULL")),
     )
-    return F.when(F.size(fields) >= position, fields[position - 1]).otherwise(
+    return F.when(has_field(text, trimmed, position), field_at(trimmed, position)).otherwise(
         F.raise_error(message)
     )
 
 
-def optional_field(fields: Column, position: int) -> Column:
-    """Field ``position`` (1-based) of ``fields``, or NULL if the row is shorter."""
-    return F.get(fields, position - 1)
+def optional_field(text: str | Column, trimmed: str | Column, position: int) -> Column:
+    """Field ``position`` (1-based) of the row, or NULL if the row is shorter."""
+    return F.when(has_field(text, trimmed, position), field_at(trimmed, position))
 
 
 def strict_double(text: str | Column, name: str = "measure") -> Column:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from recordframe.functions.fields import (
     CENSUS_LAYOUT,
+    TRIMMED,
     as_column,
     field_position,
     required_field,
-    split_fields,
     strict_double,
     text_of,
+    with_trimmed,
 )
 
 
@@ -37,13 +38,12 @@ def decode_records(
     the record key) are kept in front; the text column itself is dropped
     unless ``keep_text``.
     """
-    text = F.col(column)
-    fields = split_fields(text)
+    text, trimmed = F.col(column), F.col(TRIMMED)
     others = [F.col(c) for c in df.columns if keep_text or c != column]
     decoded = [
-        required_field(fields, i + 1, name, text).alias(name) for i, name in enumerate(layout)
+        required_field(text, trimmed, i + 1, name).alias(name) for i, name in enumerate(layout)
     ]
-    return df.select(*others, *decoded)
+    return with_trimmed(df, column).select(*others, *decoded)
 
 
 def drop_lines_containing(df: DataFrame, marker: str = "workclass", column: str = "line") -> DataFrame:
@@ -68,11 +68,9 @@ def cast_measure(
     The result keeps the other input columns and replaces ``column`` with
     ``measure``. A missing field or a text that is not a number fails the query.
     """
-    text = F.col(column)
-    fields = split_fields(text)
-    raw = required_field(fields, field_position(layout, measure), measure, text)
+    raw = required_field(column, TRIMMED, field_position(layout, measure), measure)
     others = [F.col(c) for c in df.columns if c != column]
-    return df.select(*others, strict_double(raw, measure).alias(measure))
+    return with_trimmed(df, column).select(*others, strict_double(raw, measure).alias(measure))
 
 
 def encode_records(

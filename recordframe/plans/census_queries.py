@@ -58,8 +58,8 @@ FROM (SELECT byte_offset, string_split(rtrim(line, ','), ',') AS f
 def run_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte offset and age, relationship, native_country of every non-header census line,
     written as ``key<TAB>value`` text ordered by key as text."""
-    result = jobs.projection_job(read_table(spark, tables_dir, "census_lines"))
-    return _write_and_read_kv(spark, result, "projection_job")
+    result = jobs.projection_job(read_table(spark, tables_dir, "census_lines"), ordered=True)
+    return _write_and_read_kv(spark, result, "projection_job", order=False)
 
 
 PRIVATE_LINES_BY_OFFSET_SQL = """
@@ -70,8 +70,8 @@ FROM census_lines WHERE string_split(rtrim(line, ','), ',')[2] = 'Private'
 
 def run_text_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census lines whose workclass is exactly 'Private', keyed by byte offset, written as text."""
-    result = jobs.text_selection_job(read_table(spark, tables_dir, "census_lines"))
-    return _write_and_read_kv(spark, result, "text_selection_job")
+    result = jobs.text_selection_job(read_table(spark, tables_dir, "census_lines"), ordered=True)
+    return _write_and_read_kv(spark, result, "text_selection_job", order=False)
 
 
 MEAN_GAIN_BY_COUNTRY_OF_LINES_SQL = """
@@ -108,8 +108,8 @@ WHERE string_split(rtrim(value, ','), ',')[2] = 'Private'
 
 def run_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census records whose workclass is exactly 'Private', written as text ordered by key."""
-    result = jobs.selection_job(read_table(spark, tables_dir, "census_records"))
-    return _write_and_read_kv(spark, result, "selection_job")
+    result = jobs.selection_job(read_table(spark, tables_dir, "census_records"), ordered=True)
+    return _write_and_read_kv(spark, result, "selection_job", order=False)
 
 
 PLACEHOLDER_KEY_RECORDS_SQL = """
@@ -119,8 +119,9 @@ SELECT key, value FROM census_records WHERE key = '0'
 
 def run_key_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census records with the placeholder key '0', written as text."""
-    result = jobs.key_selection_job(read_table(spark, tables_dir, "census_records"), "0")
-    return _write_and_read_kv(spark, result, "key_selection_job")
+    records = read_table(spark, tables_dir, "census_records")
+    result = jobs.key_selection_job(records, "0", ordered=True)
+    return _write_and_read_kv(spark, result, "key_selection_job", order=False)
 
 
 MEAN_GAIN_BY_COUNTRY_OF_RECORDS_SQL = """
@@ -177,8 +178,8 @@ FROM (SELECT key, string_split(rtrim(value, ','), ',') AS f FROM census_records)
 
 def run_record_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and age, relationship, native_country of every census record, written as text."""
-    result = jobs.record_projection_job(read_table(spark, tables_dir, "census_records"))
-    return _write_and_read_kv(spark, result, "record_projection_job")
+    result = jobs.record_projection_job(read_table(spark, tables_dir, "census_records"), ordered=True)
+    return _write_and_read_kv(spark, result, "record_projection_job", order=False)
 
 
 DECODED_RECORDS_WITH_NUMERIC_GAIN_SQL = """

@@ -9,7 +9,11 @@ workclass ``'Private'``; average or total capital_gain by native_country.
 Plans, as Spark runs them:
 
 * projections and selections are one scan-filter-project stage with no
-  shuffle (the written output adds one range sort);
+  shuffle. With ``ordered`` they add one range sort by key as text, placed
+  after the filters but before any decoding: Spark runs the stage below a
+  range sort twice (once to sample the keys), and this way the second run
+  only reads and filters, while the split into fields happens once, after
+  the shuffle, spread over all the sorted partitions;
 * the grouped jobs add one hash exchange that carries a partial sum and count
   per group and task, never the rows themselves.
 """
@@ -23,14 +27,16 @@ from pyspark.sql import functions as F
 
 from recordframe.functions.fields import (
     CENSUS_LAYOUT,
+    TRIMMED,
     field_position,
     optional_field,
     required_field,
-    split_fields,
     strict_double,
+    trimmed_text,
+    with_trimmed,
 )
 from recordframe.operators.records import decode_records, drop_lines_containing, encode_records
-from recordframe.operators.relational import group_avg, group_sum, select_equals
+from recordframe.operators.relational import group_avg, group_sum, select_equals, sort_by_text_key
 
 PROJECTED = ("age", "relationship", "native_country")
 HEADER_MARKER = "workclass"
@@ -45,8 +51,9 @@ def _keep_field_equal(
     """
     if not isinstance(value, str):
         raise TypeError(f"the selection value must be text, not {value!r}")
-    fields = split_fields(F.col(column))
-    return df.where(optional_field(fields, field_position(layout, attribute)) == F.lit(value))
+    position = field_position(layout, attribute)
+    field = optional_field(column, trimmed_text(column), position)
+    return df.where(field == F.lit(value))
 
 
 def _group_and_measure(
@@ -56,11 +63,9 @@ def _group_and_measure(
 
     A row lacking either field, or whose measure is not a number, fails the query.
     """
-    text = F.col(column)
-    fields = split_fields(text)
-    group = required_field(fields, field_position(layout, by), by, text)
-    value = required_field(fields, field_position(layout, measure), measure, text)
-    return df.select(group.alias(by), strict_double(value, measure).alias(measure))
+    group = required_field(column, TRIMMED, field_position(layout, by), by)
+    value = required_field(column, TRIMMED, field_position(layout, measure), measure)
+    return with_trimmed(df, column).select(group.alias(by), strict_double(value, measure).alias(measure))
 
 
 def projection_job(
@@ -68,26 +73,35 @@ def projection_job(
     attributes: Sequence[str] = PROJECTED,
     header_marker: str = HEADER_MARKER,
     layout: Sequence[str] = CENSUS_LAYOUT,
+    ordered: bool = False,
 ) -> DataFrame:
     """Text lines to ``key`` (the line's byte offset as text) and the chosen attributes.
 
     Lines containing ``header_marker`` are dropped; the attributes are joined
     with commas, spelled exactly as in the line. A kept line lacking one of
-    them fails the query.
+    them fails the query. With ``ordered`` the rows come sorted by key as text.
     """
-    kept = drop_lines_containing(lines.select("byte_offset", "line"), header_marker, "line")
-    decoded = decode_records(kept, "line", layout)
-    return encode_records(decoded, "byte_offset", attributes)
+    keyed = lines.select(F.col("byte_offset").cast("string").alias("key"), "line")
+    kept = drop_lines_containing(keyed, header_marker, "line")
+    if ordered:
+        kept = sort_by_text_key(kept, "key")
+    return encode_records(decode_records(kept, "line", layout), "key", attributes)
 
 
 def record_projection_job(
     records: DataFrame,
     attributes: Sequence[str] = PROJECTED,
     layout: Sequence[str] = CENSUS_LAYOUT,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Keyed records to their key and the chosen attributes, one row per record."""
-    decoded = decode_records(records.select("key", "value"), "value", layout)
-    return encode_records(decoded, "key", attributes)
+    """Keyed records to their key and the chosen attributes, one row per record.
+
+    With ``ordered`` the rows come sorted by key as text.
+    """
+    records = records.select("key", "value")
+    if ordered:
+        records = sort_by_text_key(records, "key")
+    return encode_records(decode_records(records, "value", layout), "key", attributes)
 
 
 def selection_job(
@@ -95,14 +109,24 @@ def selection_job(
     attribute: str = "workclass",
     value: str = "Private",
     layout: Sequence[str] = CENSUS_LAYOUT,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Keyed records whose ``attribute`` is exactly ``value``, passed through unchanged."""
-    return _keep_field_equal(records, "value", attribute, value, layout).select("key", "value")
+    """Keyed records whose ``attribute`` is exactly ``value``, passed through unchanged.
+
+    With ``ordered`` the rows come sorted by key as text.
+    """
+    kept = _keep_field_equal(records, "value", attribute, value, layout).select("key", "value")
+    return sort_by_text_key(kept, "key") if ordered else kept
 
 
-def key_selection_job(records: DataFrame, key: str = "0") -> DataFrame:
-    """Keyed records whose key is exactly ``key``, compared as text; values are not decoded."""
-    return select_equals(records.select("key", "value"), "key", key)
+def key_selection_job(records: DataFrame, key: str = "0", ordered: bool = False) -> DataFrame:
+    """Keyed records whose key is exactly ``key``, compared as text; values are not decoded.
+
+    With ``ordered`` the rows come sorted by key. Every kept row has the same
+    key, so the sort's tiebreak is what spreads them over several partitions.
+    """
+    kept = select_equals(records.select("key", "value"), "key", key)
+    return sort_by_text_key(kept, "key") if ordered else kept
 
 
 def text_selection_job(
@@ -110,10 +134,15 @@ def text_selection_job(
     attribute: str = "workclass",
     value: str = "Private",
     layout: Sequence[str] = CENSUS_LAYOUT,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Text lines whose ``attribute`` is exactly ``value``: byte offset as ``key``, line as ``value``."""
+    """Text lines whose ``attribute`` is exactly ``value``: byte offset as ``key``, line as ``value``.
+
+    With ``ordered`` the rows come sorted by key as text.
+    """
     kept = _keep_field_equal(lines, "line", attribute, value, layout)
-    return kept.select(F.col("byte_offset").cast("string").alias("key"), F.col("line").alias("value"))
+    kept = kept.select(F.col("byte_offset").cast("string").alias("key"), F.col("line").alias("value"))
+    return sort_by_text_key(kept, "key") if ordered else kept
 
 
 def average_job(
