@@ -30,15 +30,17 @@ def _text_pair(pair):
     return key, value
 
 
-def scan_sequence_file(spark: SparkSession, path: str) -> DataFrame:
+def scan_sequence_file(spark: SparkSession, path: str, split_size: int | None = None) -> DataFrame:
     """Read sequence files of (Text, Text) under ``path`` as ``key, value`` strings.
 
     ``path`` may be a file, a folder or a glob; folders are read recursively.
     Repeated keys and repeated pairs are all kept and nothing is decoded. A
     file that is not a sequence file, or whose key or value is not Text, fails
-    the read.
+    the read. ``split_size`` caps the bytes of one input split (one task).
     """
     conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
+    if split_size:
+        conf["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)
     pairs = spark.sparkContext.newAPIHadoopFile(
         path, SEQUENCE_INPUT, TEXT, TEXT, conf=conf
     ).map(_text_pair)

@@ -11,9 +11,13 @@ Hadoop strips a UTF-8 byte-order mark from the first line of a file but keys
 that line 0, although its first byte lies at offset 3. The mark is recovered
 from the next line's offset: after a line of ``n`` bytes that starts at 0, the
 next line starts at ``n + 1`` or ``n + 2`` (LF or CRLF), or at ``n + 4`` or
-``n + 5`` when a mark precedes the line. In a file of one line the size of the
-file's only split plays the part of the next offset. Only an uncompressed
-file's first line that fills a whole split on its own keeps offset 0.
+``n + 5`` when a mark precedes the line. When the first line is the only line
+of its split, the split's length stands in for the next offset: a split that
+ends 3 or more bytes past the line's text must hold a mark. The one case left
+undecided is a marked first line that crosses the end of its split and ends
+at most 2 bytes past it, which needs a first line about as long as a split
+(tens of megabytes); such a line keeps Hadoop's offset 0, as does the only
+line of a marked compressed file.
 """
 
 from __future__ import annotations
@@ -50,15 +54,21 @@ def _with_next_offset(records):
         yield previous[0], previous[1], None
 
 
-def scan_text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def scan_text_lines(
+    spark: SparkSession, path: str, with_file: bool = False, split_size: int | None = None
+) -> DataFrame:
     """Read the text files under ``path`` as ``byte_offset, line`` rows.
 
     ``path`` may be a file, a folder (read recursively) or a glob. Offsets
     restart at 0 in each file and count terminators, byte-order marks and
     multi-byte characters; lines carry no terminator and no mark. With
     ``with_file`` a ``file_name`` column holds each line's file path.
+    ``split_size`` caps the bytes of one input split (one task); by default
+    Hadoop's setting applies.
     """
     conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
+    if split_size:
+        conf["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)
     raw = spark.sparkContext.newAPIHadoopFile(path, TEXT_INPUT, LONG, TEXT, conf=conf)
     lines = spark.createDataFrame(
         raw.mapPartitions(_with_next_offset), _RAW_SCHEMA, verifySchema=False

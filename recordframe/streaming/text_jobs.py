@@ -1,0 +1,55 @@
+"""The header-dropping mean as a continuous job over text files landing in a folder.
+
+The batch operators take any DataFrame, so the same plan runs on a streaming
+text source: each micro-batch's new lines are filtered, decoded and folded
+into a running (sum, count) per group held in Spark's state store, and every
+trigger emits the updated means. A malformed line stops the stream, as it
+fails the batch job. Streaming file sources carry no byte offsets, so the
+offset-keyed jobs stay batch only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from recordframe.functions.fields import CENSUS_LAYOUT
+from recordframe.plans.jobs import HEADER_MARKER, text_average_job
+
+
+def stream_text_average(
+    spark: SparkSession,
+    input_dir: str,
+    by: str = "native_country",
+    measure: str = "capital_gain",
+    header_marker: str = HEADER_MARKER,
+    layout: Sequence[str] = CENSUS_LAYOUT,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming mean of ``measure`` per ``by`` over the text files arriving in ``input_dir``."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(input_dir).withColumnRenamed("value", "line")
+    return text_average_job(lines, by, measure, header_marker, layout)
+
+
+def start_text_average(
+    spark: SparkSession,
+    input_dir: str,
+    query_name: str,
+    checkpoint_dir: str,
+    **options,
+) -> StreamingQuery:
+    """Start the streaming mean, publishing the full table of means to an in-memory
+    table ``query_name`` after each trigger; progress is kept in ``checkpoint_dir``."""
+    means = stream_text_average(spark, input_dir, **options)
+    return (
+        means.writeStream.outputMode("complete")
+        .format("memory")
+        .queryName(query_name)
+        .option("checkpointLocation", checkpoint_dir)
+        .start()
+    )
