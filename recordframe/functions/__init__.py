@@ -4,6 +4,7 @@ from recordframe.functions.fields import (
     CENSUS_LAYOUT,
     TRIMMED,
     field_at,
+    field_equals,
     field_position,
     has_field,
     optional_field,
@@ -19,6 +20,7 @@ __all__ = [
     "CENSUS_LAYOUT",
     "TRIMMED",
     "field_at",
+    "field_equals",
     "field_position",
     "has_field",
     "optional_field",

@@ -106,6 +106,25 @@ def optional_field(text: str | Column, trimmed: str | Column, position: int) ->
     return F.when(has_field(text, trimmed, position), field_at(trimmed, position))
 
 
+def field_equals(text: str | Column, position: int, value: str) -> Column:
+    """Whether field ``position`` (1-based) of the row ``text`` is exactly ``value``.
+
+    A row too short to have the field gives false. For a non-empty value the
+    trailing-comma trim is not needed: a field equal to it is never a trailing
+    empty field, so the test reads the text as it is.
+    """
+    text = as_column(text)
+    if "," in value:
+        return F.lit(False)
+    if value == "":
+        field = optional_field(text, trimmed_text(text), position)
+        return field.isNotNull() & (field == F.lit(""))
+    field = F.substring_index(F.substring_index(text, ",", position), ",", -1)
+    if position == 1:
+        return field == F.lit(value)
+    return (F.substring_index(text, ",", position - 1) != text) & (field == F.lit(value))
+
+
 def strict_double(text: str | Column, name: str = "measure") -> Column:
     """``text`` read as a double; fails the query on text that is not a number.
 

@@ -118,9 +118,13 @@ SELECT key, value FROM census_records WHERE key = '0'
 
 
 def run_key_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Census records with the placeholder key '0', written as text."""
+    """Census records with the placeholder key '0', written as text.
+
+    Every kept record has the same key, so the lines are in key order as they
+    come and the job needs no sort (and no shuffle).
+    """
     records = read_table(spark, tables_dir, "census_records")
-    result = jobs.key_selection_job(records, "0", ordered=True)
+    result = jobs.key_selection_job(records, "0")
     return _write_and_read_kv(spark, result, "key_selection_job", order=False)
 
 

@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 from recordframe.functions.fields import (
     CENSUS_LAYOUT,
     TRIMMED,
+    field_equals,
     field_position,
-    optional_field,
     required_field,
     strict_double,
-    trimmed_text,
     with_trimmed,
 )
 from recordframe.operators.records import decode_records, drop_lines_containing, encode_records
@@ -51,9 +50,7 @@ def _keep_field_equal(
     """
     if not isinstance(value, str):
         raise TypeError(f"the selection value must be text, not {value!r}")
-    position = field_position(layout, attribute)
-    field = optional_field(column, trimmed_text(column), position)
-    return df.where(field == F.lit(value))
+    return df.where(field_equals(column, field_position(layout, attribute), value))
 
 
 def _group_and_measure(

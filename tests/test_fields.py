@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordframe.functions.fields import (
     field_at,
+    field_equals,
     has_field,
     split_fields,
     strict_double,
@@ -30,8 +31,11 @@ def test_fields_follow_java_split(spark, rows):
     t = F.col("t")
     trimmed = trimmed_text(t)
     cols = [split_fields(t).alias("arr")]
+    probes = ["a", "", " a", "a,"]
     for p in range(1, 8):
         cols.append(F.when(has_field(t, trimmed, p), field_at(trimmed, p)).alias(f"f{p}"))
+        for i, v in enumerate(probes):
+            cols.append(field_equals(t, p, v).alias(f"eq{p}_{i}"))
     got = df.select("t", *cols).collect()
     for row in got:
         expected = java_split(row["t"])
@@ -39,6 +43,8 @@ def test_fields_follow_java_split(spark, rows):
         for p in range(1, 8):
             want = expected[p - 1] if len(expected) >= p else None
             assert row[f"f{p}"] == want, (row["t"], p)
+            for i, v in enumerate(probes):
+                assert row[f"eq{p}_{i}"] == (want == v), (row["t"], p, v)
 
 
 def test_split_edge_cases(spark):
