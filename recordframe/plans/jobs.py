@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from recordframe.functions.fields import (
     CENSUS_LAYOUT,
     TRIMMED,
+    field_at,
     field_equals,
     field_position,
     required_field,
@@ -58,11 +59,20 @@ def _group_and_measure(
 ) -> DataFrame:
     """``by`` as text and ``measure`` as a double, from the delimited ``column``.
 
-    A row lacking either field, or whose measure is not a number, fails the query.
+    A row lacking either field, or whose measure is not a number, fails the
+    query. Both columns always feed the aggregate together, so only the
+    later of the two fields needs the existence test: a row that has it has
+    the earlier one too.
     """
-    group = required_field(column, TRIMMED, field_position(layout, by), by)
-    value = required_field(column, TRIMMED, field_position(layout, measure), measure)
-    return with_trimmed(df, column).select(group.alias(by), strict_double(value, measure).alias(measure))
+    positions = {by: field_position(layout, by), measure: field_position(layout, measure)}
+    last = max(positions, key=positions.get)
+    fields = {
+        name: required_field(column, TRIMMED, pos, name) if name == last else field_at(TRIMMED, pos)
+        for name, pos in positions.items()
+    }
+    return with_trimmed(df, column).select(
+        fields[by].alias(by), strict_double(fields[measure], measure).alias(measure)
+    )
 
 
 def projection_job(
