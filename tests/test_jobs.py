@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from recordframe.operators import select_equals
 from recordframe.plans import jobs
 from recordframe.sources import scan_sequence_file, scan_text_lines, write_kv_text, write_sequence_file
 from tests.helpers import CENSUS_CSV, part_lines
@@ -143,3 +144,30 @@ def test_jobs_fail_on_a_kept_row_lacking_a_field(spark):
     lines = spark.createDataFrame([(0, "1,a,b,2,c"), (10, "50,Private")], "byte_offset long, line string")
     with pytest.raises(PySparkException, match="lacks field"):
         jobs.projection_job(lines).collect()
+
+
+def test_results_do_not_depend_on_partitioning(spark, scratch, census_text):
+    whole = scan_text_lines(spark, census_text)
+    pieces = scan_text_lines(spark, census_text, split_size=16)
+    assert sorted(whole.collect()) == sorted(pieces.collect())
+    for partitions in (1, 3, 7):
+        lines = pieces.repartition(partitions)
+        assert jobs.projection_job(lines, ordered=True).collect() == jobs.projection_job(
+            whole, ordered=True
+        ).collect()
+        means = sorted(jobs.text_average_job(lines).collect())
+        assert means == sorted(jobs.text_average_job(whole).collect())
+
+
+def test_projection_keeps_one_row_per_kept_line(spark, census_text):
+    lines = scan_text_lines(spark, census_text)
+    kept = lines.where(~F.col("line").contains("workclass")).count()
+    assert jobs.projection_job(lines).count() == kept == 8
+
+
+def test_parameters_are_taken_literally(spark):
+    records = spark.createDataFrame([("1", "x,a,b,0,P"), ("2", "x,a,b,0,P")], "key string, value string")
+    assert jobs.selection_job(records, value="a,b").count() == 0
+    assert jobs.selection_job(records, value="a").count() == 2
+    table = spark.createDataFrame([("a,b",), ("a",)], "workclass string")
+    assert [r[0] for r in select_equals(table, "workclass", "a,b").collect()] == ["a,b"]
