@@ -35,6 +35,17 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def _starts(keys: pd.Series) -> pd.Series:
+    """True where a row's key differs from the row before it (NULLs are equal)."""
+    missing = keys.isna()
+    same = (keys == keys.shift()) | (missing & missing.shift(fill_value=False))
+    return ~same
+
+
+def _equal_to(keys: pd.Series, value) -> pd.Series:
+    return keys.isna() if value is None else (keys == value).fillna(False)
+
+
 def _summarise(key: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = None
@@ -51,8 +62,8 @@ def _summarise(key: str):
                 last_key = first_key
             # start (within the partition) of the run of the batch's last key
             tail = keys.iloc[-1]
-            if tail != last_key:
-                starts = (keys != keys.shift()).to_numpy().nonzero()[0]
+            if not _equal_to(pd.Series([tail]), last_key).iloc[0]:
+                starts = _starts(keys).to_numpy().nonzero()[0]
                 last_key_start = rows + int(starts[-1])
                 last_key = tail
             rows += len(batch)
@@ -74,10 +85,11 @@ def _offsets(summaries: list) -> dict[int, tuple[int, int, str]]:
     """Per partition: rows before it, rank of its first key, and that key."""
     offsets = {}
     before = 0
-    previous_last_key = None
+    nothing = object()
+    previous_last_key = nothing
     previous_last_rank = 0
     for s in sorted(summaries, key=lambda r: r["part"]):
-        if s["first_key"] == previous_last_key:
+        if previous_last_key is not nothing and s["first_key"] == previous_last_key:
             first_rank = previous_last_rank
         else:
             first_rank = before + 1
@@ -104,8 +116,8 @@ def _assign(key: str, rank_col: str, offsets: dict[int, tuple[int, int, str]]):
             before, first_rank, first_key = offsets[part]
             keys = batch[key]
             n = len(batch)
-            new_run = (keys != keys.shift()).to_numpy()
-            if run_key is not None and keys.iloc[0] == run_key:
+            new_run = _starts(keys).to_numpy()
+            if seen > 0 and _equal_to(keys.iloc[:1], run_key).iloc[0]:
                 new_run[0] = False
             position = pd.Series(range(seen, seen + n), index=batch.index, dtype="int64")
             start = position.where(new_run).ffill()
@@ -113,7 +125,7 @@ def _assign(key: str, rank_col: str, offsets: dict[int, tuple[int, int, str]]):
             if not new_run[0]:
                 # the batch continues the previous batch's run
                 ranks = ranks.fillna(run_rank)
-            ranks = ranks.where(keys != first_key, first_rank).astype("int64")
+            ranks = ranks.where(~_equal_to(keys, first_key), first_rank).astype("int64")
             run_key = keys.iloc[-1]
             run_rank = int(ranks.iloc[-1])
             seen += n

@@ -48,3 +48,10 @@ def test_hot_key_spanning_partitions_keeps_one_rank(spark):
 def test_rank_of_empty_input(spark):
     df = spark.createDataFrame([], "key string, value string")
     assert with_text_key_rank(df).collect() == []
+
+
+def test_null_keys_share_the_first_rank(spark):
+    rows = [(None, "n1"), ("b", "x"), (None, "n2"), ("a", "y"), ("a", "z")]
+    df = spark.createDataFrame(rows, "key string, value string").repartition(3)
+    got = sorted((r["value"], r["key_rank"]) for r in with_text_key_rank(df).collect())
+    assert got == [("n1", 1), ("n2", 1), ("x", 5), ("y", 3), ("z", 3)]
