@@ -1,5 +1,10 @@
 """Continuous forms of the jobs over files arriving in a folder."""
 
-from recordframe.streaming.text_jobs import start_text_average, stream_text_average
+from recordframe.streaming.file_jobs import (
+    start_selection,
+    start_text_average,
+    stream_selection,
+    stream_text_average,
+)
 
-__all__ = ["start_text_average", "stream_text_average"]
+__all__ = ["start_selection", "start_text_average", "stream_selection", "stream_text_average"]

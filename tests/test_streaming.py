@@ -6,7 +6,7 @@ import os
 
 from recordframe.plans import jobs
 from recordframe.sources import scan_text_lines
-from recordframe.streaming import start_text_average
+from recordframe.streaming import start_selection, start_text_average
 from tests.helpers import CENSUS_CSV
 
 
@@ -29,3 +29,20 @@ def test_streaming_mean_matches_batch(spark, scratch):
     assert first == batch
     assert second["India"] == 1500.0
     assert second["Cuba"] == first["Cuba"]
+
+
+def test_streaming_selection_appends_kept_records(spark, scratch):
+    inbox = os.path.join(scratch, "records")
+    out = os.path.join(scratch, "kept")
+    batch1 = [("1", "50,Private,Husband,0,Peru"), ("2", "50,private,Husband,0,Peru")]
+    spark.createDataFrame(batch1, "key string, value string").write.parquet(os.path.join(inbox, "b1"))
+    query = start_selection(spark, inbox + "/*", out, os.path.join(scratch, "ckpt"))
+    try:
+        query.processAllAvailable()
+        batch2 = [("3", "28,Private,Wife,500,Cuba,,"), ("0", "1,Private ,x,0,y")]
+        spark.createDataFrame(batch2, "key string, value string").write.parquet(os.path.join(inbox, "b2"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    lines = sorted(r[0] for r in spark.read.text(out).collect())
+    assert lines == ["1\t50,Private,Husband,0,Peru", "3\t28,Private,Wife,500,Cuba,,"]
