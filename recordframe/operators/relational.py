@@ -66,11 +66,6 @@ def sort_by_text_key(df: DataFrame, key: str = "key", tiebreak: Column | None =
     straight from a file scan; for input produced by a shuffle, pass a
     tiebreak computed from the row's content.
     """
-    order = "__sort_tiebreak"
     if tiebreak is None:
         tiebreak = F.monotonically_increasing_id()
-    return (
-        df.withColumn(order, tiebreak)
-        .orderBy(F.col(key).cast("string"), F.col(order))
-        .drop(order)
-    )
+    return df.orderBy(F.col(key).cast("string"), tiebreak)

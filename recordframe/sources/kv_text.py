@@ -7,9 +7,14 @@ prints as the empty string. The folder must not exist yet. Spark's file
 committer publishes the part files and writes the ``_SUCCESS`` marker only
 when every task has finished, so a reader never sees a half-written result.
 
-When ``order`` is set the lines are sorted by key as text. The sort is a range
-partitioning, so the part files, taken in name order, hold the lines in key
-order, each written by its own task.
+When ``order`` is set the lines are sorted by key as text, then by value. The
+sort is a range partitioning, so the part files, taken in name order, hold the
+lines in key order, each written by its own task. Ordering by the value too
+makes each line's partition a function of its text alone, so a retried task
+sends every line where the first attempt did, whatever order its input rows
+arrive in. The jobs sort their own output straight off the scan instead
+(``ordered=True``), where a position tiebreak can also split a key held by
+many identical lines.
 """
 
 from __future__ import annotations
@@ -37,9 +42,9 @@ def write_kv_text(
 
     Fails if ``path`` already exists.
     """
-    source = df.select(F.col(key).alias("key"), F.col(value).alias("value"))
+    source = df.select(text_of(key).alias("key"), text_of(value).alias("value"))
     if order:
-        source = sort_by_text_key(source.withColumn("key", text_of("key")), "key")
+        source = sort_by_text_key(source, "key", tiebreak=F.col("value"))
     kv_lines(source).write.mode("errorifexists").text(path)
 
 
