@@ -4,8 +4,9 @@
     python -m recordframe projection census/text out/projection --attributes age,relationship,native_country
     spark-submit --py-files recordframe.zip recordframe/__main__.py selection hdfs:///in hdfs:///out
 
-Line jobs read text files (lines keyed by byte offset) and record jobs read
-sequence files of (Text, Text), as the original jobs did; ``--input-format
+Line jobs read text files (lines keyed by byte offset; the text mean, which
+needs no offsets, reads lines with Spark's own text source) and record jobs
+read sequence files of (Text, Text), as the original jobs did; ``--input-format
 parquet`` reads a table with the same columns instead (``byte_offset, line``
 or ``key, value``). Results are written as sorted ``key<TAB>value`` text,
 except ``lines-to-records`` (sequence files) and ``records-to-table``
@@ -72,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
 def _read(spark: SparkSession, args) -> DataFrame:
     if args.input_format == "parquet":
         return spark.read.parquet(args.input)
+    if args.job == "text-average":
+        return scan_text_lines(spark, args.input, offsets=False)
     if args.job in LINE_JOBS:
         return scan_text_lines(spark, args.input)
     return scan_sequence_file(spark, args.input)

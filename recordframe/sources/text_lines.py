@@ -55,7 +55,11 @@ def _with_next_offset(records):
 
 
 def scan_text_lines(
-    spark: SparkSession, path: str, with_file: bool = False, split_size: int | None = None
+    spark: SparkSession,
+    path: str,
+    with_file: bool = False,
+    split_size: int | None = None,
+    offsets: bool = True,
 ) -> DataFrame:
     """Read the text files under ``path`` as ``byte_offset, line`` rows.
 
@@ -64,8 +68,18 @@ def scan_text_lines(
     multi-byte characters; lines carry no terminator and no mark. With
     ``with_file`` a ``file_name`` column holds each line's file path.
     ``split_size`` caps the bytes of one input split (one task); by default
-    Hadoop's setting applies.
+    Hadoop's setting applies. With ``offsets=False`` only ``line`` (and
+    ``file_name``) is returned, read by Spark's own text source with no
+    Python step.
     """
+    if not offsets:
+        reader = spark.read.option("recursiveFileLookup", "true")
+        if split_size:
+            reader = reader.option("maxPartitionBytes", str(split_size))
+        lines = reader.text(path).withColumnRenamed("value", "line")
+        if with_file:
+            return lines.select(F.col("_metadata.file_path").alias("file_name"), "line")
+        return lines
     conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
     if split_size:
         conf["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)

@@ -47,3 +47,10 @@ def test_cli_parameters_and_existing_output(spark, scratch, inputs):
     sums = os.path.join(scratch, "s")
     run(spark, ["sum", seq, sums, "--by", "relationship"])
     assert "Wife\t1000.0" in part_lines(sums)
+
+
+def test_cli_text_average_reads_lines_without_offsets(spark, scratch, inputs):
+    text, _ = inputs
+    out = os.path.join(scratch, "m")
+    run(spark, ["text-average", text, out])
+    assert part_lines(out)[1] == "Cuba\t333.3333333333333"

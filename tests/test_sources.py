@@ -115,3 +115,14 @@ def test_kv_text_prints_java_doubles(spark, scratch):
     path = os.path.join(scratch, "out")
     write_kv_text(df, path, "k", "v")
     assert part_lines(path) == ["\t2.0", "a\t1000.0", "b\t1.0E7", "c\t1.0E-4"]
+
+
+def test_lines_without_offsets_use_the_text_source(spark, scratch):
+    _write(scratch, "a.csv", MIXED)
+    _write(scratch, "bom.csv", b"\xef\xbb\xbfa,b\r\nc,d\n")
+    fast = scan_text_lines(spark, scratch, offsets=False)
+    assert fast.columns == ["line"]
+    slow = scan_text_lines(spark, scratch)
+    assert sorted(r["line"] for r in fast.collect()) == sorted(r["line"] for r in slow.collect())
+    named = scan_text_lines(spark, scratch, with_file=True, offsets=False)
+    assert {os.path.basename(r["file_name"]) for r in named.collect()} == {"a.csv", "bom.csv"}
