@@ -125,16 +125,27 @@ def field_equals(text: str | Column, position: int, value: str) -> Column:
     return (F.substring_index(text, ",", position - 1) != text) & (field == F.lit(value))
 
 
+# Spellings of the special values that Java's Double.parseDouble accepts
+# (after trimming): exactly NaN and Infinity, with an optional sign.
+JAVA_SPECIAL_VALUE = r"^\s*[+-]?(NaN|Infinity)\s*$"
+
+
 def strict_double(text: str | Column, name: str = "measure") -> Column:
     """``text`` read as a double; fails the query on text that is not a number.
 
     Surrounding spaces, leading zeros, fractions and exponents are accepted, as
-    are Java's ``1d`` and hexadecimal forms. NULL stays NULL.
+    are Java's ``1d`` and hexadecimal forms and its ``NaN`` and ``Infinity``.
+    Spark alone would also take ``nan``, ``inf`` or ``infinity`` in any case;
+    those fail here, as they do in Java. An overflowing exponent gives
+    infinity in both. NULL stays NULL.
     """
     text = as_column(text)
     parsed = text.try_cast("double")
+    special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
+    allowed = text.rlike(r"[0-9]") | text.rlike(JAVA_SPECIAL_VALUE)
+    bad = (parsed.isNull() & text.isNotNull()) | (special & ~allowed)
     message = F.concat(F.lit(f"{name} is not a number: '"), text, F.lit("'"))
-    return F.when(parsed.isNull() & text.isNotNull(), F.raise_error(message)).otherwise(parsed)
+    return F.when(bad, F.raise_error(message)).otherwise(parsed)
 
 
 def text_of(value: str | Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,16 +62,15 @@ def test_split_edge_cases(spark):
 
 
 def test_strict_double_accepts_number_forms(spark):
-    texts = [" 2174", "002174", "2174.0", "2.174e3", "0e3", "12 ", "1d", "0x1p3", "NaN"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    texts = [" 2174", "002174", "2174.0", "2.174e3", "0e3", "12 ", "1d", "0x1p3", "-Infinity", "1e400"]
+    df = spark.createDataFrame([(t,) for t in texts + ["NaN", " +NaN "]], "t string")
     got = [r[0] for r in df.select(strict_double("t")).collect()]
-    assert got[:7] == [2174.0, 2174.0, 2174.0, 2174.0, 0.0, 12.0, 1.0]
-    assert got[7] == 8.0
-    assert got[8] != got[8]  # NaN
+    assert got[:10] == [2174.0, 2174.0, 2174.0, 2174.0, 0.0, 12.0, 1.0, 8.0, float("-inf"), float("inf")]
+    assert all(math.isnan(v) for v in got[10:])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("bad", ["?", "", "12x"])
+@pytest.mark.parametrize("bad", ["?", "", "12x", "nan", "inf", "infinity", "NaNd", "1e"])
 def test_strict_double_fails_on_non_numbers(spark, ansi, bad):
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
