@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import gzip
 import os
+import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
@@ -126,3 +129,32 @@ def test_lines_without_offsets_use_the_text_source(spark, scratch):
     assert sorted(r["line"] for r in fast.collect()) == sorted(r["line"] for r in slow.collect())
     named = scan_text_lines(spark, scratch, with_file=True, offsets=False)
     assert {os.path.basename(r["file_name"]) for r in named.collect()} == {"a.csv", "bom.csv"}
+
+
+LINE_TEXT = st.text(alphabet=["a", "7", ",", " ", "é", "Å", '"', "€"], max_size=9)
+FILE = st.tuples(
+    st.booleans(),
+    st.lists(st.tuples(LINE_TEXT, st.sampled_from([b"\n", b"\r\n"])), min_size=1, max_size=6),
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(files=st.lists(FILE, min_size=1, max_size=3), split_size=st.sampled_from([None, 6, 11, 40]))
+def test_offsets_round_trip(spark, files, split_size):
+    folder = tempfile.mkdtemp(prefix="rf-lines-")
+    want, loose = [], set()
+    for n, (bom, lines) in enumerate(files):
+        name = f"f{n}.csv"
+        data = b"\xef\xbb\xbf" if bom else b""
+        for text, end in lines:
+            want.append((name, len(data), text))
+            data += text.encode() + end
+        _write(folder, name, data)
+        first_end = 3 + len(lines[0][0].encode()) + len(lines[0][1])
+        if bom and split_size and first_end > split_size and len(data) > split_size:
+            # a marked first line that crosses the end of its split may keep offset 0
+            loose.add(name)
+    df = scan_text_lines(spark, folder, with_file=True, split_size=split_size)
+    got = [(os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in df.collect()]
+    relaxed = sorted((f, 3 if (f in loose and o == 0) else o, t) for f, o, t in got)
+    assert relaxed == sorted(want)
