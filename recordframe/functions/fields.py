@@ -8,9 +8,10 @@ field.
 
 Fields are read by position, straight from the text with trailing commas
 removed (``substring_index`` around the ``p``-th comma), so that no array of
-all fields is built per row; ``split_fields`` gives that array when wanted. A field the caller needs but the row lacks fails
-the query with ``raise_error`` instead of yielding NULL, and a measure that is
-not a number fails it the same way; both work whether or not ANSI mode is on.
+all fields is built per row; ``split_fields`` gives that array when wanted.
+A field the caller needs but the row lacks fails the query with
+``raise_error`` instead of yielding NULL, and a measure that is not a number
+fails it the same way; both work whether or not ANSI mode is on.
 Everything here is a built-in Spark expression, so it runs inside whole-stage
 code generation with no Python on the executors.
 """
