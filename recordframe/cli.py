@@ -19,6 +19,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from recordframe.functions.fields import CENSUS_LAYOUT
@@ -32,6 +33,7 @@ from recordframe.sources import (
 )
 
 LINE_JOBS = {"projection", "text-selection", "text-average", "lines-to-records"}
+SORTED_JOBS = {"projection", "record-projection", "selection", "text-selection"}
 
 
 def _csv(text: str) -> list[str]:
@@ -84,6 +86,20 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
     """Run the job ``argv`` describes; raises on failure."""
     args = _parser().parse_args(list(argv))
     data = _read(spark, args)
+    keep = args.job in SORTED_JOBS and args.input_format == "native"
+    if keep:
+        # A range sort reads its input twice, once to sample the keys. The
+        # native readers pass every row through Python, so keep what they
+        # produced (in memory, spilling to disk) instead of reading it twice.
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _run_job(args, data)
+    finally:
+        if keep:
+            data.unpersist()
+
+
+def _run_job(args, data: DataFrame) -> None:
     layout = tuple(args.layout)
     grouped = {"by": args.by, "measure": args.measure, "layout": layout}
     job = args.job
