@@ -25,7 +25,8 @@ def java_split(text: str) -> list[str]:
     return parts
 
 
-# The census fixture: a header and eight data rows, LF after every line.
+# The census fixture, made up for the tests: a header and eight data rows,
+# LF after every line.
 CENSUS_CSV = (
     "age,workclass,relationship,capital_gain,native_country\n"
     "39,State-gov,Not-in-family,2000,United-States\n"
