@@ -171,3 +171,12 @@ def test_parameters_are_taken_literally(spark):
     assert jobs.selection_job(records, value="a").count() == 2
     table = spark.createDataFrame([("a,b",), ("a",)], "workclass string")
     assert [r[0] for r in select_equals(table, "workclass", "a,b").collect()] == ["a,b"]
+
+
+@pytest.mark.parametrize("short", ["50,Private", "50,Private,Husband,0,", ""])
+def test_the_mean_fails_on_rows_lacking_its_fields(spark, short):
+    records = spark.createDataFrame([("1", "1,a,b,2,c"), ("2", short)], "key string, value string")
+    with pytest.raises(PySparkException, match="lacks field"):
+        jobs.average_job(records).collect()
+    kept = jobs.selection_job(records).collect()
+    assert [r["value"] for r in kept] == (["50,Private", "50,Private,Husband,0,"].count(short) * [short])
