@@ -1,7 +1,9 @@
 """Text files read as lines keyed by the byte offset of each line in its file.
 
-Spark's text source gives lines without positions, so this reader uses
-Hadoop's ``TextInputFormat`` through the RDD API. Hadoop splits large files
+By default offsets come from Spark's own text source, in Arrow batches (see
+:mod:`recordframe.sources.text_offsets`). This module also holds the second
+reader, used for compressed files and on request: Hadoop's
+``TextInputFormat`` through the RDD API. Hadoop splits large files
 across tasks, starts each split at a line boundary, accepts LF, CRLF and CR
 terminators and decompresses gzip and other codecs (offsets then count
 uncompressed bytes). Every line crosses into Python once on its way into the
@@ -60,26 +62,55 @@ def scan_text_lines(
     with_file: bool = False,
     split_size: int | None = None,
     offsets: bool = True,
+    method: str = "arrow",
 ) -> DataFrame:
     """Read the text files under ``path`` as ``byte_offset, line`` rows.
 
     ``path`` may be a file, a folder (read recursively) or a glob. Offsets
     restart at 0 in each file and count terminators, byte-order marks and
     multi-byte characters; lines carry no terminator and no mark. With
-    ``with_file`` a ``file_name`` column holds each line's file path.
-    ``split_size`` caps the bytes of one input split (one task); by default
-    Hadoop's setting applies. With ``offsets=False`` only ``line`` (and
-    ``file_name``) is returned, read by Spark's own text source with no
-    Python step.
+    ``with_file`` a ``file_name`` column holds each line's file path. With
+    ``offsets=False`` only ``line`` (and ``file_name``) is returned, read by
+    Spark's own text source with no Python step.
+
+    ``method`` picks how offsets are found:
+
+    * ``"arrow"`` (the default): Spark's text source plus Arrow-batched sums
+      and a small per-split table (see :mod:`recordframe.sources.text_offsets`);
+      LF and CRLF terminators; splits follow ``spark.sql.files.maxPartitionBytes``;
+      compressed files go to the Hadoop reader. It runs its per-split pass
+      when called.
+    * ``"hadoop"``: Hadoop's ``TextInputFormat``, every line passing through
+      a Python worker once; any codec; CR, LF and CRLF terminators.
+      ``split_size`` caps the bytes of one split (one task).
     """
+    if split_size and (method != "hadoop" or not offsets):
+        raise ValueError(
+            "split_size applies to the Hadoop reader; for Spark's text source set "
+            "spark.sql.files.maxPartitionBytes"
+        )
     if not offsets:
         reader = spark.read.option("recursiveFileLookup", "true")
-        if split_size:
-            reader = reader.option("maxPartitionBytes", str(split_size))
         lines = reader.text(path).withColumnRenamed("value", "line")
         if with_file:
             return lines.select(F.col("_metadata.file_path").alias("file_name"), "line")
         return lines
+    if method == "arrow":
+        from recordframe.sources.text_offsets import scan_text_offsets
+
+        return scan_text_offsets(spark, path, with_file=with_file)
+    if method != "hadoop":
+        raise ValueError(f"unknown method {method!r}; use 'hadoop' or 'arrow'")
+    return scan_text_lines_hadoop(spark, path, with_file=with_file, split_size=split_size)
+
+
+def scan_text_lines_hadoop(
+    spark: SparkSession, path: str, with_file: bool = False, split_size: int | None = None
+) -> DataFrame:
+    """``byte_offset, line`` through Hadoop's ``TextInputFormat`` (see the module notes).
+
+    ``path`` may also be a comma-separated list of paths.
+    """
     conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
     if split_size:
         conf["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)

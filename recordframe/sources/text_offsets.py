@@ -1,0 +1,157 @@
+"""Byte offsets of text lines from Spark's own text source, in Arrow batches.
+
+Spark's text source reads each file split the way Hadoop's line reader does:
+a split starting at ``s`` holds the lines that start after ``s`` (the first
+split also the line at 0), and no line is read twice. Read with ``lineSep``
+set to LF, a CRLF line keeps its CR, so every line consumes exactly its UTF-8
+length plus one byte. Hence:
+
+* within a split, a line's offset is the split's base plus the bytes consumed
+  by the lines before it in that split. Spark hands a partition's lines to
+  ``mapInArrow`` in file order, so these in-split sums are vectorised
+  cumulative sums over Arrow batches;
+* a split's base is the file's byte-order mark (if any) plus the bytes
+  consumed by the file's earlier splits: one row per split, summed per file;
+* the mark itself is stripped by the reader, so it shows in the file's size:
+  the size minus the bytes all lines consumed is 0 (or -1 when the last line
+  has no terminator) without a mark, and 3 (or 2) with one.
+
+The per-split table is small (one row per split) and is broadcast when it
+holds at most ``MAX_BROADCAST_SPLITS`` rows, else joined by a shuffle.
+Compressed files report their compressed size, so their marks cannot be seen
+this way; they are read with the Hadoop reader instead. A CR alone is not a
+line terminator here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordframe.session import ensure_checkpoint_dir
+from recordframe.sources.text_lines import COMPRESSED_SUFFIXES, scan_text_lines_hadoop
+
+# Largest per-split table (rows) that is broadcast to the join with the lines.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+_RELATIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("raw", T.StringType()),
+        T.StructField("split_key", T.LongType()),
+        T.StructField("relative_offset", T.LongType()),
+    ]
+)
+_RELATIVE_ARROW = pa.schema(
+    [("raw", pa.string()), ("split_key", pa.int64()), ("relative_offset", pa.int64())]
+)
+
+
+def is_compressed(file_name: F.Column) -> F.Column:
+    pattern = "(" + "|".join(s.replace(".", r"\.") for s in COMPRESSED_SUFFIXES) + ")$"
+    return F.lower(file_name).rlike(pattern)
+
+
+def _relative_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes consumed before each line within its split, for a partition's batches.
+
+    Lines of one split arrive together and in file order; ``split_key`` (a
+    64-bit hash of file and split start) marks where one split ends and the
+    next begins.
+    """
+    last_key = None
+    carry = 0
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        raw = batch.column("raw")
+        keys = np.asarray(batch.column("split_key"), dtype=np.int64)
+        consumed = np.asarray(pc.binary_length(raw).fill_null(0), dtype=np.int64) + 1
+        starts = np.ones(n, dtype=bool)
+        starts[1:] = keys[1:] != keys[:-1]
+        before = np.cumsum(consumed) - consumed
+        segment = np.cumsum(starts) - 1
+        relative = before - before[np.flatnonzero(starts)][segment]
+        if keys[0] == last_key:
+            relative[segment == 0] += carry
+        last_key = keys[-1]
+        carry = int(relative[-1] + consumed[-1])
+        yield pa.RecordBatch.from_arrays(
+            [raw, batch.column("split_key"), pa.array(relative, type=pa.int64())],
+            schema=_RELATIVE_ARROW,
+        )
+
+
+def _plain_path(uri: F.Column) -> F.Column:
+    """A file's path as the Hadoop reader names it, from the URI-encoded metadata path."""
+    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    return F.regexp_replace(decoded, "^file:///", "file:/")
+
+
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    block_start = F.col("_metadata.file_block_start")
+    return (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            F.col("value").alias("raw"),
+            F.col("_metadata.file_path").alias("file_uri"),
+            block_start.alias("block_start"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.xxhash64(F.col("_metadata.file_path"), block_start).alias("split_key"),
+        )
+    )
+
+
+def _split_bases(raw: DataFrame) -> DataFrame:
+    """One row per split: the offset of its first line, and whether the file is compressed."""
+    splits = raw.groupBy("split_key").agg(
+        F.first("file_uri").alias("file_uri"),
+        F.first("block_start").alias("block_start"),
+        F.first("file_size").alias("file_size"),
+        F.sum(F.octet_length("raw") + 1).alias("split_bytes"),
+    ).withColumn("file_name", _plain_path(F.col("file_uri")))
+    whole_file = Window.partitionBy("file_name")
+    earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.when(F.col("file_size") - F.sum("split_bytes").over(whole_file) >= 2, 3).otherwise(0)
+    return splits.select(
+        "split_key",
+        "file_name",
+        (mark + F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0))).alias("split_base"),
+        is_compressed(F.col("file_name")).alias("compressed"),
+    )
+
+
+def scan_text_offsets(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+    """``byte_offset, line`` for every line of the text files under ``path``.
+
+    Uncompressed files are read by Spark's text source with Arrow-batched
+    offsets; compressed files, if any, by the Hadoop reader. Splits follow
+    ``spark.sql.files.maxPartitionBytes``.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = _raw_lines(spark, path)
+    bases = _split_bases(raw).checkpoint(eager=True)
+    packed = [r["file_name"] for r in bases.where("compressed").select("file_name").distinct().collect()]
+    plain = bases.where(~F.col("compressed")).drop("compressed")
+    if bases.count() <= MAX_BROADCAST_SPLITS:
+        plain = F.broadcast(plain)
+    relative = raw.select("raw", "split_key").mapInArrow(_relative_offsets, _RELATIVE_SCHEMA)
+    line = F.when(
+        F.col("raw").endswith("\r"), F.expr("substring(raw, 1, char_length(raw) - 1)")
+    ).otherwise(F.col("raw"))
+    lines = relative.join(plain, "split_key").select(
+        "file_name",
+        (F.col("split_base") + F.col("relative_offset")).alias("byte_offset"),
+        line.alias("line"),
+    )
+    if packed:
+        lines = lines.unionByName(scan_text_lines_hadoop(spark, ",".join(packed), with_file=True))
+    return lines if with_file else lines.drop("file_name")

@@ -148,7 +148,7 @@ def test_jobs_fail_on_a_kept_row_lacking_a_field(spark):
 
 def test_results_do_not_depend_on_partitioning(spark, scratch, census_text):
     whole = scan_text_lines(spark, census_text)
-    pieces = scan_text_lines(spark, census_text, split_size=16)
+    pieces = scan_text_lines(spark, census_text, split_size=16, method="hadoop")
     assert sorted(whole.collect()) == sorted(pieces.collect())
     for partitions in (1, 3, 7):
         lines = pieces.repartition(partitions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import gzip
 import os
 import tempfile
@@ -35,29 +36,66 @@ def _pairs(df):
     return sorted((r["byte_offset"], r["line"]) for r in df.collect())
 
 
-def test_offsets_count_bytes_and_terminators(spark, scratch):
+METHODS = ["hadoop", "arrow"]
+
+
+@contextlib.contextmanager
+def file_splits(spark, size):
+    """Cut files into splits of ``size`` bytes for Spark's file sources."""
+    if not size:
+        yield
+        return
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def scan(spark, path, method, split_size=None, **options):
+    """Collected ``scan_text_lines`` rows, with splits of ``split_size`` bytes."""
+    if method == "hadoop":
+        return scan_text_lines(spark, path, split_size=split_size, method=method, **options).collect()
+    with file_splits(spark, split_size):
+        return scan_text_lines(spark, path, method=method, **options).collect()
+
+
+def _named(row):
+    return row["file_name"], row["byte_offset"], row["line"]
+
+
+def _sorted_pairs(rows):
+    return sorted((r["byte_offset"], r["line"]) for r in rows)
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_offsets_count_bytes_and_terminators(spark, scratch, method):
     path = _write(scratch, "a.csv", MIXED)
-    assert _pairs(scan_text_lines(spark, path)) == [(0, "h,é"), (6, "ab,c"), (11, ""), (12, "last,x")]
+    assert _sorted_pairs(scan(spark, path, method)) == [(0, "h,é"), (6, "ab,c"), (11, ""), (12, "last,x")]
 
 
-def test_offsets_do_not_depend_on_splits_or_compression(spark, scratch):
+@pytest.mark.parametrize("method", METHODS)
+def test_offsets_do_not_depend_on_splits_or_compression(spark, scratch, method):
     plain = _write(scratch, "a.csv", MIXED)
     zipped = os.path.join(scratch, "z")
     os.mkdir(zipped)
     with gzip.open(os.path.join(zipped, "a.csv.gz"), "wb") as handle:
         handle.write(MIXED)
-    want = _pairs(scan_text_lines(spark, plain))
-    assert _pairs(scan_text_lines(spark, plain, split_size=5)) == want
-    assert _pairs(scan_text_lines(spark, zipped)) == want
+    want = [(0, "h,é"), (6, "ab,c"), (11, ""), (12, "last,x")]
+    assert _sorted_pairs(scan(spark, plain, method, split_size=5)) == want
+    assert _sorted_pairs(scan(spark, zipped, method)) == want
 
 
-def test_byte_order_mark_moves_the_first_offset(spark, scratch):
+@pytest.mark.parametrize("method", METHODS)
+def test_byte_order_mark_moves_the_first_offset(spark, scratch, method):
     _write(scratch, "bom.csv", b"\xef\xbb\xbfa,b\nc,d\n")
     _write(scratch, "bom_crlf.csv", b"\xef\xbb\xbfa,b\r\nc,d\r\n")
     _write(scratch, "single.csv", b"\xef\xbb\xbfonly,line\n")
     _write(scratch, "single_plain.csv", b"only,line\r\n")
-    df = scan_text_lines(spark, scratch, with_file=True)
-    got = sorted((os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in df.collect())
+    rows = scan(spark, scratch, method, with_file=True)
+    got = sorted((os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in rows)
     assert got == [
         ("bom.csv", 3, "a,b"),
         ("bom.csv", 7, "c,d"),
@@ -68,11 +106,22 @@ def test_byte_order_mark_moves_the_first_offset(spark, scratch):
     ]
 
 
-def test_offsets_restart_in_each_file_and_folders_are_recursive(spark, scratch):
+@pytest.mark.parametrize("method", METHODS)
+def test_offsets_restart_in_each_file_and_folders_are_recursive(spark, scratch, method):
     _write(scratch, "a.csv", b"x,1\ny,2\n")
     os.mkdir(os.path.join(scratch, "sub"))
     _write(os.path.join(scratch, "sub"), "b.csv", b"z,3\n")
-    assert _pairs(scan_text_lines(spark, scratch)) == [(0, "x,1"), (0, "z,3"), (4, "y,2")]
+    assert _sorted_pairs(scan(spark, scratch, method)) == [(0, "x,1"), (0, "z,3"), (4, "y,2")]
+
+
+def test_arrow_reader_sends_compressed_files_to_hadoop(spark, scratch):
+    _write(scratch, "plain.csv", b"\xef\xbb\xbfp,1\r\np,2")
+    with gzip.open(os.path.join(scratch, "packed+1.csv.gz"), "wb") as handle:
+        handle.write(b"\xef\xbb\xbfg,1\ng,2\n")
+    arrow = scan(spark, scratch, "arrow", with_file=True)
+    hadoop = scan(spark, scratch, "hadoop", with_file=True)
+    assert sorted(map(_named, arrow)) == sorted(map(_named, hadoop))
+    assert sorted((r["byte_offset"], r["line"]) for r in arrow) == [(3, "g,1"), (3, "p,1"), (7, "g,2"), (8, "p,2")]
 
 
 def test_sequence_file_round_trip_keeps_repeats(spark, scratch):
@@ -139,8 +188,12 @@ FILE = st.tuples(
 
 
 @settings(max_examples=12, deadline=None)
-@given(files=st.lists(FILE, min_size=1, max_size=3), split_size=st.sampled_from([None, 6, 11, 40]))
-def test_offsets_round_trip(spark, files, split_size):
+@given(
+    files=st.lists(FILE, min_size=1, max_size=3),
+    split_size=st.sampled_from([None, 6, 11, 40]),
+    method=st.sampled_from(METHODS),
+)
+def test_offsets_round_trip(spark, files, split_size, method):
     folder = tempfile.mkdtemp(prefix="rf-lines-")
     want, loose = [], set()
     for n, (bom, lines) in enumerate(files):
@@ -151,10 +204,10 @@ def test_offsets_round_trip(spark, files, split_size):
             data += text.encode() + end
         _write(folder, name, data)
         first_end = 3 + len(lines[0][0].encode()) + len(lines[0][1])
-        if bom and split_size and first_end > split_size and len(data) > split_size:
-            # a marked first line that crosses the end of its split may keep offset 0
+        if method == "hadoop" and bom and split_size and first_end > split_size and len(data) > split_size:
+            # the Hadoop reader may keep offset 0 for a marked first line crossing its split
             loose.add(name)
-    df = scan_text_lines(spark, folder, with_file=True, split_size=split_size)
-    got = [(os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in df.collect()]
+    rows = scan(spark, folder, method, split_size=split_size, with_file=True)
+    got = [(os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in rows]
     relaxed = sorted((f, 3 if (f in loose and o == 0) else o, t) for f, o, t in got)
     assert relaxed == sorted(want)
