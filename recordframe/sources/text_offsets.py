@@ -16,8 +16,10 @@ length plus one byte. Hence:
   the size minus the bytes all lines consumed is 0 (or -1 when the last line
   has no terminator) without a mark, and 3 (or 2) with one.
 
-The per-split table is small (one row per split) and is broadcast when it
-holds at most ``MAX_BROADCAST_SPLITS`` rows, else joined by a shuffle.
+The per-split table is small (one row per split: 4 M rows cover 500 TB of
+128 MB splits) and is broadcast when under ``MAX_BROADCAST_SPLITS`` rows (or
+``MAX_BROADCAST_SPLITS_WITH_NAMES`` when file names are wanted), else joined
+by a shuffle.
 Compressed files report their compressed size, so their marks cannot be seen
 this way; they are read with the Hadoop reader instead. A CR alone is not a
 line terminator here.
@@ -37,8 +39,10 @@ from pyspark.sql import types as T
 from recordframe.session import ensure_checkpoint_dir
 from recordframe.sources.text_lines import COMPRESSED_SUFFIXES, scan_text_lines_hadoop
 
-# Largest per-split table (rows) that is broadcast to the join with the lines.
-MAX_BROADCAST_SPLITS = 2_000_000
+# Largest per-split tables (rows) broadcast to the join with the lines: with
+# two longs per row, and with the file's path as well.
+MAX_BROADCAST_SPLITS = 4_000_000
+MAX_BROADCAST_SPLITS_WITH_NAMES = 500_000
 
 _RELATIVE_SCHEMA = T.StructType(
     [
@@ -140,18 +144,21 @@ def scan_text_offsets(spark: SparkSession, path: str, with_file: bool = False) -
     raw = _raw_lines(spark, path)
     bases = _split_bases(raw).checkpoint(eager=True)
     packed = [r["file_name"] for r in bases.where("compressed").select("file_name").distinct().collect()]
-    plain = bases.where(~F.col("compressed")).drop("compressed")
-    if bases.count() <= MAX_BROADCAST_SPLITS:
+    plain = bases.where(~F.col("compressed")).select(
+        "split_key", "split_base", *(["file_name"] if with_file else [])
+    )
+    limit = MAX_BROADCAST_SPLITS_WITH_NAMES if with_file else MAX_BROADCAST_SPLITS
+    if bases.count() <= limit:
         plain = F.broadcast(plain)
     relative = raw.select("raw", "split_key").mapInArrow(_relative_offsets, _RELATIVE_SCHEMA)
     line = F.when(
         F.col("raw").endswith("\r"), F.expr("substring(raw, 1, char_length(raw) - 1)")
     ).otherwise(F.col("raw"))
     lines = relative.join(plain, "split_key").select(
-        "file_name",
+        *(["file_name"] if with_file else []),
         (F.col("split_base") + F.col("relative_offset")).alias("byte_offset"),
         line.alias("line"),
     )
     if packed:
-        lines = lines.unionByName(scan_text_lines_hadoop(spark, ",".join(packed), with_file=True))
-    return lines if with_file else lines.drop("file_name")
+        lines = lines.unionByName(scan_text_lines_hadoop(spark, ",".join(packed), with_file=with_file))
+    return lines

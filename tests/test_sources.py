@@ -211,3 +211,13 @@ def test_offsets_round_trip(spark, files, split_size, method):
     got = [(os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in rows]
     relaxed = sorted((f, 3 if (f in loose and o == 0) else o, t) for f, o, t in got)
     assert relaxed == sorted(want)
+
+
+def test_arrow_reader_without_broadcast(spark, scratch, monkeypatch):
+    from recordframe.sources import text_offsets
+
+    monkeypatch.setattr(text_offsets, "MAX_BROADCAST_SPLITS", 0)
+    _write(scratch, "a.csv", MIXED)
+    _write(scratch, "bom.csv", b"\xef\xbb\xbfa,b\r\nc,d\n")
+    got = _sorted_pairs(scan(spark, scratch, "arrow", split_size=7))
+    assert got == _sorted_pairs(scan(spark, scratch, "hadoop"))
