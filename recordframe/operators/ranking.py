@@ -6,7 +6,8 @@ several partitions) and stored with ``checkpoint()``, so that two passes see
 exactly the same partitions. The first pass summarises each partition in one
 row (first and last key, row counts); those rows, one per partition, are
 combined on the driver into per-partition offsets; the second pass numbers
-the rows of each partition from its offset. A key cut across partitions keeps
+the rows of each partition from its offset. Both passes work on Arrow
+batches with vectorised comparisons. A key cut across partitions keeps
 the rank of its first row, carried forward from the partition where it starts.
 """
 
@@ -14,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,47 +38,58 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def _starts(keys: pd.Series) -> pd.Series:
-    """True where a row's key differs from the row before it (NULLs are equal)."""
-    missing = keys.isna()
-    same = (keys == keys.shift()) | (missing & missing.shift(fill_value=False))
-    return ~same
-
-
-def _equal_to(keys: pd.Series, value) -> pd.Series:
-    return keys.isna() if value is None else (keys == value).fillna(False)
+def _run_starts(keys: pa.Array) -> np.ndarray:
+    """True where a key differs from the one before it (NULLs equal each other)."""
+    n = len(keys)
+    starts = np.ones(n, dtype=bool)
+    if n > 1:
+        head, tail = keys.slice(0, n - 1), keys.slice(1)
+        differ = pc.fill_null(pc.not_equal(tail, head), False)
+        one_null = pc.xor(pc.is_null(tail), pc.is_null(head))
+        starts[1:] = np.asarray(pc.or_(differ, one_null), dtype=bool)
+    return starts
 
 
 def _summarise(key: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = None
         rows = 0
         first_key = last_key = None
         last_key_start = 0
         for batch in batches:
-            if batch.empty:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            keys = batch[key]
+            keys = batch.column(key)
             if part is None:
-                part = int(batch[_PART].iloc[0])
-                first_key = keys.iloc[0]
-                last_key = first_key
-            # start (within the partition) of the run of the batch's last key
-            tail = keys.iloc[-1]
-            if not _equal_to(pd.Series([tail]), last_key).iloc[0]:
-                starts = _starts(keys).to_numpy().nonzero()[0]
-                last_key_start = rows + int(starts[-1])
+                part = batch.column(_PART)[0].as_py()
+                first_key = last_key = keys[0].as_py()
+            tail = keys[n - 1].as_py()
+            if tail != last_key:
+                # the run of the batch's last key starts in this batch
+                last_key_start = rows + int(np.flatnonzero(_run_starts(keys))[-1])
                 last_key = tail
-            rows += len(batch)
+            rows += n
         if part is not None:
-            yield pd.DataFrame(
-                {
-                    "part": [part],
-                    "rows": [rows],
-                    "first_key": [first_key],
-                    "last_key": [last_key],
-                    "last_key_start": [last_key_start],
-                }
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {
+                        "part": part,
+                        "rows": rows,
+                        "first_key": first_key,
+                        "last_key": last_key,
+                        "last_key_start": last_key_start,
+                    }
+                ],
+                schema=pa.schema(
+                    [
+                        ("part", pa.int32()),
+                        ("rows", pa.int64()),
+                        ("first_key", pa.string()),
+                        ("last_key", pa.string()),
+                        ("last_key_start", pa.int64()),
+                    ]
+                ),
             )
 
     return summarise
@@ -104,32 +118,36 @@ def _offsets(summaries: list) -> dict[int, tuple[int, int, str]]:
     return offsets
 
 
-def _assign(key: str, rank_col: str, offsets: dict[int, tuple[int, int, str]]):
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _assign(key: str, rank_col: str, offsets: dict[int, tuple[int, int, str]], names: list[str]):
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         run_key = None
         run_rank = 0
         for batch in batches:
-            if batch.empty:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            part = int(batch[_PART].iloc[0])
+            part = batch.column(_PART)[0].as_py()
             before, first_rank, first_key = offsets[part]
-            keys = batch[key]
-            n = len(batch)
-            new_run = _starts(keys).to_numpy()
-            if seen > 0 and _equal_to(keys.iloc[:1], run_key).iloc[0]:
-                new_run[0] = False
-            position = pd.Series(range(seen, seen + n), index=batch.index, dtype="int64")
-            start = position.where(new_run).ffill()
-            ranks = before + start + 1
-            if not new_run[0]:
-                # the batch continues the previous batch's run
-                ranks = ranks.fillna(run_rank)
-            ranks = ranks.where(~_equal_to(keys, first_key), first_rank).astype("int64")
-            run_key = keys.iloc[-1]
-            run_rank = int(ranks.iloc[-1])
+            keys = batch.column(key)
+            starts = _run_starts(keys)
+            continues = seen > 0 and keys[0].as_py() == run_key
+            position = np.arange(seen, seen + n, dtype=np.int64)
+            run_start = np.maximum.accumulate(np.where(starts, position, -1))
+            ranks = before + run_start + 1
+            if continues:
+                # rows before the batch's first new run belong to the previous run
+                head = np.flatnonzero(starts[1:])
+                ranks[: (head[0] + 1) if len(head) else n] = run_rank
+            first = pc.is_null(keys) if first_key is None else pc.fill_null(pc.equal(keys, first_key), False)
+            ranks = np.where(np.asarray(first, dtype=bool), first_rank, ranks)
+            run_key = keys[n - 1].as_py()
+            run_rank = int(ranks[-1])
             seen += n
-            yield batch.drop(columns=[_PART]).assign(**{rank_col: ranks})
+            columns = [batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(
+                columns + [pa.array(ranks, pa.int64())], names=names + [rank_col]
+            )
 
     return assign
 
@@ -148,11 +166,12 @@ def with_text_key_rank(df: DataFrame, key: str = "key", rank_col: str = "key_ran
     ordered = sort_by_text_key(df, key).withColumn(_PART, F.spark_partition_id())
     ordered = ordered.checkpoint(eager=True)
     summaries = [
-        r.asDict() for r in ordered.select(key, _PART).mapInPandas(_summarise(key), _SUMMARY_SCHEMA).collect()
+        r.asDict() for r in ordered.select(key, _PART).mapInArrow(_summarise(key), _SUMMARY_SCHEMA).collect()
     ]
     offsets = _offsets(summaries)
     out_schema = T.StructType(
         [f for f in ordered.schema.fields if f.name != _PART]
         + [T.StructField(rank_col, T.LongType(), False)]
     )
-    return ordered.mapInPandas(_assign(key, rank_col, offsets), out_schema)
+    names = [f.name for f in out_schema.fields[:-1]]
+    return ordered.mapInArrow(_assign(key, rank_col, offsets, names), out_schema)

@@ -7,10 +7,15 @@ import random
 from recordframe.operators import with_text_key_rank
 
 
+def order(key):
+    """Sort position of a key: NULL first, then by UTF-8 bytes."""
+    return (0, b"") if key is None else (1, key.encode())
+
+
 def brute_force(rows):
-    keys = [k.encode() for k, _ in rows]
+    keys = [order(k) for k, _ in rows]
     return sorted(
-        (k, v, 1 + sum(1 for other in keys if other < k.encode())) for k, v in rows
+        ((k, v, 1 + sum(1 for other in keys if other < order(k))) for k, v in rows), key=repr
     )
 
 
@@ -21,8 +26,8 @@ def check(spark, rows, partitions):
     assert ranked.columns == ["key", "value", "key_rank"]
     ranks = [r["key_rank"] for r in got]
     assert ranks == sorted(ranks), "rows come in rank order"
-    assert [r["key"].encode() for r in got] == sorted(r["key"].encode() for r in got)
-    assert sorted(tuple(r) for r in got) == brute_force(rows)
+    assert [order(r["key"]) for r in got] == sorted(order(r["key"]) for r in got)
+    assert sorted((tuple(r) for r in got), key=repr) == brute_force(rows)
 
 
 def test_rank_matches_brute_force(spark):
@@ -55,3 +60,13 @@ def test_null_keys_share_the_first_rank(spark):
     df = spark.createDataFrame(rows, "key string, value string").repartition(3)
     got = sorted((r["value"], r["key_rank"]) for r in with_text_key_rank(df).collect())
     assert got == [("n1", 1), ("n2", 1), ("x", 5), ("y", 3), ("z", 3)]
+
+
+def test_rank_across_small_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [("0", f"z{i}") for i in range(60)] + [(None, "n")] * 9
+        rows += [(str(i % 13), f"v{i}") for i in range(200)]
+        check(spark, rows, 3)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -221,3 +221,16 @@ def test_arrow_reader_without_broadcast(spark, scratch, monkeypatch):
     _write(scratch, "bom.csv", b"\xef\xbb\xbfa,b\r\nc,d\n")
     got = _sorted_pairs(scan(spark, scratch, "arrow", split_size=7))
     assert got == _sorted_pairs(scan(spark, scratch, "hadoop"))
+
+
+def test_arrow_reader_across_small_batches(spark, scratch):
+    lines = [f"{i},é,x" for i in range(40)]
+    data = b"\xef\xbb\xbf" + "".join(f"{t}\r\n" if i % 3 else f"{t}\n" for i, t in enumerate(lines)).encode()
+    _write(scratch, "many.csv", data)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = _sorted_pairs(scan(spark, scratch, "arrow", split_size=50))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == _sorted_pairs(scan(spark, scratch, "hadoop"))
+    assert got[0] == (3, "0,é,x")
