@@ -21,7 +21,8 @@ The per-split table is small (one row per split: 4 M rows cover 500 TB of
 ``MAX_BROADCAST_SPLITS_WITH_NAMES`` when file names are wanted), else joined
 by a shuffle.
 Compressed files report their compressed size, so their marks cannot be seen
-this way; they are read with the Hadoop reader instead. A CR alone is not a
+this way; they are read with the Hadoop reader instead (which, when both
+kinds are present, reads the path and keeps the compressed files' lines). A CR alone is not a
 line terminator here.
 """
 
@@ -137,28 +138,45 @@ def scan_text_offsets(spark: SparkSession, path: str, with_file: bool = False) -
     """``byte_offset, line`` for every line of the text files under ``path``.
 
     Uncompressed files are read by Spark's text source with Arrow-batched
-    offsets; compressed files, if any, by the Hadoop reader. Splits follow
-    ``spark.sql.files.maxPartitionBytes``.
+    offsets; compressed files, if any, by the Hadoop reader (over ``path``,
+    keeping the compressed files' lines, so no list of files passes through
+    the driver). Splits follow ``spark.sql.files.maxPartitionBytes``.
     """
     ensure_checkpoint_dir(spark)
     raw = _raw_lines(spark, path)
     bases = _split_bases(raw).checkpoint(eager=True)
-    packed = [r["file_name"] for r in bases.where("compressed").select("file_name").distinct().collect()]
-    plain = bases.where(~F.col("compressed")).select(
-        "split_key", "split_base", *(["file_name"] if with_file else [])
-    )
-    limit = MAX_BROADCAST_SPLITS_WITH_NAMES if with_file else MAX_BROADCAST_SPLITS
-    if bases.count() <= limit:
-        plain = F.broadcast(plain)
-    relative = raw.select("raw", "split_key").mapInArrow(_relative_offsets, _RELATIVE_SCHEMA)
-    line = F.when(
-        F.col("raw").endswith("\r"), F.expr("substring(raw, 1, char_length(raw) - 1)")
-    ).otherwise(F.col("raw"))
-    lines = relative.join(plain, "split_key").select(
-        *(["file_name"] if with_file else []),
-        (F.col("split_base") + F.col("relative_offset")).alias("byte_offset"),
-        line.alias("line"),
-    )
+    counts = {r["compressed"]: r["n"] for r in bases.groupBy("compressed").agg(F.count("*").alias("n")).collect()}
+    packed, plain_splits = counts.get(True, 0), counts.get(False, 0)
+    parts = []
+    if plain_splits:
+        plain = bases.where(~F.col("compressed")).select(
+            "split_key", "split_base", *(["file_name"] if with_file else [])
+        )
+        limit = MAX_BROADCAST_SPLITS_WITH_NAMES if with_file else MAX_BROADCAST_SPLITS
+        if plain_splits <= limit:
+            plain = F.broadcast(plain)
+        relative = raw.select("raw", "split_key").mapInArrow(_relative_offsets, _RELATIVE_SCHEMA)
+        line = F.when(
+            F.col("raw").endswith("\r"), F.expr("substring(raw, 1, char_length(raw) - 1)")
+        ).otherwise(F.col("raw"))
+        parts.append(
+            relative.join(plain, "split_key").select(
+                *(["file_name"] if with_file else []),
+                (F.col("split_base") + F.col("relative_offset")).alias("byte_offset"),
+                line.alias("line"),
+            )
+        )
     if packed:
-        lines = lines.unionByName(scan_text_lines_hadoop(spark, ",".join(packed), with_file=with_file))
+        hadoop = scan_text_lines_hadoop(spark, path, with_file=True)
+        if plain_splits:
+            hadoop = hadoop.where(is_compressed(F.col("file_name")))
+        parts.append(hadoop if with_file else hadoop.drop("file_name"))
+    if not parts:
+        empty = [F.lit(0).cast("long").alias("byte_offset"), F.col("raw").alias("line")]
+        if with_file:
+            empty.insert(0, F.col("file_uri").alias("file_name"))
+        return raw.where(F.lit(False)).select(*empty)
+    lines = parts[0]
+    for other in parts[1:]:
+        lines = lines.unionByName(other)
     return lines

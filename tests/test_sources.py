@@ -234,3 +234,10 @@ def test_arrow_reader_across_small_batches(spark, scratch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == _sorted_pairs(scan(spark, scratch, "hadoop"))
     assert got[0] == (3, "0,é,x")
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_empty_folder_gives_no_lines(spark, scratch, method):
+    _write(scratch, "empty.csv", b"")
+    rows = scan(spark, scratch, method, with_file=True)
+    assert rows == []
