@@ -89,15 +89,15 @@ def scan_text_lines(
             "split_size applies to the Hadoop reader; for Spark's text source set "
             "spark.sql.files.maxPartitionBytes"
         )
+    from recordframe.sources.text_offsets import plain_path, scan_text_offsets
+
     if not offsets:
         reader = spark.read.option("recursiveFileLookup", "true")
         lines = reader.text(path).withColumnRenamed("value", "line")
         if with_file:
-            return lines.select(F.col("_metadata.file_path").alias("file_name"), "line")
+            return lines.select(plain_path(F.col("_metadata.file_path")).alias("file_name"), "line")
         return lines
     if method == "arrow":
-        from recordframe.sources.text_offsets import scan_text_offsets
-
         return scan_text_offsets(spark, path, with_file=with_file)
     if method != "hadoop":
         raise ValueError(f"unknown method {method!r}; use 'hadoop' or 'arrow'")

@@ -93,7 +93,7 @@ def _relative_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _plain_path(uri: F.Column) -> F.Column:
+def plain_path(uri: F.Column) -> F.Column:
     """A file's path as the Hadoop reader names it, from the URI-encoded metadata path."""
     decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
     return F.regexp_replace(decoded, "^file:///", "file:/")
@@ -122,7 +122,7 @@ def _split_bases(raw: DataFrame) -> DataFrame:
         F.first("block_start").alias("block_start"),
         F.first("file_size").alias("file_size"),
         F.sum(F.octet_length("raw") + 1).alias("split_bytes"),
-    ).withColumn("file_name", _plain_path(F.col("file_uri")))
+    ).withColumn("file_name", plain_path(F.col("file_uri")))
     whole_file = Window.partitionBy("file_name")
     earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.when(F.col("file_size") - F.sum("split_bytes").over(whole_file) >= 2, 3).otherwise(0)

@@ -241,3 +241,15 @@ def test_empty_folder_gives_no_lines(spark, scratch, method):
     _write(scratch, "empty.csv", b"")
     rows = scan(spark, scratch, method, with_file=True)
     assert rows == []
+
+
+def test_file_names_agree_between_readers(spark, scratch):
+    folder = os.path.join(scratch, "a b+c%d")
+    os.mkdir(folder)
+    _write(folder, "x.csv", b"1,2\n")
+    names = {
+        scan(spark, scratch, "hadoop", with_file=True)[0]["file_name"],
+        scan(spark, scratch, "arrow", with_file=True)[0]["file_name"],
+        scan(spark, scratch, "arrow", with_file=True, offsets=False)[0]["file_name"],
+    }
+    assert len(names) == 1
