@@ -117,9 +117,8 @@ def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _split_bases(raw: DataFrame) -> DataFrame:
     """One row per split: the offset of its first line, and whether the file is compressed."""
-    splits = raw.groupBy("split_key").agg(
-        F.first("file_uri").alias("file_uri"),
-        F.first("block_start").alias("block_start"),
+    splits = raw.groupBy("file_uri", "block_start").agg(
+        F.first("split_key").alias("split_key"),
         F.first("file_size").alias("file_size"),
         F.sum(F.octet_length("raw") + 1).alias("split_bytes"),
     ).withColumn("file_name", plain_path(F.col("file_uri")))
@@ -145,8 +144,16 @@ def scan_text_offsets(spark: SparkSession, path: str, with_file: bool = False) -
     ensure_checkpoint_dir(spark)
     raw = _raw_lines(spark, path)
     bases = _split_bases(raw).checkpoint(eager=True)
-    counts = {r["compressed"]: r["n"] for r in bases.groupBy("compressed").agg(F.count("*").alias("n")).collect()}
-    packed, plain_splits = counts.get(True, 0), counts.get(False, 0)
+    summary = bases.agg(
+        F.count("*").alias("splits"),
+        F.count_distinct("split_key").alias("keys"),
+        F.sum(F.col("compressed").cast("long")).alias("packed"),
+    ).collect()[0]
+    if summary["keys"] < summary["splits"]:
+        # two splits share a 64-bit key: too rare to plan for, so read it all the other way
+        return scan_text_lines_hadoop(spark, path, with_file=with_file)
+    packed = summary["packed"] or 0
+    plain_splits = summary["splits"] - packed
     parts = []
     if plain_splits:
         plain = bases.where(~F.col("compressed")).select(

@@ -253,3 +253,20 @@ def test_file_names_agree_between_readers(spark, scratch):
         scan(spark, scratch, "arrow", with_file=True, offsets=False)[0]["file_name"],
     }
     assert len(names) == 1
+
+
+def test_arrow_reader_falls_back_when_split_keys_collide(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from recordframe.sources import text_offsets
+
+    original = text_offsets._raw_lines
+
+    def colliding(spark, path):
+        return original(spark, path).withColumn("split_key", F.lit(7).cast("long"))
+
+    monkeypatch.setattr(text_offsets, "_raw_lines", colliding)
+    _write(scratch, "a.csv", MIXED)
+    _write(scratch, "b.csv", b"\xef\xbb\xbfx\ny\n")
+    got = _sorted_pairs(scan(spark, scratch, "arrow"))
+    assert got == [(0, "h,é"), (3, "x"), (5, "y"), (6, "ab,c"), (11, ""), (12, "last,x")]
