@@ -3,23 +3,22 @@
 By default offsets come from Spark's own text source, in Arrow batches (see
 :mod:`recordframe.sources.text_offsets`). This module also holds the second
 reader, used for compressed files and on request: Hadoop's
-``TextInputFormat`` through the RDD API. Hadoop splits large files
-across tasks, starts each split at a line boundary, accepts LF, CRLF and CR
+``TextInputFormat`` through the RDD API. Hadoop splits large files across
+tasks, starts each split at a line boundary, accepts LF, CRLF and CR
 terminators and decompresses gzip and other codecs (offsets then count
-uncompressed bytes). Every line crosses into Python once on its way into the
-DataFrame; the rest of the work is Spark expressions.
+uncompressed bytes). Every line passes through a Python worker on its way
+into the DataFrame; the rest of the work is Spark expressions.
 
 Hadoop strips a UTF-8 byte-order mark from the first line of a file but keys
-that line 0, although its first byte lies at offset 3. The mark is recovered
-from the next line's offset: after a line of ``n`` bytes that starts at 0, the
-next line starts at ``n + 1`` or ``n + 2`` (LF or CRLF), or at ``n + 4`` or
-``n + 5`` when a mark precedes the line. When the first line is the only line
-of its split, the split's length stands in for the next offset: a split that
-ends 3 or more bytes past the line's text must hold a mark. The one case left
-undecided is a marked first line that crosses the end of its split and ends
-at most 2 bytes past it, which needs a first line about as long as a split
-(tens of megabytes); such a line keeps Hadoop's offset 0, as does the only
-line of a marked compressed file.
+that line 0, although its first byte lies at offset 3. The second reader
+recovers the mark from the next line's offset: after a line of ``n`` bytes
+that starts at 0, the next line starts at ``n + 1`` or ``n + 2`` (LF or
+CRLF), or at ``n + 4`` or ``n + 5`` when a mark precedes the line. When the
+first line is the only line of its split, the split's length stands in for
+the next offset: a split that ends 3 or more bytes past the line's text must
+hold a mark. Left undecided are a marked first line that crosses the end of
+its split and ends at most 2 bytes past it (a first line about as long as a
+split) and the only line of a marked compressed file; those keep offset 0.
 """
 
 from __future__ import annotations
