@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from recordframe.cli import run
-from recordframe.sources import write_sequence_file
+from recordframe.cli import main, run
+from recordframe.sources import scan_sequence_file, write_sequence_file
 from tests.helpers import CENSUS_CSV, part_lines
 
 
@@ -54,3 +54,40 @@ def test_cli_text_average_reads_lines_without_offsets(spark, scratch, inputs):
     out = os.path.join(scratch, "m")
     run(spark, ["text-average", text, out])
     assert part_lines(out)[1] == "Cuba\t333.3333333333333"
+
+
+def test_cli_remaining_jobs(spark, scratch, inputs):
+    text, seq = inputs
+
+    def out(name):
+        return os.path.join(scratch, name)
+
+    run(spark, ["key-selection", seq, out("k"), "--key", "9"])
+    assert part_lines(out("k")) == ["9\t37,private,Wife,0,Cuba"]
+    run(spark, ["text-selection", text, out("t")])
+    assert [line.split("\t")[0] for line in part_lines(out("t"))] == ["101", "136", "161", "232"]
+    run(spark, ["private-average", seq, out("p")])
+    assert part_lines(out("p")) == ["Cuba\t500.0", "United-States\t500.0"]
+    run(spark, ["lines-to-records", text, out("r")])
+    back = scan_sequence_file(spark, out("r"))
+    assert sorted(r["value"] for r in back.collect()) == sorted(CENSUS_CSV.splitlines()[1:])
+    run(spark, ["records-to-table", seq, out("table")])
+    table = spark.read.parquet(out("table"))
+    assert table.count() == 8 and dict(table.dtypes)["capital_gain"] == "double"
+
+
+def test_cli_reads_parquet_tables(spark, scratch, inputs):
+    _, seq = inputs
+    table = os.path.join(scratch, "records.parquet")
+    scan_sequence_file(spark, seq).write.parquet(table)
+    out = os.path.join(scratch, "m")
+    run(spark, ["average", table, out, "--input-format", "parquet"])
+    assert part_lines(out)[0] == "?\t99999.0"
+
+
+def test_cli_main_reports_failure(spark, scratch, inputs, capsys):
+    _, seq = inputs
+    out = os.path.join(scratch, "once")
+    assert main(["selection", seq, out]) == 0
+    assert main(["selection", seq, out]) == 1
+    assert "recordframe:" in capsys.readouterr().err
