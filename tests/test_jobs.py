@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from recordframe.operators import select_equals
 from recordframe.plans import jobs
-from recordframe.sources import scan_sequence_file, scan_text_lines, write_kv_text, write_sequence_file
+from recordframe.sources import (
+    read_table,
+    scan_sequence_file,
+    scan_text_lines,
+    write_kv_text,
+    write_sequence_file,
+)
 from tests.helpers import CENSUS_CSV, part_lines
 
 
@@ -180,3 +186,15 @@ def test_the_mean_fails_on_rows_lacking_its_fields(spark, short):
         jobs.average_job(records).collect()
     kept = jobs.selection_job(records).collect()
     assert [r["value"] for r in kept] == (["50,Private", "50,Private,Husband,0,"].count(short) * [short])
+
+
+def test_sorted_output_is_the_same_on_every_run(spark, scratch, data_dir):
+    records = read_table(spark, os.path.join(data_dir, "sf0.001"), "census_records")
+    outputs = []
+    for n in range(2):
+        out = os.path.join(scratch, f"run{n}")
+        write_kv_text(jobs.selection_job(records, ordered=True), out, order=False)
+        outputs.append(part_lines(out))
+    assert outputs[0] == outputs[1]
+    keys = [line.split("\t", 1)[0] for line in outputs[0]]
+    assert keys == sorted(keys, key=str.encode)
