@@ -84,7 +84,10 @@ def _read(spark: SparkSession, args) -> DataFrame:
 
 def run(spark: SparkSession, argv: Sequence[str]) -> None:
     """Run the job ``argv`` describes; raises on failure."""
-    args = _parser().parse_args(list(argv))
+    _run_parsed(spark, _parser().parse_args(list(argv)))
+
+
+def _run_parsed(spark: SparkSession, args: argparse.Namespace) -> None:
     data = _read(spark, args)
     keep = args.job in SORTED_JOBS and args.input_format == "native"
     if keep:
@@ -135,9 +138,10 @@ def _run_job(args, data: DataFrame) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(list(sys.argv[1:] if argv is None else argv))
     spark = SparkSession.builder.appName("recordframe").getOrCreate()
     try:
-        run(spark, sys.argv[1:] if argv is None else argv)
+        _run_parsed(spark, args)
     except Exception as error:
         print(f"recordframe: {error}", file=sys.stderr)
         return 1
