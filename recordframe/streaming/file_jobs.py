@@ -6,6 +6,7 @@ file sources:
 * the header-dropping mean over text files: each micro-batch's new lines are
   filtered, decoded and folded into a running (sum, count) per group held in
   Spark's state store, and every trigger emits the updated means;
+* the mean over keyed records arriving as Parquet files, kept the same way;
 * the selection over keyed records arriving as Parquet files: a stateless
   filter whose kept records are appended as ``key<TAB>value`` text, with the
   file sink's log making each batch's output appear exactly once.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recordframe.functions.fields import CENSUS_LAYOUT
-from recordframe.plans.jobs import HEADER_MARKER, selection_job, text_average_job
+from recordframe.plans.jobs import HEADER_MARKER, average_job, selection_job, text_average_job
 from recordframe.sources.kv_text import kv_lines
 from recordframe.sources.sequence_file import RECORD_SCHEMA
 
@@ -63,6 +64,44 @@ def start_text_average(
     )
 
 
+def _records(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(input_dir)
+
+
+def stream_record_average(
+    spark: SparkSession,
+    input_dir: str,
+    by: str = "native_country",
+    measure: str = "capital_gain",
+    layout: Sequence[str] = CENSUS_LAYOUT,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming mean of ``measure`` per ``by`` over keyed records arriving as Parquet files."""
+    return average_job(_records(spark, input_dir, max_files_per_trigger), by, measure, layout)
+
+
+def start_record_average(
+    spark: SparkSession,
+    input_dir: str,
+    query_name: str,
+    checkpoint_dir: str,
+    **options,
+) -> StreamingQuery:
+    """Start the streaming record mean, publishing the full table of means to an
+    in-memory table ``query_name`` after each trigger."""
+    means = stream_record_average(spark, input_dir, **options)
+    return (
+        means.writeStream.outputMode("complete")
+        .format("memory")
+        .queryName(query_name)
+        .option("checkpointLocation", checkpoint_dir)
+        .start()
+    )
+
+
 def stream_selection(
     spark: SparkSession,
     input_dir: str,
@@ -72,10 +111,7 @@ def stream_selection(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming selection over keyed records (``key, value``) arriving as Parquet files."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return selection_job(reader.parquet(input_dir), attribute, value, layout)
+    return selection_job(_records(spark, input_dir, max_files_per_trigger), attribute, value, layout)
 
 
 def start_selection(

@@ -6,7 +6,7 @@ import os
 
 from recordframe.plans import jobs
 from recordframe.sources import scan_text_lines
-from recordframe.streaming import start_selection, start_text_average
+from recordframe.streaming import start_record_average, start_selection, start_text_average
 from tests.helpers import CENSUS_CSV
 
 
@@ -46,3 +46,20 @@ def test_streaming_selection_appends_kept_records(spark, scratch):
         query.stop()
     lines = sorted(r[0] for r in spark.read.text(out).collect())
     assert lines == ["1\t50,Private,Husband,0,Peru", "3\t28,Private,Wife,500,Cuba,,"]
+
+
+def test_streaming_record_mean_matches_batch(spark, scratch):
+    inbox = os.path.join(scratch, "records")
+    rows = [(str(5 + i), line) for i, line in enumerate(CENSUS_CSV.splitlines()[1:])]
+    schema = "key string, value string"
+    frame = spark.createDataFrame(rows, schema)
+    spark.createDataFrame(rows[:4], schema).write.parquet(os.path.join(inbox, "b1"))
+    query = start_record_average(spark, inbox + "/*", "record_means", os.path.join(scratch, "ckpt"))
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame(rows[4:], schema).write.parquet(os.path.join(inbox, "b2"))
+        query.processAllAvailable()
+        streamed = {r[0]: r[1] for r in spark.table("record_means").collect()}
+    finally:
+        query.stop()
+    assert streamed == {r[0]: r[1] for r in jobs.average_job(frame).collect()}
