@@ -11,7 +11,7 @@ import pytest
 
 from recordframe.operators import project, select_equals
 from recordframe.plans import jobs
-from recordframe.sources import read_table
+from recordframe.sources import read_table, scan_text_lines
 
 
 def plan_of(df, mode: str = "simple") -> str:
@@ -65,3 +65,13 @@ def test_typed_scans_prune_columns_and_push_filters(spark, tables):
     assert "ReadSchema: struct<age:int,native_country:string>" in plan
     plan = plan_of(select_equals(people, "workclass", "Private").select("person_id"))
     assert "PushedFilters: [IsNotNull(workclass), EqualTo(workclass,Private)]" in plan
+
+
+def test_text_reader_does_not_shuffle_the_lines(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "wb") as handle:
+        handle.write(b"x,1\r\ny,2\n")
+    plan = plan_of(scan_text_lines(spark, scratch))
+    assert "BroadcastHashJoin" in plan
+    assert "MapInArrow" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and all("BroadcastExchange" in line for line in exchanges)
