@@ -40,7 +40,9 @@ def write_kv_text(
 ) -> None:
     """Write ``df`` as ``key<TAB>value`` text lines into the new folder ``path``.
 
-    Fails if ``path`` already exists.
+    Fails if ``path`` already exists. Text is never escaped, so a key holding
+    a tab, or a key or value holding a line break, is written as it is and
+    does not read back as the same pair.
     """
     source = df.select(text_of(key).alias("key"), text_of(value).alias("value"))
     if order:
