@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -168,3 +170,18 @@ def test_sort_splits_a_hot_key_across_partitions(spark):
     assert len(keys) == 3999
     # the hot key '0' holds three quarters of the rows, yet no partition gets it all
     assert max(sizes) < 3000
+
+
+FIELD = st.text(alphabet=["a", " ", '"', "é", "?", "0", "-"], max_size=5)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(FIELD, FIELD, FIELD.filter(lambda t: t != "")), min_size=1, max_size=20))
+def test_decode_undoes_encode(spark, rows):
+    df = spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(rows)], "id long, x string, y string, z string"
+    )
+    encoded = encode_records(df, "id", ["x", "y", "z"])
+    decoded = decode_records(encoded, "value", ("x", "y", "z"))
+    got = sorted((int(r["key"]), r["x"], r["y"], r["z"]) for r in decoded.collect())
+    assert got == [(i, *row) for i, row in enumerate(rows)]
