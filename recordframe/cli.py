@@ -61,6 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("input", help="file, folder or glob to read")
     parser.add_argument("output", help="folder to create; must not exist")
     parser.add_argument("--input-format", choices=["native", "parquet"], default="native")
+    parser.add_argument(
+        "--text-reader",
+        choices=["arrow", "hadoop"],
+        default="arrow",
+        help="byte-offset reader for text input; hadoop also ends lines at a lone CR",
+    )
     parser.add_argument("--layout", type=_csv, default=list(CENSUS_LAYOUT), help="field names, in order")
     parser.add_argument("--attributes", type=_csv, default=list(jobs.PROJECTED))
     parser.add_argument("--header-marker", default=jobs.HEADER_MARKER)
@@ -78,7 +84,7 @@ def _read(spark: SparkSession, args) -> DataFrame:
     if args.job == "text-average":
         return scan_text_lines(spark, args.input, offsets=False)
     if args.job in LINE_JOBS:
-        return scan_text_lines(spark, args.input)
+        return scan_text_lines(spark, args.input, method=args.text_reader)
     return scan_sequence_file(spark, args.input)
 
 
