@@ -46,7 +46,7 @@ def file_splits(spark, size):
         yield
         return
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
         yield
     finally:
