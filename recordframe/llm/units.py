@@ -41,10 +41,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
+    return value_bytes(texts)
+
+
+def value_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a large string or binary array without nulls, and the edges between its values."""
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    edges = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    data = values.buffers()[2]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
+    return raw[edges[0] : edges[-1]], edges - edges[0]
 
 
 def unit_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
