@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordframe.llm.columns import let, picked
+from recordframe.llm.columns import column, let
 
 OTHER_SPACE = "\t\n\x0b\x0c\r"
 SYMBOL = "[#*$%&|<>]"
@@ -111,6 +111,26 @@ def passes(rule: Rule) -> Column:
     return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 
+def _measured(df: DataFrame, text: Column, keep: list[Column]) -> DataFrame:
+    """``keep`` and all measures; words and lines are split once per text."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    split = (
+        df.select(*keep, text.alias("text"))
+        .withColumn("words", F.array_remove(F.split(F.translate("text", OTHER_SPACE, " " * 5), " "), ""))
+        .withColumn("lines", F.filter(F.split("text", "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")))
+    )
+    kept = split.columns[: len(keep)]
+    return split.select(*kept, *[m.cast("long").alias(name) for name, m in measures(F.col("text")).items()])
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def _verdict(rules: tuple[Rule, ...]) -> Column:
+    return reduce(lambda a, b: a & b, [passes(rule) for rule in rules], ~_base_failed())
+
+
 def score_quality(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES
 ) -> DataFrame:
@@ -122,17 +142,14 @@ def score_quality(
     and it is not kept. Repeated rows and null ids each give a row; other
     columns of ``df`` are ignored; an empty frame gives no rows.
     """
-    text = F.col("text")
-    split = (
-        picked(df, doc_id=id_col, text=text_col)
-        .withColumn("text", F.coalesce(text.cast("string"), F.lit("")))
-        .withColumn("words", F.array_remove(F.split(F.translate(text, OTHER_SPACE, " " * 5), " "), ""))
-        .withColumn("lines", F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")))
-    )
-    measured = split.select("doc_id", *[m.cast("long").alias(name) for name, m in measures(text).items()])
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    verdict = reduce(lambda a, b: a & b, [passes(rule) for rule in rules], ~base_failed)
-    return measured.withColumns({"base_failed": base_failed, "kept": verdict})
+    measured = _measured(df, column(df, text_col), [column(df, id_col).alias("doc_id")])
+    return measured.withColumns({"base_failed": _base_failed(), "kept": _verdict(rules)})
+
+
+def keep_good_texts(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``df`` whose text passes, with all their columns unchanged."""
+    row = F.struct(*[column(df, name) for name in df.columns]).alias("row")
+    return _measured(df, column(df, text_col), [row]).where(_verdict(rules)).select("row.*")
 
 
 def documents_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
