@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordframe.llm.columns import column, picked
+from recordframe.llm.substrings import MULTIPLIER, SubstringHasher, mixed
 from recordframe.llm.units import text_bytes, text_slices
 from recordframe.session import ensure_checkpoint_dir
 
@@ -28,36 +29,10 @@ MIN_BYTES = 30
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
 _FOLDED[48:58] = 48
-_BASE = 0x9E3779B97F4A7C15
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-_VALUES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(29))
-
-
-class _Hasher:
-    """Hashes of any substrings of a text, from running sums over its bytes."""
-
-    def __init__(self, raw: np.ndarray):
-        def powers(base: int) -> np.ndarray:
-            steps = np.full(len(raw) + 1, base & (2**64 - 1), np.uint64)
-            steps[0] = 1
-            return np.cumprod(steps, dtype=np.uint64)
-
-        self._sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_VALUES[raw] * powers(_BASE)[:-1], dtype=np.uint64, out=self._sums[1:])
-        self._back = powers(pow(_BASE, -1, 2**64))
-
-    def __call__(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        ends = starts + lengths
-        return _mixed((self._sums[ends] - self._sums[starts]) * self._back[starts] + lengths.astype(np.uint64))
-
-
 def _segments(lengths: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and length of each of the ``edits + 1`` segments of lines of the given lengths."""
     short, longer = np.divmod(lengths, edits + 1)
@@ -77,7 +52,7 @@ def segment_keys(hashed, starts: np.ndarray, lengths: np.ndarray, edits: int) ->
     """
 
     def key(at: np.ndarray, size: np.ndarray, segment: int, length: np.ndarray) -> np.ndarray:
-        return _mixed(hashed(starts + at, size) * _MIX + (length * (edits + 1) + segment).astype(np.uint64))
+        return mixed(hashed(starts + at, size) * MULTIPLIER + (length * (edits + 1) + segment).astype(np.uint64))
 
     index = [key(at, size, i, lengths) for i, (at, size) in enumerate(_segments(lengths, edits))]
     probes = []
@@ -129,7 +104,7 @@ def _line_table(edits: int):
         for batch in batches:
             for part in text_slices(batch, "text", limit=4 << 20):
                 raw, owner, number, starts, lengths = _lines(part.column("text"))
-                hashed = _Hasher(raw)
+                hashed = SubstringHasher(raw)
                 ids = hashed(starts, lengths).view(np.int64)
                 once = np.zeros(len(ids), dtype=bool)
                 once[np.unique(ids, return_index=True)[1]] = True

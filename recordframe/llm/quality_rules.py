@@ -84,51 +84,54 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """The measures a rule may use, computed from the columns of :func:`measured`."""
-    words, lines = F.col("words"), F.col("lines")
+def measures(text: Column) -> Column:
+    """A struct of all measures a rule may use; words and lines are split once per text.
+
+    The parts are bound inside one expression, so that the optimizer cannot
+    copy the splitting into every place that uses a measure.
+    """
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    words = F.array_remove(F.split(F.translate(text, OTHER_SPACE, " " * 5), " "), "")
+    lines = F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))
     stop = F.array(*[F.lit(word) for word in sorted(set(STOP_WORDS))])
-    return {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": _count(text, SYMBOL),
-        "n_lines": F.size(lines),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": repeated_words(words),
-        "n_stop_words": F.size(F.array_intersect(words, stop)),
-        "n_bullet_lines": F.size(F.filter(lines, lambda s: F.substring(F.ltrim(s), 1, 1).isin("-", "*", "•"))),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda s: F.endswith(F.rtrim(s), F.lit("...")) | F.endswith(F.rtrim(s), F.lit("…")))),
-        "n_exclamations": F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
-    }
-
-
-def passes(rule: Rule) -> Column:
+
+    def ellipsis(line: Column) -> Column:
+        return F.endswith(F.rtrim(line), F.lit("...")) | F.endswith(F.rtrim(line), F.lit("…"))
+
+    def measured(parts: Column) -> Column:
+        text, words, lines = parts["text"], parts["words"], parts["lines"]
+        found = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": _count(text, SYMBOL),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": repeated_words(words),
+            "n_stop_words": F.size(F.array_intersect(words, stop)),
+            "n_bullet_lines": F.size(F.filter(lines, lambda s: F.substring(F.ltrim(s), 1, 1).isin("-", "*", "•"))),
+            "n_ellipsis_lines": F.size(F.filter(lines, ellipsis)),
+            "n_exclamations": F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
+        }
+        return F.struct(*[value.cast("long").alias(name) for name, value in found.items()])
+
+    return let(F.struct(text.alias("text"), words.alias("words"), lines.alias("lines")), measured)
+
+
+def passes(rule: Rule, measured: Column) -> Column:
     """The rule as an expression over the measures; ratios are compared as products, so nothing divides by zero."""
-    value = F.col(rule.measure)
-    scale = F.lit(1) if rule.per is None else F.col(rule.per)
+    value = measured[rule.measure]
+    scale = F.lit(1) if rule.per is None else measured[rule.per]
     tests = [value >= F.lit(rule.low) * scale] if rule.low is not None else []
     tests += [value <= F.lit(rule.high) * scale] if rule.high is not None else []
     return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 
-def _measured(df: DataFrame, text: Column, keep: list[Column]) -> DataFrame:
-    """``keep`` and all measures; words and lines are split once per text."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    split = (
-        df.select(*keep, text.alias("text"))
-        .withColumn("words", F.array_remove(F.split(F.translate("text", OTHER_SPACE, " " * 5), " "), ""))
-        .withColumn("lines", F.filter(F.split("text", "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")))
-    )
-    kept = split.columns[: len(keep)]
-    return split.select(*kept, *[m.cast("long").alias(name) for name, m in measures(F.col("text")).items()])
-
+def _base_failed(measured: Column) -> Column:
+    return (measured["n_words"] < 50) | (100 * measured["n_repeat_words"] > 50 * measured["n_words"])
 
-def _base_failed() -> Column:
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
-
-def _verdict(rules: tuple[Rule, ...]) -> Column:
-    return reduce(lambda a, b: a & b, [passes(rule) for rule in rules], ~_base_failed())
+def _verdict(rules: tuple[Rule, ...], measured: Column) -> Column:
+    return reduce(lambda a, b: a & b, [passes(rule, measured) for rule in rules], ~_base_failed(measured))
 
 
 def score_quality(
@@ -142,14 +145,15 @@ def score_quality(
     and it is not kept. Repeated rows and null ids each give a row; other
     columns of ``df`` are ignored; an empty frame gives no rows.
     """
-    measured = _measured(df, column(df, text_col), [column(df, id_col).alias("doc_id")])
-    return measured.withColumns({"base_failed": _base_failed(), "kept": _verdict(rules)})
+    measured = F.col("measured")
+    return df.select(column(df, id_col).alias("doc_id"), measures(column(df, text_col)).alias("measured")).select(
+        "doc_id", "measured.*", _base_failed(measured).alias("base_failed"), _verdict(rules, measured).alias("kept")
+    )
 
 
 def keep_good_texts(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """The rows of ``df`` whose text passes, with all their columns unchanged."""
-    row = F.struct(*[column(df, name) for name in df.columns]).alias("row")
-    return _measured(df, column(df, text_col), [row]).where(_verdict(rules)).select("row.*")
+    return df.where(let(measures(column(df, text_col)), lambda measured: _verdict(rules, measured)))
 
 
 def documents_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
