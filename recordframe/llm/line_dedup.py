@@ -274,13 +274,17 @@ def drop_repeated_lines(
     Rows that lose every line they had are dropped: each of their lines stands
     elsewhere. Rows that lose none, null and empty texts included, are unchanged.
     """
-    gone = repeated_lines(df, edits, min_documents, id_col, text_col).groupBy(F.col("doc_id").alias("__id"))
-    joined = df.join(gone.agg(F.collect_list("line").alias("__gone")), column(df, id_col) == F.col("__id"), "left")
-    text = F.when(F.col("__gone").isNull(), column(df, text_col)).otherwise(
-        _without(column(df, text_col), F.col("__gone"))
+    gone = (
+        repeated_lines(df, edits, min_documents, id_col, text_col)
+        .groupBy(F.col("doc_id").alias("found_in"))
+        .agg(F.collect_list("line").alias("gone"))
+    )
+    joined = df.join(gone, column(df, id_col) == gone["found_in"], "left")
+    left = _without(column(df, text_col), gone["gone"])
+    text = F.when(gone["gone"].isNull(), column(df, text_col)).otherwise(left)
+    return joined.where(gone["gone"].isNull() | left.rlike(r"[^\x20\x09-\x0D]")).select(
+        *[text.alias(c) if c == text_col else column(df, c).alias(c) for c in df.columns]
     )
-    kept = joined.withColumn("__text", text).where(F.col("__gone").isNull() | F.col("__text").rlike(r"[^\x20\x09-\x0D]"))
-    return kept.select(*[F.col("__text").alias(c) if c == text_col else column(df, c).alias(c) for c in df.columns])
 
 
 def documents_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

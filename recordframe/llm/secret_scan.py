@@ -188,13 +188,11 @@ def mask_secrets(
     live = (
         found.join(_verdicts(found, max_owners), "row")
         .where(F.size("live") > 0)
-        .select(F.col("doc_id").alias("__id"), F.col("live").alias("__live"))
-        .dropDuplicates(["__id"])
-    )
-    joined = df.join(live, column(df, id_col) == F.col("__id"), "left")
-    masked = F.when(F.col("__live").isNull(), column(df, text_col)).otherwise(
-        _masked(column(df, text_col), F.col("__live"))
+        .select(F.col("doc_id").alias("found_in"), "live")
+        .dropDuplicates(["found_in"])
     )
+    joined = df.join(live, column(df, id_col) == live["found_in"], "left")
+    masked = F.when(live["live"].isNull(), column(df, text_col)).otherwise(_masked(column(df, text_col), live["live"]))
     return joined.select(*[masked.alias(c) if c == text_col else column(df, c).alias(c) for c in df.columns])
 
 
