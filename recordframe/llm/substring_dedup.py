@@ -31,7 +31,6 @@ from recordframe.llm.units import text_bytes, text_slices
 from recordframe.session import ensure_checkpoint_dir
 
 _SLICE = 2 << 20
-_EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 
 class Runs:
@@ -170,8 +169,7 @@ def remove_repeated_passages(
     around it also starts at another place of any text, the same text included.
     ``n_bytes``, ``n_removed`` and ``n_spans`` count the bytes, those covered and
     the ranges; ``kept_sha256`` is the SHA-256 of the bytes left. Null texts are
-    empty. Ids are distinct whole numbers; a row with a null id loses nothing,
-    unless another row has the same text.
+    empty. Ids are distinct whole numbers; a row with a null id loses nothing.
     """
     ensure_checkpoint_dir(df.sparkSession)
     texts = picked(df, doc_id=id_col, text=text_col).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -179,21 +177,14 @@ def remove_repeated_passages(
         _read_keys(length), "doc_id bigint, n_bytes bigint, sha256 string, keys array<bigint>"
     ).checkpoint()
 
-    # Of equal texts one takes part; the others show only that it is repeated as a whole.
-    whole = read.groupBy("sha256").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-    classes = read.select("doc_id", "sha256", "keys").join(whole, ["doc_id", "sha256"]).where(F.size("keys") > 0)
-    grams = classes.select("doc_id", "copies", F.explode("keys").alias("key"))
+    grams = read.select("doc_id", F.explode("keys").alias("key"))
     repeated = grams.groupBy("key").count().where("count > 1").select("key")
-    wanted = grams.join(repeated, "key").groupBy("doc_id", "copies").agg(F.collect_set("key").alias("keys"))
+    wanted = grams.join(repeated, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     work = texts.join(wanted, "doc_id").checkpoint()
 
-    runs = (
-        work.select("doc_id", "text", "keys")
-        .mapInArrow(
-            _read_contexts(length), "doc_id bigint, key bigint, context bigint, start bigint, windows bigint"
-        )
-        .checkpoint()
-    )
+    runs = work.mapInArrow(
+        _read_contexts(length), "doc_id bigint, key bigint, context bigint, start bigint, windows bigint"
+    ).checkpoint()
     place = F.struct("doc_id", "start", "windows")
     contexts = runs.groupBy("key", "context").agg(F.count("*").alias("times"), F.min(place).alias("place"))
     mixed_keys = contexts.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1").select("key")
@@ -220,24 +211,21 @@ def remove_repeated_passages(
     )
     ranges = "array<struct<start:bigint,end:bigint>>"
     changed = (
-        work.where("copies = 1")
-        .select("doc_id", "text")
+        work.select("doc_id", "text")
         .join(cut, "doc_id")
         .mapInArrow(_cut(length), f"doc_id bigint, n_removed bigint, kept_sha256 string, removed {ranges}")
+        .dropDuplicates(["doc_id"])
     )
-    all_gone = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
-    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
-    removed = F.when(all_gone, everything).otherwise(F.coalesce("removed", F.array().cast(ranges)))
+    removed = F.coalesce("removed", F.array().cast(ranges))
     return (
         read.select("doc_id", "n_bytes", "sha256")
-        .join(whole.select("sha256", "copies"), "sha256")
         .join(changed, "doc_id", "left")
         .select(
             "doc_id",
             "n_bytes",
-            F.when(all_gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+            F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
             F.size(removed).cast("long").alias("n_spans"),
-            F.when(all_gone, _EMPTY_SHA256).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
+            F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
             removed.alias("removed"),
         )
     )
