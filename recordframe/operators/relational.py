@@ -59,13 +59,12 @@ def sort_by_text_key(df: DataFrame, key: str = "key", tiebreak: Column | None =
 
     Spark range-partitions the rows, so the output is a set of sorted
     partitions in key order and no single task holds the whole result. Rows
-    with equal keys are further ordered by ``tiebreak``, by default the row's
-    position in its input partition. The tiebreak lets the range partitioner
-    cut a hot key across several partitions instead of sending all of its rows
-    to one task. The default position is reproducible when the input comes
-    straight from a file scan; for input produced by a shuffle, pass a
-    tiebreak computed from the row's content.
+    with equal keys are further ordered by ``tiebreak``, by default a hash of
+    the whole row. The tiebreak lets the range partitioner cut a hot key across
+    several partitions instead of sending all of its rows to one task. It must
+    depend on the row's content alone: a task that is run again then sends
+    every row where the first attempt did, in whatever order its input arrives.
     """
     if tiebreak is None:
-        tiebreak = F.monotonically_increasing_id()
+        tiebreak = F.xxhash64(*[F.col(f"`{name}`") for name in df.columns])
     return df.orderBy(F.col(key).cast("string"), tiebreak)

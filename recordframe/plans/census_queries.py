@@ -257,6 +257,61 @@ def census_lines_without_headers(spark: SparkSession, tables_dir: str) -> DataFr
     return drop_lines_containing(lines.select("file_name", "byte_offset", "line"), "workclass")
 
 
+def _write_and_read_table(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    path = new_output_path(spark, name)
+    write_table(result, path)
+    return spark.read.parquet(path)
+
+
+RECORDS_WITH_CONTINENT_SQL = """
+SELECT r.key, r.value, r.native_country, c.continent
+FROM (SELECT key, value, string_split(rtrim(value, ','), ',')[5] AS native_country FROM census_records) r
+LEFT JOIN (SELECT key, string_split(rtrim(value, ','), ',')[2] AS continent FROM country_records) c
+ON r.native_country = c.key
+"""
+
+
+def run_country_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census records with the continent of their native_country, stored as a new table."""
+    records, countries = (read_table(spark, tables_dir, name) for name in ("census_records", "country_records"))
+    return _write_and_read_table(spark, jobs.country_join_job(records, countries), "country_join_job")
+
+
+COUNTS_AND_MEAN_GAIN_BY_ALL_ATTRIBUTES_SQL = """
+SELECT workclass, relationship, native_country, count(*) AS record_count, avg(gain) AS avg_capital_gain
+FROM (SELECT f[2] AS workclass, f[3] AS relationship, CAST(trim(f[4]) AS DOUBLE) AS gain, f[5] AS native_country
+      FROM (SELECT string_split(rtrim(value, ','), ',') AS f FROM census_records))
+GROUP BY CUBE (workclass, relationship, native_country)
+"""
+
+
+def run_cross_tabulation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and mean capital_gain by workclass, relationship and native_country, with all subtotals."""
+    result = jobs.cross_tabulation_job(read_table(spark, tables_dir, "census_records"))
+    return _write_and_read_table(spark, result, "cross_tabulation_job")
+
+
+TEXTS_HELD_UNEQUALLY_OFTEN_SQL = """
+SELECT value, CAST(sum(l) AS BIGINT) AS line_count, CAST(sum(r) AS BIGINT) AS record_count
+FROM (SELECT line AS value, 1 AS l, 0 AS r FROM census_lines WHERE NOT contains(line, 'workclass')
+      UNION ALL SELECT value, 0 AS l, 1 AS r FROM census_records)
+GROUP BY value HAVING sum(l) <> sum(r)
+"""
+
+
+def run_compare_inputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the census text files and the census records do not hold equally often."""
+    lines, records = (read_table(spark, tables_dir, name) for name in ("census_lines", "census_records"))
+    return jobs.compare_inputs_job(lines, records)
+
+
+def run_clean_census_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census lines as a clean typed table; unusable lines are stored apart, in a table of their own."""
+    clean, unusable = jobs.clean_census_job(read_table(spark, tables_dir, "census_lines"))
+    write_table(unusable, new_output_path(spark, "clean_census_job-unusable"))
+    return _write_and_read_table(spark, clean, "clean_census_job")
+
+
 # --- queries over the typed census table ----------------------------------
 
 PEOPLE_COUNTRY_AND_AGE_SQL = """

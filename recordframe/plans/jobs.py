@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordframe.functions.fields import (
@@ -224,3 +224,92 @@ def records_to_table(
         for name in decoded.columns
     ]
     return decoded.select(*columns)
+
+
+def country_join_job(
+    records: DataFrame, countries: DataFrame, by: str = "native_country", layout: Sequence[str] = CENSUS_LAYOUT
+) -> DataFrame:
+    """Keyed records with the continent of their country.
+
+    A record's ``by`` text is matched exactly with the keys of ``countries``,
+    whose value has the continent as its second field. A country listed several
+    times repeats the record once for each entry; a record without a match
+    stays, with a NULL continent. A row that lacks a needed field fails the query.
+    """
+    position = field_position(layout, by)
+    left = with_trimmed(records.select("key", "value"), "value").select(
+        "key", "value", required_field("value", TRIMMED, position, by).alias(by)
+    )
+    right = with_trimmed(countries.select("key", "value"), "value").select(
+        F.col("key").alias("country"), required_field("value", TRIMMED, 2, "continent").alias("continent")
+    )
+    return left.join(right, left[by] == right["country"], "left").select("key", "value", by, "continent")
+
+
+def cross_tabulation_job(
+    records: DataFrame,
+    by: Sequence[str] = ("workclass", "relationship", "native_country"),
+    measure: str = "capital_gain",
+    layout: Sequence[str] = CENSUS_LAYOUT,
+) -> DataFrame:
+    """Record count and mean of ``measure`` for every combination of ``by``, with all subtotals.
+
+    An attribute that a subtotal sums over is NULL. A missing field, or a
+    measure that is not a number, fails the query.
+    """
+    fields = {name: required_field("value", TRIMMED, field_position(layout, name), name) for name in (*by, measure)}
+    rows = with_trimmed(records.select("value"), "value").select(
+        *[fields[name].alias(name) for name in by], strict_double(fields[measure], measure).alias(measure)
+    )
+    return rows.cube(*by).agg(F.count("*").alias("record_count"), F.avg(measure).alias(f"avg_{measure}"))
+
+
+def compare_inputs_job(lines: DataFrame, records: DataFrame, header_marker: str = HEADER_MARKER) -> DataFrame:
+    """Texts that the data lines and the record values do not hold equally often, with both counts."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    texts = drop_lines_containing(lines, header_marker, "line").select(
+        F.col("line").alias("value"), one.alias("line_count"), none.alias("record_count")
+    )
+    values = records.select("value", none.alias("line_count"), one.alias("record_count"))
+    counts = texts.unionByName(values).groupBy("value").agg(
+        F.sum("line_count").alias("line_count"), F.sum("record_count").alias("record_count")
+    )
+    return counts.where("line_count <> record_count")
+
+
+def _known(field: Column) -> Column:
+    """The field without its quotes, or NULL where it is empty or unknown."""
+    text = F.regexp_replace(field, r'^"(.*)"$', "$1")
+    return F.when(~text.isin("", "?"), text)
+
+
+def clean_census_job(lines: DataFrame, header_marker: str = HEADER_MARKER) -> tuple[DataFrame, DataFrame]:
+    """Data lines as typed rows with one spelling per value, and the lines that are no such rows.
+
+    Commas inside double quotes are data, spaces around fields are not. Text
+    is lower-cased; ``?`` and empty fields become NULL. Lines with fewer than
+    five fields, or whose age or capital_gain is not a number, are returned
+    unchanged as the second result.
+    """
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(r' *("[^"]*"|[^,]*?) *,'), F.lit(1))
+    split = drop_lines_containing(lines.select("file_name", "byte_offset", "line"), header_marker, "line").select(
+        "*", *[_known(F.get(fields, i)).alias(name) for i, name in enumerate(CENSUS_LAYOUT)], F.size(fields).alias("n")
+    )
+    age = F.when(F.col("age").rlike(r"^[+-]?[0-9]+$"), F.col("age").try_cast("int"))
+    number = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+    gain = F.when(F.col("capital_gain").rlike(number), F.col("capital_gain").try_cast("double"))
+    usable = (
+        (F.col("n") >= len(CENSUS_LAYOUT))
+        & (F.col("age").isNull() | age.isNotNull())
+        & (F.col("capital_gain").isNull() | gain.isNotNull())
+    )
+    clean = split.where(usable).select(
+        "file_name",
+        "byte_offset",
+        age.alias("age"),
+        F.lower("workclass").alias("workclass"),
+        F.lower("relationship").alias("relationship"),
+        gain.alias("capital_gain"),
+        F.lower("native_country").alias("native_country"),
+    )
+    return clean, split.where(~usable).select("file_name", "byte_offset", "line")

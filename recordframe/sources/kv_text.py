@@ -12,9 +12,7 @@ sort is a range partitioning, so the part files, taken in name order, hold the
 lines in key order, each written by its own task. Ordering by the value too
 makes each line's partition a function of its text alone, so a retried task
 sends every line where the first attempt did, whatever order its input rows
-arrive in. The jobs sort their own output straight off the scan instead
-(``ordered=True``), where a position tiebreak can also split a key held by
-many identical lines.
+arrive in.
 """
 
 from __future__ import annotations
@@ -59,6 +57,6 @@ def read_kv_text(
 ) -> DataFrame:
     """Read ``key<TAB>value`` lines back, splitting each at its first tab."""
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         parts[0].alias(key_name), parts[1].cast(value_type).alias(value_name)
     )

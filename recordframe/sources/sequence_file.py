@@ -1,14 +1,15 @@
 """Hadoop sequence files of text key and text value.
 
-Spark has no DataFrame source for sequence files, so reading and writing go
-through the RDD API: Hadoop's ``SequenceFileInputFormat`` splits the files
-across tasks and each pair crosses into Python once, on its way into (or out
-of) a DataFrame. Everything after the scan is DataFrame work.
+Spark has no DataFrame source for sequence files. Hadoop's formats split the
+files across tasks, and the pairs become rows inside the JVM: no Python
+process sees them. The few Spark classes this needs that are not part of its
+public Python API are used here and nowhere else.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = "org.apache.hadoop.io.Text"
@@ -20,14 +21,32 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def _text_pair(pair):
-    key, value = pair
-    if not isinstance(key, str) or not isinstance(value, str):
-        raise TypeError(
-            "sequence file key and value must both be Text, got "
-            f"{type(key).__name__} and {type(value).__name__}"
-        )
-    return key, value
+def _configuration(spark: SparkSession, settings: dict[str, str]):
+    """The session's Hadoop configuration with more settings, the session's own left unchanged."""
+    jvm = spark.sparkContext._jvm
+    conf = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
+    for name, value in settings.items():
+        conf.set(name, value)
+    return conf
+
+
+def _text_rows(spark: SparkSession):
+    """The encoder of rows of two strings."""
+    encoders = spark.sparkContext._jvm.org.apache.spark.sql.Encoders
+    return encoders.tuple(encoders.STRING(), encoders.STRING())
+
+
+def _reject_other_than_text(jvm, pairs, conf) -> None:
+    """Fail with a clear message if the first file holds other types; any later one fails when it is read."""
+    splits = pairs.rdd().partitions()
+    if not len(splits):
+        return
+    path = splits[0].serializableHadoopSplit().value().getPath()
+    reader = getattr(jvm.org.apache.hadoop.io, "SequenceFile$Reader")(path.getFileSystem(conf), path, conf)
+    kinds = reader.getKeyClassName(), reader.getValueClassName()
+    reader.close()
+    if kinds != (TEXT, TEXT):
+        raise TypeError(f"sequence file key and value must both be Text, got {kinds[0]} and {kinds[1]}")
 
 
 def scan_sequence_file(spark: SparkSession, path: str, split_size: int | None = None) -> DataFrame:
@@ -38,13 +57,19 @@ def scan_sequence_file(spark: SparkSession, path: str, split_size: int | None =
     file that is not a sequence file, or whose key or value is not Text, fails
     the read. ``split_size`` caps the bytes of one input split (one task).
     """
-    conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
+    settings = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
     if split_size:
-        conf["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)
-    pairs = spark.sparkContext.newAPIHadoopFile(
-        path, SEQUENCE_INPUT, TEXT, TEXT, conf=conf
-    ).map(_text_pair)
-    return spark.createDataFrame(pairs, RECORD_SCHEMA, verifySchema=False)
+        settings["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)
+    sc, jvm = spark.sparkContext, spark.sparkContext._jvm
+    conf = _configuration(spark, settings)
+    text = jvm.java.lang.Class.forName(TEXT)
+    pairs = sc._jsc.newAPIHadoopFile(path, jvm.java.lang.Class.forName(SEQUENCE_INPUT), text, text, conf)
+    _reject_other_than_text(jvm, pairs, conf)
+    python = jvm.org.apache.spark.api.python
+    shared = sc._jsc.broadcast(jvm.org.apache.spark.util.SerializableConfiguration(conf))
+    convert = python.WritableToJavaConverter(shared)
+    rows = python.PythonHadoopUtil.convertRDD(pairs.rdd(), convert, convert)
+    return DataFrame(spark._jsparkSession.createDataset(rows, _text_rows(spark)).toDF(), spark).toDF("key", "value")
 
 
 def write_sequence_file(
@@ -60,13 +85,21 @@ def write_sequence_file(
     deflate-compressed, which readers undo transparently. A NULL is written as
     the empty string.
     """
-    conf = {}
+    settings = {}
     if compress:
-        conf = {
+        settings = {
             "mapreduce.output.fileoutputformat.compress": "true",
             "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
         }
-    pairs = df.select(key, value).rdd.map(
-        lambda row: ("" if row[0] is None else str(row[0]), "" if row[1] is None else str(row[1]))
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    texts = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((key, "_1"), (value, "_2"))])
+    python = jvm.org.apache.spark.api.python
+    convert = python.JavaToWritableConverter()
+    rows = python.PythonHadoopUtil.convertRDD(getattr(texts._jdf, "as")(_text_rows(spark)).rdd(), convert, convert)
+    tag = jvm.scala.reflect.ClassTag.AnyRef()
+    text = jvm.java.lang.Class.forName(TEXT)
+    output = jvm.java.lang.Class.forName(SEQUENCE_OUTPUT)
+    jvm.org.apache.spark.api.java.JavaPairRDD.fromRDD(rows, tag, tag).saveAsNewAPIHadoopFile(
+        path, text, text, output, _configuration(spark, settings)
     )
-    pairs.saveAsNewAPIHadoopFile(path, SEQUENCE_OUTPUT, TEXT, TEXT, conf=conf)
