@@ -19,7 +19,6 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from recordframe.functions.fields import CENSUS_LAYOUT
@@ -33,7 +32,6 @@ from recordframe.sources import (
 )
 
 LINE_JOBS = {"projection", "text-selection", "text-average", "lines-to-records"}
-SORTED_JOBS = {"projection", "record-projection", "selection", "text-selection"}
 
 
 def _csv(text: str) -> list[str]:
@@ -62,10 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("output", help="folder to create; must not exist")
     parser.add_argument("--input-format", choices=["native", "parquet"], default="native")
     parser.add_argument(
-        "--text-reader",
-        choices=["arrow", "hadoop"],
-        default="arrow",
-        help="byte-offset reader for text input; hadoop also ends lines at a lone CR",
+        "--lone-cr", action="store_true", help="end the lines of text input at a CR without LF too"
     )
     parser.add_argument("--layout", type=_csv, default=list(CENSUS_LAYOUT), help="field names, in order")
     parser.add_argument("--attributes", type=_csv, default=list(jobs.PROJECTED))
@@ -82,9 +77,9 @@ def _read(spark: SparkSession, args) -> DataFrame:
     if args.input_format == "parquet":
         return spark.read.parquet(args.input)
     if args.job == "text-average":
-        return scan_text_lines(spark, args.input, offsets=False)
+        return scan_text_lines(spark, args.input, offsets=False, lone_cr=args.lone_cr)
     if args.job in LINE_JOBS:
-        return scan_text_lines(spark, args.input, method=args.text_reader)
+        return scan_text_lines(spark, args.input, lone_cr=args.lone_cr)
     return scan_sequence_file(spark, args.input)
 
 
@@ -95,20 +90,6 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
 def _run_parsed(spark: SparkSession, args: argparse.Namespace) -> None:
     data = _read(spark, args)
-    keep = args.job in SORTED_JOBS and args.input_format == "native"
-    if keep:
-        # A range sort reads its input twice, once to sample the keys. The
-        # native readers pass every row through Python, so keep what they
-        # produced (in memory, spilling to disk) instead of reading it twice.
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _run_job(args, data)
-    finally:
-        if keep:
-            data.unpersist()
-
-
-def _run_job(args, data: DataFrame) -> None:
     layout = tuple(args.layout)
     grouped = {"by": args.by, "measure": args.measure, "layout": layout}
     job = args.job

@@ -5,8 +5,9 @@ rows are instead range-sorted once (with a tiebreak that lets a hot key span
 several partitions) and stored with ``checkpoint()``, so that two passes see
 exactly the same partitions. The first pass summarises each partition in one
 row (first and last key, row counts); those rows, one per partition, are
-combined on the driver into per-partition offsets; the second pass numbers
-the rows of each partition from its offset. Both passes work on Arrow
+combined on the driver into per-partition offsets, which a broadcast join on
+the partition number gives back to the rows; the second pass numbers the rows
+of each partition from its offset. Both passes work on Arrow
 batches with vectorised comparisons. A key cut across partitions keeps
 the rank of its first row, carried forward from the partition where it starts.
 """
@@ -26,6 +27,7 @@ from recordframe.operators.relational import sort_by_text_key
 from recordframe.session import ensure_checkpoint_dir
 
 _PART = "__part"
+_OFFSET_COLUMNS = ("__before", "__first_rank", "__first_key")
 
 _SUMMARY_SCHEMA = T.StructType(
     [
@@ -95,9 +97,9 @@ def _summarise(key: str):
     return summarise
 
 
-def _offsets(summaries: list) -> dict[int, tuple[int, int, str]]:
-    """Per partition: rows before it, rank of its first key, and that key."""
-    offsets = {}
+def _offsets(summaries: list) -> list[tuple[int, int, int, str]]:
+    """Per partition: its number, rows before it, rank of its first key, and that key."""
+    offsets = []
     before = 0
     nothing = object()
     previous_last_key = nothing
@@ -111,14 +113,14 @@ def _offsets(summaries: list) -> dict[int, tuple[int, int, str]]:
             last_rank = first_rank
         else:
             last_rank = before + s["last_key_start"] + 1
-        offsets[s["part"]] = (before, first_rank, s["first_key"])
+        offsets.append((s["part"], before, first_rank, s["first_key"]))
         before += s["rows"]
         previous_last_key = s["last_key"]
         previous_last_rank = last_rank
     return offsets
 
 
-def _assign(key: str, rank_col: str, offsets: dict[int, tuple[int, int, str]], names: list[str]):
+def _assign(key: str, rank_col: str, names: list[str]):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         run_key = None
@@ -127,8 +129,7 @@ def _assign(key: str, rank_col: str, offsets: dict[int, tuple[int, int, str]], n
             n = batch.num_rows
             if n == 0:
                 continue
-            part = batch.column(_PART)[0].as_py()
-            before, first_rank, first_key = offsets[part]
+            before, first_rank, first_key = (batch.column(c)[0].as_py() for c in _OFFSET_COLUMNS)
             keys = batch.column(key)
             starts = _run_starts(keys)
             continues = seen > 0 and keys[0].as_py() == run_key
@@ -168,10 +169,13 @@ def with_text_key_rank(df: DataFrame, key: str = "key", rank_col: str = "key_ran
     summaries = [
         r.asDict() for r in ordered.select(key, _PART).mapInArrow(_summarise(key), _SUMMARY_SCHEMA).collect()
     ]
-    offsets = _offsets(summaries)
+    offsets = df.sparkSession.createDataFrame(
+        _offsets(summaries), "{} int, {} long, {} long, {} string".format(_PART, *_OFFSET_COLUMNS)
+    )
     out_schema = T.StructType(
         [f for f in ordered.schema.fields if f.name != _PART]
         + [T.StructField(rank_col, T.LongType(), False)]
     )
     names = [f.name for f in out_schema.fields[:-1]]
-    return ordered.mapInArrow(_assign(key, rank_col, offsets, names), out_schema)
+    placed = ordered.join(F.broadcast(offsets), _PART)
+    return placed.mapInArrow(_assign(key, rank_col, names), out_schema)

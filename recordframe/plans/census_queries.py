@@ -210,7 +210,7 @@ def census_records_as_text_lines(spark: SparkSession, tables_dir: str) -> DataFr
     """Every census record written as a ``key<TAB>value`` line, read back as lines."""
     path = new_output_path(spark, "write_kv_text")
     write_kv_text(read_table(spark, tables_dir, "census_records"), path, order=False)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 DECODED_RECORDS_SQL = """

@@ -1,10 +1,4 @@
-"""Hadoop sequence files of text key and text value.
-
-Spark has no DataFrame source for sequence files. Hadoop's formats split the
-files across tasks, and the pairs become rows inside the JVM: no Python
-process sees them. The few Spark classes this needs that are not part of its
-public Python API are used here and nowhere else.
-"""
+"""Hadoop sequence files of text key and text value."""
 
 from __future__ import annotations
 
@@ -12,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TEXT = "org.apache.hadoop.io.Text"
+from recordframe.sources.hadoop_files import TEXT, input_configuration, open_pairs, rows_of, write_text_pairs
+
 SEQUENCE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 SEQUENCE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
@@ -21,21 +16,6 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def _configuration(spark: SparkSession, settings: dict[str, str]):
-    """The session's Hadoop configuration with more settings, the session's own left unchanged."""
-    jvm = spark.sparkContext._jvm
-    conf = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
-    for name, value in settings.items():
-        conf.set(name, value)
-    return conf
-
-
-def _text_rows(spark: SparkSession):
-    """The encoder of rows of two strings."""
-    encoders = spark.sparkContext._jvm.org.apache.spark.sql.Encoders
-    return encoders.tuple(encoders.STRING(), encoders.STRING())
-
-
 def _reject_other_than_text(jvm, pairs, conf) -> None:
     """Fail with a clear message if the first file holds other types; any later one fails when it is read."""
     splits = pairs.rdd().partitions()
@@ -57,19 +37,10 @@ def scan_sequence_file(spark: SparkSession, path: str, split_size: int | None =
     file that is not a sequence file, or whose key or value is not Text, fails
     the read. ``split_size`` caps the bytes of one input split (one task).
     """
-    settings = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
-    if split_size:
-        settings["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)
-    sc, jvm = spark.sparkContext, spark.sparkContext._jvm
-    conf = _configuration(spark, settings)
-    text = jvm.java.lang.Class.forName(TEXT)
-    pairs = sc._jsc.newAPIHadoopFile(path, jvm.java.lang.Class.forName(SEQUENCE_INPUT), text, text, conf)
-    _reject_other_than_text(jvm, pairs, conf)
-    python = jvm.org.apache.spark.api.python
-    shared = sc._jsc.broadcast(jvm.org.apache.spark.util.SerializableConfiguration(conf))
-    convert = python.WritableToJavaConverter(shared)
-    rows = python.PythonHadoopUtil.convertRDD(pairs.rdd(), convert, convert)
-    return DataFrame(spark._jsparkSession.createDataset(rows, _text_rows(spark)).toDF(), spark).toDF("key", "value")
+    conf = input_configuration(spark, split_size)
+    pairs = open_pairs(spark, path, SEQUENCE_INPUT, TEXT, conf)
+    _reject_other_than_text(spark.sparkContext._jvm, pairs, conf)
+    return rows_of(spark, pairs, TEXT, conf).toDF("key", "value")
 
 
 def write_sequence_file(
@@ -91,15 +62,5 @@ def write_sequence_file(
             "mapreduce.output.fileoutputformat.compress": "true",
             "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
         }
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    texts = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((key, "_1"), (value, "_2"))])
-    python = jvm.org.apache.spark.api.python
-    convert = python.JavaToWritableConverter()
-    rows = python.PythonHadoopUtil.convertRDD(getattr(texts._jdf, "as")(_text_rows(spark)).rdd(), convert, convert)
-    tag = jvm.scala.reflect.ClassTag.AnyRef()
-    text = jvm.java.lang.Class.forName(TEXT)
-    output = jvm.java.lang.Class.forName(SEQUENCE_OUTPUT)
-    jvm.org.apache.spark.api.java.JavaPairRDD.fromRDD(rows, tag, tag).saveAsNewAPIHadoopFile(
-        path, text, text, output, _configuration(spark, settings)
-    )
+    texts = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (key, value)])
+    write_text_pairs(texts, path, SEQUENCE_OUTPUT, settings)

@@ -1,58 +1,70 @@
 """Text files read as lines keyed by the byte offset of each line in its file.
 
-By default offsets come from Spark's own text source, in Arrow batches (see
-:mod:`recordframe.sources.text_offsets`). This module also holds the second
-reader, used for compressed files and on request: Hadoop's
-``TextInputFormat`` through the RDD API. Hadoop splits large files across
-tasks, starts each split at a line boundary, accepts LF, CRLF and CR
-terminators and decompresses gzip and other codecs (offsets then count
-uncompressed bytes). Every line passes through a Python worker on its way
-into the DataFrame; the rest of the work is Spark expressions.
+Hadoop's ``TextInputFormat`` splits large files across tasks, starts each split
+at a line boundary, decompresses gzip and other codecs (offsets then count
+uncompressed bytes) and knows where each line starts. Lines end at LF, and one
+CR before it belongs to the line end; a CR elsewhere is data.
 
 Hadoop strips a UTF-8 byte-order mark from the first line of a file but keys
-that line 0, although its first byte lies at offset 3. The second reader
-recovers the mark from the next line's offset: after a line of ``n`` bytes
-that starts at 0, the next line starts at ``n + 1`` or ``n + 2`` (LF or
-CRLF), or at ``n + 4`` or ``n + 5`` when a mark precedes the line. When the
-first line is the only line of its split, the split's length stands in for
-the next offset: a split that ends 3 or more bytes past the line's text must
-hold a mark. Left undecided are a marked first line that crosses the end of
-its split and ends at most 2 bytes past it (a first line about as long as a
-split) and the only line of a marked compressed file; those keep offset 0.
+that line 0, although its first byte lies at offset 3. The mark shows in the
+offset of the next line: 3 bytes more than the first line and its end take up.
+When the first line is the only line of its split, the length of the split
+stands in for the next offset. Left undecided are a marked first line that
+crosses the end of its split (a line about as long as a split) and the only
+line of a marked compressed file; those keep offset 0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import chain, islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from recordframe.sources.hadoop_files import LONG, input_configuration, open_pairs, rows_of
 
 TEXT_INPUT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
-LONG = "org.apache.hadoop.io.LongWritable"
-TEXT = "org.apache.hadoop.io.Text"
 
 # File name endings of the compression codecs Hadoop recognises.
 COMPRESSED_SUFFIXES = (".gz", ".bz2", ".deflate", ".zst", ".lz4", ".snappy")
 
-_RAW_SCHEMA = T.StructType(
-    [
-        T.StructField("raw_offset", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
-        T.StructField("next_offset", T.LongType(), True),
-    ]
-)
+
+def without_cr(line: Column) -> Column:
+    """The line without the CR of a CRLF line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.char_length(line) - 1)).otherwise(line)
 
 
-def _with_next_offset(records):
-    """Attach, to a split's line at offset 0, the offset of the line after it."""
-    previous = None
-    for record in records:
-        if previous is not None:
-            offset, line = previous
-            yield offset, line, record[0] if offset == 0 else None
-        previous = record
-    if previous is not None:
-        yield previous[0], previous[1], None
+def _plain_path(uri: Column) -> Column:
+    """A file's path as Hadoop names it, from the URI-encoded path of Spark's file sources."""
+    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    return F.regexp_replace(decoded, "^file:///", "file:/")
+
+
+def _behind_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moves a file's first line from offset 0 to 3 if a byte-order mark stands before it.
+
+    A partition is one split, so only its first line can start at 0.
+    ``beyond`` holds, for that line, how far the split reaches past its length.
+    """
+    batches = (batch for batch in batches if batch.num_rows)
+    head = list(islice(batches, 2))
+    if head:
+        first = head[0]
+        offsets = np.array(first.column("byte_offset"))
+        following = [o for batch in head for o in batch.column("byte_offset").slice(0, 2).to_pylist()][1:2]
+        beyond = first.column("beyond")[0].as_py()
+        if following:
+            beyond = following[0] - pc.binary_length(first.column("line"))[0].as_py()
+        if offsets[0] == 0 and beyond is not None and beyond >= 3:
+            offsets[0] = 3
+            at = first.schema.get_field_index("byte_offset")
+            head[0] = first.set_column(at, "byte_offset", pa.array(offsets))
+    for batch in chain(head, batches):
+        yield batch.drop_columns(["beyond"])
 
 
 def scan_text_lines(
@@ -61,77 +73,37 @@ def scan_text_lines(
     with_file: bool = False,
     split_size: int | None = None,
     offsets: bool = True,
-    method: str = "arrow",
+    lone_cr: bool = False,
 ) -> DataFrame:
     """Read the text files under ``path`` as ``byte_offset, line`` rows.
 
     ``path`` may be a file, a folder (read recursively) or a glob. Offsets
-    restart at 0 in each file and count terminators, byte-order marks and
-    multi-byte characters; lines carry no terminator and no mark. With
-    ``with_file`` a ``file_name`` column holds each line's file path. With
-    ``offsets=False`` only ``line`` (and ``file_name``) is returned, read by
-    Spark's own text source with no Python step.
-
-    ``method`` picks how offsets are found:
-
-    * ``"arrow"`` (the default): Spark's text source plus Arrow-batched sums
-      and a small per-split table (see :mod:`recordframe.sources.text_offsets`);
-      LF and CRLF terminators; splits follow ``spark.sql.files.maxPartitionBytes``;
-      compressed files go to the Hadoop reader. It runs its per-split pass
-      when called.
-    * ``"hadoop"``: Hadoop's ``TextInputFormat``, every line passing through
-      a Python worker once; any codec; CR, LF and CRLF terminators.
-      ``split_size`` caps the bytes of one split (one task).
+    restart at 0 in each file and count line ends, byte-order marks and
+    multi-byte characters; lines carry no line end and no mark. With
+    ``with_file`` a ``file_name`` column holds each line's file path.
+    ``split_size`` caps the bytes of one split (one task).
+
+    With ``offsets=False`` only ``line`` (and ``file_name``) is returned, read
+    by Spark's own text source, whose splits follow
+    ``spark.sql.files.maxPartitionBytes``. With ``lone_cr`` a CR without LF
+    ends a line too.
     """
-    if split_size and (method != "hadoop" or not offsets):
-        raise ValueError(
-            "split_size applies to the Hadoop reader; for Spark's text source set "
-            "spark.sql.files.maxPartitionBytes"
-        )
-    from recordframe.sources.text_offsets import plain_path, scan_text_offsets
-
     if not offsets:
+        if split_size:
+            raise ValueError("without offsets, set spark.sql.files.maxPartitionBytes instead of split_size")
         reader = spark.read.option("recursiveFileLookup", "true")
-        lines = reader.text(path).withColumnRenamed("value", "line")
-        if with_file:
-            return lines.select(plain_path(F.col("_metadata.file_path")).alias("file_name"), "line")
-        return lines
-    if method == "arrow":
-        return scan_text_offsets(spark, path, with_file=with_file)
-    if method != "hadoop":
-        raise ValueError(f"unknown method {method!r}; use 'hadoop' or 'arrow'")
-    return scan_text_lines_hadoop(spark, path, with_file=with_file, split_size=split_size)
-
-
-def scan_text_lines_hadoop(
-    spark: SparkSession, path: str, with_file: bool = False, split_size: int | None = None
-) -> DataFrame:
-    """``byte_offset, line`` through Hadoop's ``TextInputFormat`` (see the module notes).
-
-    ``path`` may also be a comma-separated list of paths.
-    """
-    conf = {"mapreduce.input.fileinputformat.input.dir.recursive": "true"}
-    if split_size:
-        conf["mapreduce.input.fileinputformat.split.maxsize"] = str(split_size)
-    raw = spark.sparkContext.newAPIHadoopFile(path, TEXT_INPUT, LONG, TEXT, conf=conf)
-    lines = spark.createDataFrame(
-        raw.mapPartitions(_with_next_offset), _RAW_SCHEMA, verifySchema=False
-    ).select(
-        "*",
-        F.input_file_name().alias("file_name"),
-        F.input_file_block_start().alias("block_start"),
-        F.input_file_block_length().alias("block_length"),
+        lines = reader.text(path, lineSep=None if lone_cr else "\n")
+        name = [_plain_path(F.col("_metadata.file_path")).alias("file_name")] if with_file else []
+        return lines.select(*name, without_cr(F.col("value")).alias("line"))
+
+    conf = input_configuration(spark, split_size, {} if lone_cr else {"textinputformat.record.delimiter": "\n"})
+    lines = rows_of(spark, open_pairs(spark, path, TEXT_INPUT, LONG, conf), LONG, conf).toDF("byte_offset", "line")
+    compressed = F.lower(F.input_file_name()).rlike("(" + "|".join(COMPRESSED_SUFFIXES).replace(".", r"\.") + ")$")
+    beyond = F.when(
+        (F.col("byte_offset") == 0) & ~compressed, F.input_file_block_length() - F.octet_length("line")
     )
-    size = F.octet_length("line")
-    compressed = F.lower(F.col("file_name")).rlike(
-        "(" + "|".join(s.replace(".", r"\.") for s in COMPRESSED_SUFFIXES) + ")$"
+    name = [F.input_file_name().alias("file_name")] if with_file else []
+    placed = lines.select(*name, "byte_offset", "line", beyond.alias("beyond")).mapInArrow(
+        _behind_marks, ("file_name string, " if with_file else "") + "byte_offset bigint, line string"
     )
-    whole_file_rule = (F.col("block_start") == 0) & ~compressed & (F.col("block_length") - size >= 3)
-    has_mark = (F.col("raw_offset") == 0) & F.when(
-        F.col("next_offset").isNotNull(), F.col("next_offset") - size >= 3
-    ).otherwise(whole_file_rule)
-    offset = F.when(has_mark, F.lit(3).cast("long")).otherwise(F.col("raw_offset"))
-    columns = [offset.alias("byte_offset"), F.col("line")]
-    if with_file:
-        columns.insert(0, F.col("file_name"))
-    return lines.select(*columns)
+    return placed.withColumn("line", without_cr(F.col("line")))

@@ -20,12 +20,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordframe.functions.fields import CENSUS_LAYOUT
 from recordframe.plans.jobs import HEADER_MARKER, average_job, selection_job, text_average_job
 from recordframe.sources.kv_text import kv_lines
 from recordframe.sources.sequence_file import RECORD_SCHEMA
+from recordframe.sources.text_lines import without_cr
 
 
 def stream_text_average(
@@ -38,10 +40,10 @@ def stream_text_average(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming mean of ``measure`` per ``by`` over the text files arriving in ``input_dir``."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(input_dir).withColumnRenamed("value", "line")
+    lines = reader.load(input_dir).select(without_cr(F.col("value")).alias("line"))
     return text_average_job(lines, by, measure, header_marker, layout)
 
 

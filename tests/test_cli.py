@@ -93,10 +93,10 @@ def test_cli_main_reports_failure(spark, scratch, inputs, capsys):
     assert "recordframe:" in capsys.readouterr().err
 
 
-def test_cli_hadoop_text_reader_ends_lines_at_a_lone_cr(spark, scratch):
+def test_cli_ends_lines_at_a_lone_cr_on_request(spark, scratch):
     path = os.path.join(scratch, "cr.csv")
     with open(path, "wb") as handle:
         handle.write(b"age,workclass,relationship,capital_gain,native_country\r39,a,Wife,0,Peru\r")
     out = os.path.join(scratch, "cr")
-    run(spark, ["projection", path, out, "--text-reader", "hadoop"])
+    run(spark, ["projection", path, out, "--lone-cr"])
     assert part_lines(out) == ["55\t39,Wife,Peru"]

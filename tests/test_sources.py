@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
 import gzip
 import os
 import tempfile
@@ -36,65 +35,43 @@ def _pairs(df):
     return sorted((r["byte_offset"], r["line"]) for r in df.collect())
 
 
-METHODS = ["hadoop", "arrow"]
+LONE_CR = [False, True]
 
 
-@contextlib.contextmanager
-def file_splits(spark, size):
-    """Cut files into splits of ``size`` bytes for Spark's file sources."""
-    if not size:
-        yield
-        return
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
-    spark.conf.set("spark.sql.files.openCostInBytes", "1")
-    try:
-        yield
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.openCostInBytes")
-
-
-def scan(spark, path, method, split_size=None, **options):
-    """Collected ``scan_text_lines`` rows, with splits of ``split_size`` bytes."""
-    if method == "hadoop":
-        return scan_text_lines(spark, path, split_size=split_size, method=method, **options).collect()
-    with file_splits(spark, split_size):
-        return scan_text_lines(spark, path, method=method, **options).collect()
-
-
-def _named(row):
-    return row["file_name"], row["byte_offset"], row["line"]
+def scan(spark, path, **options):
+    """Collected ``scan_text_lines`` rows."""
+    return scan_text_lines(spark, path, **options).collect()
 
 
 def _sorted_pairs(rows):
     return sorted((r["byte_offset"], r["line"]) for r in rows)
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_offsets_count_bytes_and_terminators(spark, scratch, method):
+@pytest.mark.parametrize("lone_cr", LONE_CR)
+def test_offsets_count_bytes_and_terminators(spark, scratch, lone_cr):
     path = _write(scratch, "a.csv", MIXED)
-    assert _sorted_pairs(scan(spark, path, method)) == [(0, "h,é"), (6, "ab,c"), (11, ""), (12, "last,x")]
+    assert _sorted_pairs(scan(spark, path, lone_cr=lone_cr)) == [(0, "h,é"), (6, "ab,c"), (11, ""), (12, "last,x")]
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_offsets_do_not_depend_on_splits_or_compression(spark, scratch, method):
+@pytest.mark.parametrize("lone_cr", LONE_CR)
+def test_offsets_do_not_depend_on_splits_or_compression(spark, scratch, lone_cr):
     plain = _write(scratch, "a.csv", MIXED)
     zipped = os.path.join(scratch, "z")
     os.mkdir(zipped)
     with gzip.open(os.path.join(zipped, "a.csv.gz"), "wb") as handle:
         handle.write(MIXED)
     want = [(0, "h,é"), (6, "ab,c"), (11, ""), (12, "last,x")]
-    assert _sorted_pairs(scan(spark, plain, method, split_size=5)) == want
-    assert _sorted_pairs(scan(spark, zipped, method)) == want
+    assert _sorted_pairs(scan(spark, plain, split_size=5, lone_cr=lone_cr)) == want
+    assert _sorted_pairs(scan(spark, zipped, lone_cr=lone_cr)) == want
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_byte_order_mark_moves_the_first_offset(spark, scratch, method):
+@pytest.mark.parametrize("lone_cr", LONE_CR)
+def test_byte_order_mark_moves_the_first_offset(spark, scratch, lone_cr):
     _write(scratch, "bom.csv", b"\xef\xbb\xbfa,b\nc,d\n")
     _write(scratch, "bom_crlf.csv", b"\xef\xbb\xbfa,b\r\nc,d\r\n")
     _write(scratch, "single.csv", b"\xef\xbb\xbfonly,line\n")
     _write(scratch, "single_plain.csv", b"only,line\r\n")
-    rows = scan(spark, scratch, method, with_file=True)
+    rows = scan(spark, scratch, with_file=True, lone_cr=lone_cr)
     got = sorted((os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in rows)
     assert got == [
         ("bom.csv", 3, "a,b"),
@@ -106,22 +83,34 @@ def test_byte_order_mark_moves_the_first_offset(spark, scratch, method):
     ]
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_offsets_restart_in_each_file_and_folders_are_recursive(spark, scratch, method):
+@pytest.mark.parametrize("lone_cr", LONE_CR)
+def test_offsets_restart_in_each_file_and_folders_are_recursive(spark, scratch, lone_cr):
     _write(scratch, "a.csv", b"x,1\ny,2\n")
     os.mkdir(os.path.join(scratch, "sub"))
     _write(os.path.join(scratch, "sub"), "b.csv", b"z,3\n")
-    assert _sorted_pairs(scan(spark, scratch, method)) == [(0, "x,1"), (0, "z,3"), (4, "y,2")]
+    assert _sorted_pairs(scan(spark, scratch, lone_cr=lone_cr)) == [(0, "x,1"), (0, "z,3"), (4, "y,2")]
 
 
-def test_arrow_reader_sends_compressed_files_to_hadoop(spark, scratch):
+def test_compressed_and_plain_files_in_one_folder(spark, scratch):
     _write(scratch, "plain.csv", b"\xef\xbb\xbfp,1\r\np,2")
     with gzip.open(os.path.join(scratch, "packed+1.csv.gz"), "wb") as handle:
         handle.write(b"\xef\xbb\xbfg,1\ng,2\n")
-    arrow = scan(spark, scratch, "arrow", with_file=True)
-    hadoop = scan(spark, scratch, "hadoop", with_file=True)
-    assert sorted(map(_named, arrow)) == sorted(map(_named, hadoop))
-    assert sorted((r["byte_offset"], r["line"]) for r in arrow) == [(3, "g,1"), (3, "p,1"), (7, "g,2"), (8, "p,2")]
+    assert _sorted_pairs(scan(spark, scratch)) == [(3, "g,1"), (3, "p,1"), (7, "g,2"), (8, "p,2")]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_every_reader_ends_lines_alike(spark, scratch, packed):
+    # made up for the test: each kind of line end, one of them a CR that is data
+    data = b"\xef\xbb\xbfa,1\nb,2\r\nc\r3\nd,4"
+    path = os.path.join(scratch, "mixed.csv" + ".gz" * packed)
+    with (gzip.open if packed else open)(path, "wb") as handle:
+        handle.write(data)
+    want = [(3, "a,1"), (7, "b,2"), (12, "c\r3"), (16, "d,4")]
+    assert _sorted_pairs(scan(spark, path)) == want
+    assert sorted(r["line"] for r in scan(spark, path, offsets=False)) == [line for _, line in want]
+    apart = ["a,1", "b,2", "c", "3", "d,4"]
+    assert sorted(r["line"] for r in scan(spark, path, lone_cr=True)) == sorted(apart)
+    assert sorted(r["line"] for r in scan(spark, path, offsets=False, lone_cr=True)) == sorted(apart)
 
 
 def test_sequence_file_round_trip_keeps_repeats(spark, scratch):
@@ -191,9 +180,9 @@ FILE = st.tuples(
 @given(
     files=st.lists(FILE, min_size=1, max_size=3),
     split_size=st.sampled_from([None, 6, 11, 40]),
-    method=st.sampled_from(METHODS),
+    lone_cr=st.sampled_from(LONE_CR),
 )
-def test_offsets_round_trip(spark, files, split_size, method):
+def test_offsets_round_trip(spark, files, split_size, lone_cr):
     folder = tempfile.mkdtemp(prefix="rf-lines-")
     want, loose = [], set()
     for n, (bom, lines) in enumerate(files):
@@ -204,42 +193,34 @@ def test_offsets_round_trip(spark, files, split_size, method):
             data += text.encode() + end
         _write(folder, name, data)
         first_end = 3 + len(lines[0][0].encode()) + len(lines[0][1])
-        if method == "hadoop" and bom and split_size and first_end > split_size and len(data) > split_size:
-            # the Hadoop reader may keep offset 0 for a marked first line crossing its split
+        if bom and split_size and first_end > split_size and len(data) > split_size:
+            # the reader may keep offset 0 for a marked first line crossing its split
             loose.add(name)
-    rows = scan(spark, folder, method, split_size=split_size, with_file=True)
+    rows = scan(spark, folder, split_size=split_size, with_file=True, lone_cr=lone_cr)
     got = [(os.path.basename(r["file_name"]), r["byte_offset"], r["line"]) for r in rows]
     relaxed = sorted((f, 3 if (f in loose and o == 0) else o, t) for f, o, t in got)
     assert relaxed == sorted(want)
 
 
-def test_arrow_reader_without_broadcast(spark, scratch, monkeypatch):
-    from recordframe.sources import text_offsets
-
-    monkeypatch.setattr(text_offsets, "MAX_BROADCAST_SPLITS", 0)
-    _write(scratch, "a.csv", MIXED)
-    _write(scratch, "bom.csv", b"\xef\xbb\xbfa,b\r\nc,d\n")
-    got = _sorted_pairs(scan(spark, scratch, "arrow", split_size=7))
-    assert got == _sorted_pairs(scan(spark, scratch, "hadoop"))
-
-
-def test_arrow_reader_across_small_batches(spark, scratch):
+@pytest.mark.parametrize("rows", [1, 4])
+def test_offsets_across_small_batches(spark, scratch, rows):
     lines = [f"{i},é,x" for i in range(40)]
-    data = b"\xef\xbb\xbf" + "".join(f"{t}\r\n" if i % 3 else f"{t}\n" for i, t in enumerate(lines)).encode()
+    data, want = b"\xef\xbb\xbf", []
+    for i, text in enumerate(lines):
+        want.append((len(data), text))
+        data += (f"{text}\r\n" if i % 3 else f"{text}\n").encode()
     _write(scratch, "many.csv", data)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     try:
-        got = _sorted_pairs(scan(spark, scratch, "arrow", split_size=50))
+        assert _sorted_pairs(scan(spark, scratch, split_size=50)) == want
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert got == _sorted_pairs(scan(spark, scratch, "hadoop"))
-    assert got[0] == (3, "0,é,x")
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_empty_folder_gives_no_lines(spark, scratch, method):
+@pytest.mark.parametrize("lone_cr", LONE_CR)
+def test_empty_folder_gives_no_lines(spark, scratch, lone_cr):
     _write(scratch, "empty.csv", b"")
-    rows = scan(spark, scratch, method, with_file=True)
+    rows = scan(spark, scratch, with_file=True, lone_cr=lone_cr)
     assert rows == []
 
 
@@ -248,25 +229,7 @@ def test_file_names_agree_between_readers(spark, scratch):
     os.mkdir(folder)
     _write(folder, "x.csv", b"1,2\n")
     names = {
-        scan(spark, scratch, "hadoop", with_file=True)[0]["file_name"],
-        scan(spark, scratch, "arrow", with_file=True)[0]["file_name"],
-        scan(spark, scratch, "arrow", with_file=True, offsets=False)[0]["file_name"],
+        scan(spark, scratch, with_file=True)[0]["file_name"],
+        scan(spark, scratch, with_file=True, offsets=False)[0]["file_name"],
     }
     assert len(names) == 1
-
-
-def test_arrow_reader_falls_back_when_split_keys_collide(spark, scratch, monkeypatch):
-    from pyspark.sql import functions as F
-
-    from recordframe.sources import text_offsets
-
-    original = text_offsets._raw_lines
-
-    def colliding(spark, path):
-        return original(spark, path).withColumn("split_key", F.lit(7).cast("long"))
-
-    monkeypatch.setattr(text_offsets, "_raw_lines", colliding)
-    _write(scratch, "a.csv", MIXED)
-    _write(scratch, "b.csv", b"\xef\xbb\xbfx\ny\n")
-    got = _sorted_pairs(scan(spark, scratch, "arrow"))
-    assert got == [(0, "h,é"), (3, "x"), (5, "y"), (6, "ab,c"), (11, ""), (12, "last,x")]
