@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from recordframe.llm.columns import picked
 from recordframe.llm.substrings import SubstringHasher
 from recordframe.llm.units import text_bytes, text_slices
-from recordframe.session import ensure_checkpoint_dir
+from recordframe.session import ensure_checkpoint_dir, new_output_path
 
 _SLICE = 2 << 20
 
@@ -180,7 +180,10 @@ def remove_repeated_passages(
     grams = read.select("doc_id", F.explode("keys").alias("key"))
     repeated = grams.groupBy("key").count().where("count > 1").select("key")
     wanted = grams.join(repeated, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    work = texts.join(wanted, "doc_id").checkpoint()
+    # Texts take up far less room in a compressed table than in a checkpoint.
+    path = new_output_path(df.sparkSession, "texts-with-repeats")
+    texts.join(wanted, "doc_id").write.parquet(path, compression="zstd")
+    work = df.sparkSession.read.parquet(path)
 
     runs = work.mapInArrow(
         _read_contexts(length), "doc_id bigint, key bigint, context bigint, start bigint, windows bigint"
