@@ -5,8 +5,10 @@ so counters and dates do not make lines differ. Equal lines are found by hash.
 For near-equal ones, a line is split into one segment more than the edits
 allowed: at least one segment then survives unchanged near its old place. Each
 line is indexed by its segments and its length, and probes the index with
-those of its own substrings that can match at each length. Candidates are
-verified with a bit-parallel edit distance inside the band of allowed edits.
+those of its own substrings that can match at each length. An edit changes
+few pairs of neighbouring bytes, so a bitmap of those pairs tells most lines
+apart that merely share a segment. Candidates are verified with a bit-parallel
+edit distance inside the band of allowed edits.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _FOLDED[65:91] += 32
 _FOLDED[48:58] = 48
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# For each pair of neighbouring bytes, the one of 64 bits it falls on.
+_PAIR_BITS = np.uint64(1) << (mixed(np.arange(1 << 16, dtype=np.uint64) * MULTIPLIER) >> np.uint64(58))
 
 
 def _segments(lengths: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -65,6 +69,17 @@ def segment_keys(hashed, starts: np.ndarray, lengths: np.ndarray, edits: int) ->
     return np.stack(index, axis=1), np.stack(probes, axis=1)
 
 
+def neighbour_parities(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per line 64 bits, each the parity of the pairs of neighbouring bytes that fall on it.
+
+    One changed, added or lost byte takes away at most two pairs and adds at
+    most two, so it flips at most four bits.
+    """
+    bits = _PAIR_BITS[raw[:-1].astype(np.uint16) << 8 | raw[1:]]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
+    return sums[starts + lengths - 1] ^ sums[starts]
+
+
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` by at most ``edits`` changed, added or lost bytes.
 
@@ -116,10 +131,11 @@ def _line_table(edits: int):
                         pa.array(number, pa.int32()),
                         pa.array(ids),
                         pa.array(lengths, pa.int32()),
+                        pa.array(neighbour_parities(raw, starts, lengths).view(np.int64)),
                         _spread(index, keyed, len(ids)),
                         _spread(probes, keyed, len(ids)),
                     ],
-                    names=["doc_id", "line", "line_id", "size", "index", "probes"],
+                    names=["doc_id", "line", "line_id", "size", "parities", "index", "probes"],
                 )
 
     return read
@@ -204,9 +220,9 @@ def repeated_lines(
     texts = _texts(df, id_col, text_col)
     lines = texts.mapInArrow(
         _line_table(edits),
-        "doc_id bigint, line int, line_id bigint, size int, index array<bigint>, probes array<bigint>",
+        "doc_id bigint, line int, line_id bigint, size int, parities bigint, index array<bigint>, probes array<bigint>",
     ).checkpoint()
-    key = ["line_id", "size"]
+    key = ["line_id", "size", "parities"]
     distinct = (
         lines.groupBy(*key, "doc_id")
         .agg(F.min("line").alias("line"), F.max("index").alias("index"), F.max("probes").alias("probes"))
@@ -219,11 +235,13 @@ def repeated_lines(
         )
         .checkpoint()
     )
-    indexed = distinct.select(F.col("line_id").alias("a"), F.explode("index").alias("key"))
-    probing = distinct.select(F.col("line_id").alias("b"), F.explode(F.array_distinct("probes")).alias("key"))
+    indexed = distinct.select(F.col("line_id").alias("a"), F.col("parities").alias("p"), F.explode("index").alias("key"))
+    probing = distinct.select(
+        F.col("line_id").alias("b"), F.col("parities").alias("q"), F.explode(F.array_distinct("probes")).alias("key")
+    )
     candidates = (
         indexed.join(probing, "key")
-        .where("a <> b")
+        .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 4 * edits))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .checkpoint()
