@@ -8,9 +8,12 @@ What is left is confirmed on the full sets of shingles.
 
 Texts with equal sets form one class, represented by its smallest id, and only
 classes are compared. Inside a bucket every class is first compared with the
-smallest one; only classes that this leaves in different components are then
-compared with each other. A large group of copies thus costs as many
-comparisons as it has members, and no link between components is missed.
+smallest one. Where this leaves several components, every class is compared with
+the one that has the fewest shingles of its own, which in a group of edited
+copies is the text nearest to the original. What is then still apart is compared
+with each other, unless the shingles that a text has to itself already rule a
+link out. A large group of copies thus costs about as many comparisons as it has
+members, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -34,6 +37,9 @@ SKETCH_BITS = 512
 # Five standard deviations of the estimate below a similarity of 0.8.
 SKETCH_SLACK = 0.15
 
+# Members of a bucket that one task compares with the classes still apart from them.
+BLOCK_CLASSES = 4_096
+
 _RANDOM = np.random.default_rng(5)
 _SALTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -191,6 +197,94 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``band``, ``rep`` and ``component`` of the buckets whose members lie in several components."""
+    placed = members.join(
+        connected_components(links).toDF("rep", "component"), "rep", "left"
+    ).select("band", "rep", F.coalesce("component", "rep").alias("component"))
+    ends = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(ends.where("low < high").select("band"), "band").checkpoint()
+
+
+def _with_own_shingles(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Per class its set's ``size`` and ``own``, how many of its shingles no other class of ``members`` has."""
+    open_sets = sets.toDF("rep", "shingles").join(members.select("rep").distinct(), "rep", "left_semi")
+    own = (
+        open_sets.select("rep", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("rep").alias("rep"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("rep")
+        .agg(F.count("*").alias("own"))
+    )
+    return open_sets.select("rep", F.size("shingles").alias("size")).join(own, "rep", "left").fillna(0, ["own"])
+
+
+def _side(members: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Members as one side of pairs: ``name`` is the class, ``name_size`` its size, and so on."""
+    rest = [F.col(c).alias(f"{name}_{c}") for c in ("component", "size", "own", "sketch")]
+    return members.select(*keys, F.col("rep").alias(name), *rest)
+
+
+def _pairs_with_centre(members: DataFrame) -> DataFrame:
+    """Every member of a bucket with the one that has the fewest shingles of its own."""
+    centre = F.min(F.struct("own", "rep", "component", "size", "sketch")).alias("centre")
+    centres = members.groupBy("band").agg(centre).select("band", "centre.*")
+    return _side(members, "a", "band").join(_side(centres, "b", "band"), "band").where("a_component <> b_component")
+
+
+def _common_with_component(classes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``common``: how many shingles of ``rep`` occur anywhere in component ``main``, for each row of ``classes``."""
+    sets = sets.toDF("rep", "shingles")
+    wanted = classes.join(sets, "rep").select("rep", "main", F.explode("shingles").alias("shingle"))
+    holders = members.select("rep", F.col("component").alias("main")).distinct()
+    held = (
+        holders.join(classes.select("main").distinct(), "main", "left_semi")
+        .join(sets, "rep")
+        .select("main", F.explode("shingles").alias("shingle"))
+        .distinct()
+    )
+    return wanted.join(held, ["main", "shingle"]).groupBy("rep", "main").agg(F.count("*").alias("common"))
+
+
+def _pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket's members in different components.
+
+    Members outside the bucket's largest component meet all others, which are
+    dealt in blocks, so that no task has a whole large bucket. They meet the
+    largest component only if enough of their shingles occur in it at all.
+    """
+    main = (
+        members.groupBy("band", "component")
+        .count()
+        .groupBy("band")
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("main"),
+            F.ceil(F.sum("count") / BLOCK_CLASSES).cast("int").alias("blocks"),
+        )
+    )
+    placed = members.join(main, "band")
+    every_block = F.explode(F.sequence(F.lit(1), "blocks"))
+    outside = placed.where("component <> main")
+    common = _common_with_component(outside.select("rep", "main").distinct(), members, sets)
+    outside = outside.join(common, ["rep", "main"], "left").fillna(0, ["common"]).withColumn("block", every_block)
+    dealt = placed.withColumn("block", (F.pmod(F.xxhash64("rep"), "blocks") + 1).cast("int"))
+    enough = 100 * F.col("common") >= percent * (F.col("a_size") + F.col("b_size") - F.col("common"))
+    return (
+        _side(outside, "a", "band", "block", "common")
+        .join(_side(dealt, "b", "band", "block", "main"), ["band", "block"])
+        .where("a_component <> b_component")
+        .where(F.when(F.col("b_component") == F.col("main"), enough).otherwise(F.col("a") < F.col("b")))
+    )
+
+
+def _may_reach(percent: int) -> Column:
+    """Whether a pair can be similar enough by its sketches, and given that neither set holds the other's own shingles."""
+    common = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))
+    enough = 100 * common >= percent * (F.col("a_size") + F.col("b_size") - common)
+    return enough & (sketch_similarity(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - SKETCH_SLACK)
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -242,27 +336,17 @@ def near_duplicates(
     )
     links = _confirmed(near_hub, sets, percent).checkpoint()
 
-    # Classes of one bucket that are still apart are compared with each other.
-    placed = (
-        shared.where("members > 2")
-        .join(connected_components(links).toDF("rep", "component"), "rep", "left")
-        .select("band", "rep", F.coalesce("component", "rep").alias("component"))
-    )
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = (
-        placed.join(apart.where("low < high").select("band"), "band").join(sketches, "rep").checkpoint()
-    )
-    across = (
-        open_buckets.toDF("a", "band", "a_component", "p")
-        .join(open_buckets.toDF("b", "band", "b_component", "q"), "band")
-        .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & alike)
-        .select("a", "b")
-        .distinct()
-        .join(near_hub, ["a", "b"], "left_anti")
-    )
-    links = links.union(_confirmed(across, sets, percent))
-
-    members = signed.select("doc_id", "n_shingles", "set_key").join(
+    # Buckets that still hold several components: first once more with a better centre.
+    open_buckets = _open_buckets(shared.where("members > 2").select("band", "rep"), links)
+    open_classes = _with_own_shingles(sets, open_buckets).join(sketches, "rep").checkpoint()
+    near_centre = _pairs_with_centre(open_buckets.join(open_classes, "rep").checkpoint()).where(_may_reach(percent))
+    links = links.union(_confirmed(near_centre.select("a", "b").distinct(), sets, percent)).checkpoint()
+    open_buckets = _open_buckets(open_buckets.select("band", "rep"), links)
+    members = open_buckets.join(open_classes, "rep").checkpoint()
+    across = _pairs_across(members, sets, percent).where(_may_reach(percent))
+    links = links.union(_confirmed(across.select("a", "b").distinct(), sets, percent))
+
+    placed = signed.select("doc_id", "n_shingles", "set_key").join(
         classes.select("set_key", "rep")
         .join(connected_components(links).toDF("rep", "component"), "rep", "left")
         .select("set_key", F.coalesce("component", "rep").alias("component")),
@@ -270,7 +354,7 @@ def near_duplicates(
         "left",
     )
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component"))
-    return members.select(
+    return placed.select(
         "doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
