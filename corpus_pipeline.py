@@ -1,7 +1,7 @@
 """Prepares a document corpus for model training, stage by stage.
 
 Documents that fail the quality rules go; lines that repeat across many
-documents are cut; of near-duplicate documents one stays; live-looking secrets
+documents, and long ones that repeat at all, are cut; of near-duplicate documents one stays; live-looking secrets
 are masked; what is left is packed into training sequences. Each stage is
 written to Parquet and read again before the next one starts.
 """
@@ -26,7 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that many documents share; the first such line stays."""
+    """Documents without the lines that many documents, or for long lines two, share; the first such line stays."""
     return drop_repeated_lines(docs)
 
 

@@ -27,6 +27,8 @@ from recordframe.session import ensure_checkpoint_dir
 
 # Shorter lines must be equal to count as repeated: one edit changes too much of them.
 MIN_BYTES = 30
+# Two texts hardly share a line longer than this by chance. The bytes count for scripts without spaces.
+LONG_WORDS, LONG_BYTES = 50, 600
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
@@ -80,6 +82,15 @@ def neighbour_parities(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     return sums[starts + lengths - 1] ^ sums[starts]
 
 
+def long_lines(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each line has more than ``LONG_WORDS`` words or ``LONG_BYTES`` bytes."""
+    begins = ~_SPACE[raw]
+    begins[1:] &= _SPACE[raw[:-1]]
+    begins[starts] = ~_SPACE[raw[starts]]
+    words = np.concatenate([[0], np.cumsum(begins)])
+    return (words[starts + lengths] - words[starts] > LONG_WORDS) | (lengths > LONG_BYTES)
+
+
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` by at most ``edits`` changed, added or lost bytes.
 
@@ -132,10 +143,11 @@ def _line_table(edits: int):
                         pa.array(ids),
                         pa.array(lengths, pa.int32()),
                         pa.array(neighbour_parities(raw, starts, lengths).view(np.int64)),
+                        pa.array(long_lines(raw, starts, lengths)),
                         _spread(index, keyed, len(ids)),
                         _spread(probes, keyed, len(ids)),
                     ],
-                    names=["doc_id", "line", "line_id", "size", "parities", "index", "probes"],
+                    names=["doc_id", "line", "line_id", "size", "parities", "long", "index", "probes"],
                 )
 
     return read
@@ -211,7 +223,8 @@ def repeated_lines(
     """``doc_id`` and ``line`` (from 0) of every line that repeats an earlier one.
 
     A line is repeated if it and the lines within ``edits`` edits of it stand
-    in ``min_documents`` documents or more. Of equal lines the first stays, by
+    in ``min_documents`` documents or more; for a line of more than 50 words (or
+    600 bytes) two documents are enough. Of equal lines the first stays, by
     document id and line number, unless a near-equal line comes before it.
     Blank lines never count, nor do null and empty texts. Ids are distinct whole
     numbers; lines of rows with a null id are matched by equality alone.
@@ -220,9 +233,11 @@ def repeated_lines(
     texts = _texts(df, id_col, text_col)
     lines = texts.mapInArrow(
         _line_table(edits),
-        "doc_id bigint, line int, line_id bigint, size int, parities bigint, index array<bigint>, probes array<bigint>",
+        "doc_id bigint, line int, line_id bigint, size int, parities bigint, long boolean, "
+        "index array<bigint>, probes array<bigint>",
     ).checkpoint()
-    key = ["line_id", "size", "parities"]
+    key = ["line_id", "size", "parities", "long"]
+    enough = F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
     distinct = (
         lines.groupBy(*key, "doc_id")
         .agg(F.min("line").alias("line"), F.max("index").alias("index"), F.max("probes").alias("probes"))
@@ -270,7 +285,7 @@ def repeated_lines(
     repeated = (
         distinct.drop("index", "probes")
         .join(partners, "line_id", "left")
-        .where(F.col("documents") + F.coalesce("more", F.lit(0)) >= min_documents)
+        .where(F.col("documents") + F.coalesce("more", F.lit(0)) >= enough)
         .select(*key, F.when(F.col("earlier").isNull() | (F.col("first") < F.col("earlier")), F.col("first")).alias("stays"))
     )
     here = F.struct("doc_id", "line")
