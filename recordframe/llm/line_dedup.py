@@ -217,15 +217,67 @@ def _texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _in_enough_documents(lines: DataFrame, known: DataFrame, around: DataFrame) -> DataFrame:
+    """The rows of ``known`` whose line and its partners stand in ``enough`` different documents.
+
+    The counts of documents settle most lines. Only where no single line has
+    enough but their sum does, the documents themselves are compared; each line
+    then stands in fewer than ``enough``, so no common line is ever spread out.
+    """
+    partners = (
+        around.join(known.select(F.col("line_id").alias("partner"), F.col("documents").alias("held")), "partner")
+        .groupBy("line_id")
+        .agg(F.max("held").alias("most"), F.sum("held").alias("more"))
+    )
+    possible = (
+        known.join(partners, "line_id", "left")
+        .fillna(0, ["most", "more"])
+        .where("documents + more >= enough")
+        .withColumn("sure", F.greatest("documents", "most") >= F.col("enough"))
+        .checkpoint()
+    )
+    unsure = possible.where("not sure").select("line_id")
+    compared = around.join(unsure, "line_id", "left_semi").union(unsure.select("line_id", "line_id")).checkpoint()
+    holders = (
+        lines.select(F.col("line_id").alias("partner"), "doc_id")
+        .join(compared.select("partner").distinct(), "partner", "left_semi")
+        .distinct()
+    )
+    counted = compared.join(holders, "partner").groupBy("line_id").agg(F.countDistinct("doc_id").alias("different"))
+    return possible.join(counted, "line_id", "left").where("sure or different >= enough").select(known.columns)
+
+
+def _yielding(earlier: DataFrame) -> DataFrame:
+    """The lines that go because an earlier partner stays.
+
+    ``earlier`` pairs each repeated line with its partners that come before it.
+    A partner that has no such pair left is sure to stay: lines next to it go,
+    and with them the pairs they are in, until no pair is left.
+    """
+    earlier = earlier.checkpoint()
+    gone = earlier.select("line_id").limit(0)
+    while not earlier.isEmpty():
+        undecided = earlier.select(F.col("line_id").alias("partner")).distinct()
+        going = earlier.join(undecided, "partner", "left_anti").select("line_id").distinct().checkpoint()
+        gone = gone.union(going)
+        earlier = (
+            earlier.join(going, "line_id", "left_anti")
+            .join(going.toDF("partner"), "partner", "left_anti")
+            .select("line_id", "partner")
+            .checkpoint()
+        )
+    return gone
+
+
 def repeated_lines(
     df: DataFrame, edits: int = 1, min_documents: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that repeats an earlier one.
 
     A line is repeated if it and the lines within ``edits`` edits of it stand
-    in ``min_documents`` documents or more; for a line of more than 50 words (or
+    in ``min_documents`` different documents or more; for a line of more than 50 words (or
     600 bytes) two documents are enough. Of equal lines the first stays, by
-    document id and line number, unless a near-equal line comes before it.
+    document id and line number, unless a near-equal line that stays comes before it.
     Blank lines never count, nor do null and empty texts. Ids are distinct whole
     numbers; lines of rows with a null id are matched by equality alone.
     """
@@ -275,18 +327,19 @@ def repeated_lines(
         .mapInArrow(_near(edits), "a bigint, b bigint")
         .checkpoint()
     )
-    partners = (
-        near.union(near.select("b", "a"))
-        .toDF("line_id", "partner")
-        .join(distinct.select(F.col("line_id").alias("partner"), "documents", "first"), "partner")
-        .groupBy("line_id")
-        .agg(F.sum("documents").alias("more"), F.min("first").alias("earlier"))
+    around = near.union(near.select("b", "a")).toDF("line_id", "partner")
+    known = distinct.drop("index", "probes").withColumn("enough", enough)
+    repeated = _in_enough_documents(lines, known, around).checkpoint()
+    firsts = distinct.select("line_id", "first")
+    earlier = (
+        around.join(repeated.select("line_id", "first"), "line_id")
+        .join(firsts.toDF("partner", "partner_first"), "partner")
+        .where("partner_first < first")
+        .select("line_id", "partner")
     )
-    repeated = (
-        distinct.drop("index", "probes")
-        .join(partners, "line_id", "left")
-        .where(F.col("documents") + F.coalesce("more", F.lit(0)) >= enough)
-        .select(*key, F.when(F.col("earlier").isNull() | (F.col("first") < F.col("earlier")), F.col("first")).alias("stays"))
+    yielding = _yielding(earlier).withColumn("yields", F.lit(True))
+    repeated = repeated.join(yielding, "line_id", "left").select(
+        *key, F.when(F.col("yields").isNull(), F.col("first")).alias("stays")
     )
     here = F.struct("doc_id", "line")
     return lines.join(repeated, key).where(~here.eqNullSafe(F.col("stays"))).select("doc_id", "line")
