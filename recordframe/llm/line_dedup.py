@@ -1,7 +1,7 @@
 """Lines that repeat across documents, also when a character was changed, added or lost.
 
-Lines are compared without regard to case of A-Z and to which digits they hold,
-so counters and dates do not make lines differ. Equal lines are found by hash.
+Lines are compared without regard to case of A-Z. Digits count like all other
+characters, so that rows of a table stay apart. Equal lines are found by hash.
 For near-equal ones, a line is split into one segment more than the edits
 allowed: at least one segment then survives unchanged near its old place. Each
 line is indexed by its segments and its length, and probes the index with
@@ -29,10 +29,11 @@ from recordframe.session import ensure_checkpoint_dir
 MIN_BYTES = 30
 # Two texts hardly share a line longer than this by chance. The bytes count for scripts without spaces.
 LONG_WORDS, LONG_BYTES = 50, 600
+# Lines with one segment in common that one task compares with those probing for it.
+BLOCK_LINES = 2_048
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
-_FOLDED[48:58] = 48
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # For each pair of neighbouring bytes, the one of 64 bits it falls on.
@@ -217,6 +218,21 @@ def _texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _sharing_a_key(indexed: DataFrame, probing: DataFrame) -> DataFrame:
+    """The join of both on ``key``; the indexed lines of a large group are dealt in blocks, which all its probes visit.
+
+    Numbered lines and rows of tables make such groups: they share all but a few bytes.
+    """
+    blocks = F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks")
+    large = indexed.groupBy("key").agg(blocks).where("blocks > 1").checkpoint()
+    if large.isEmpty():
+        return indexed.join(probing, "key")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = indexed.join(large, "key", "left").withColumn("block", (F.pmod(F.xxhash64("a"), blocks) + 1).cast("int"))
+    visiting = probing.join(large, "key", "left").withColumn("block", F.explode(F.sequence(F.lit(1), blocks)))
+    return dealt.drop("blocks").join(visiting.drop("blocks"), ["key", "block"])
+
+
 def _in_enough_documents(lines: DataFrame, known: DataFrame, around: DataFrame) -> DataFrame:
     """The rows of ``known`` whose line and its partners stand in ``enough`` different documents.
 
@@ -307,7 +323,7 @@ def repeated_lines(
         F.col("line_id").alias("b"), F.col("parities").alias("q"), F.explode(F.array_distinct("probes")).alias("key")
     )
     candidates = (
-        indexed.join(probing, "key")
+        _sharing_a_key(indexed, probing)
         .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 4 * edits))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
