@@ -25,6 +25,10 @@ STOP_WORDS = (
     "el los las y en es una del se por con para no su lo"
 ).split()
 
+# Labels of those languages, without a region.
+STOP_WORD_LANGUAGES = ("en", "eng", "de", "deu", "ger", "fr", "fra", "fre", "es", "spa")
+OTHER_LETTER = r"[\p{L}\p{M}&&\P{IsLatin}]"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,7 +45,7 @@ DEFAULT_RULES = (
     Rule("n_words", None, 50, None),
     Rule("word_chars", "n_words", 2, 15),
     Rule("n_symbols", "n_words", None, 0.3),
-    Rule("n_stop_words", None, 2, None),
+    Rule("n_stop_words", "has_stop_words", 2, None),
     Rule("n_dup_lines", "n_lines", None, 0.5),
     Rule("n_bullet_lines", "n_lines", None, 0.9),
     Rule("n_ellipsis_lines", "n_lines", None, 0.3),
@@ -84,7 +88,19 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def measures(text: Column) -> Column:
+def _has_stop_words(text: Column, lang: Column) -> Column:
+    """Whether prose in the text's language has words of ``STOP_WORDS``.
+
+    That takes a label of one of their languages, and a text that is not mostly
+    in another script whatever its label says. Most texts show by their number
+    of bytes that they are not.
+    """
+    listed = F.lower(F.regexp_extract(lang.cast("string"), "^[A-Za-z]+", 0)).isin(*STOP_WORD_LANGUAGES)
+    latin = (2 * F.octet_length(text) < 3 * F.length(text)) | (2 * _count(text, OTHER_LETTER) < F.length(text))
+    return F.coalesce(listed & latin, F.lit(False))
+
+
+def measures(text: Column, lang: Column) -> Column:
     """A struct of all measures a rule may use; words and lines are split once per text.
 
     The parts are bound inside one expression, so that the optimizer cannot
@@ -108,6 +124,7 @@ def measures(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": repeated_words(words),
             "n_stop_words": F.size(F.array_intersect(words, stop)),
+            "has_stop_words": _has_stop_words(text, lang),
             "n_bullet_lines": F.size(F.filter(lines, lambda s: F.substring(F.ltrim(s), 1, 1).isin("-", "*", "•"))),
             "n_ellipsis_lines": F.size(F.filter(lines, ellipsis)),
             "n_exclamations": F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
@@ -134,26 +151,39 @@ def _verdict(rules: tuple[Rule, ...], measured: Column) -> Column:
     return reduce(lambda a, b: a & b, [passes(rule, measured) for rule in rules], ~_base_failed(measured))
 
 
+def _measured(df: DataFrame, text_col: str, lang_col: str) -> Column:
+    lang = column(df, lang_col) if lang_col in df.columns else F.lit(None)
+    return measures(column(df, text_col), lang)
+
+
 def score_quality(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES
+    df: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    rules: tuple[Rule, ...] = DEFAULT_RULES,
+    lang_col: str = "lang",
 ) -> DataFrame:
     """One row per input row: its id, all measures, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words and texts more than half
     of whose words lie in repeated three-word windows. ``kept`` needs that
-    test and every rule to pass. A null text has no words: all measures are 0
+    test and every rule to pass. The rule on stop words holds for texts that
+    ``lang_col`` labels as one of the languages with a list; texts in others, and
+    those without a label, pass it. A null text has no words: all measures are 0
     and it is not kept. Repeated rows and null ids each give a row; other
     columns of ``df`` are ignored; an empty frame gives no rows.
     """
     measured = F.col("measured")
-    return df.select(column(df, id_col).alias("doc_id"), measures(column(df, text_col)).alias("measured")).select(
+    return df.select(column(df, id_col).alias("doc_id"), _measured(df, text_col, lang_col).alias("measured")).select(
         "doc_id", "measured.*", _base_failed(measured).alias("base_failed"), _verdict(rules, measured).alias("kept")
     )
 
 
-def keep_good_texts(df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+def keep_good_texts(
+    df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = DEFAULT_RULES, lang_col: str = "lang"
+) -> DataFrame:
     """The rows of ``df`` whose text passes, with all their columns unchanged."""
-    return df.where(let(measures(column(df, text_col)), lambda measured: _verdict(rules, measured)))
+    return df.where(let(_measured(df, text_col, lang_col), lambda measured: _verdict(rules, measured)))
 
 
 def documents_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
