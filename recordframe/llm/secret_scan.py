@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordframe.llm.columns import column, let, picked
-from recordframe.session import ensure_checkpoint_dir
+from recordframe.session import ensure_checkpoint_dir, new_output_path
 
 
 @dataclass(frozen=True)
@@ -173,7 +173,6 @@ def scan_secrets(
 
 def mask_secrets(
     df: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     repository_col: str = "doc_id",
     owner_col: str = "source",
@@ -181,19 +180,29 @@ def mask_secrets(
 ) -> DataFrame:
     """``df`` with every live-looking secret in its texts replaced by ``[SECRET]``.
 
-    ``id_col`` must identify a row; a row with a null id keeps its text. Rows
-    without live secrets pass through unchanged, and so do all other columns.
+    Each text stays with its own spans throughout, so rows may have null or
+    repeated ids. Rows without live secrets pass through unchanged, and so do
+    all other columns.
     """
-    found = _scanned(df, id_col, text_col, repository_col, owner_col)
-    live = (
-        found.join(_verdicts(found, max_owners), "row")
-        .where(F.size("live") > 0)
-        .select(F.col("doc_id").alias("found_in"), "live")
-        .dropDuplicates(["found_in"])
+    given = {name: f"given_{i}" for i, name in enumerate(df.columns)}
+    text = F.coalesce(column(df, text_col).cast("string"), F.lit(""))
+    # Texts take up far less room in a compressed table than in a checkpoint.
+    path = new_output_path(df.sparkSession, "scanned-texts")
+    df.select(
+        F.monotonically_increasing_id().alias("row"),
+        *[column(df, name).alias(own) for name, own in given.items()],
+        _spans(text).alias("spans"),
+    ).write.parquet(path, compression="zstd")
+    rows = df.sparkSession.read.parquet(path)
+    found = rows.select(
+        "row", F.col(given[repository_col]).alias("repository"), F.col(given[owner_col]).alias("owner"), "spans"
+    )
+    live = _verdicts(found, max_owners).where(F.size("live") > 0).select("row", "live")
+    text = F.col(given[text_col])
+    masked = F.when(F.col("live").isNull(), text).otherwise(_masked(text, F.col("live")))
+    return rows.join(live, "row", "left").select(
+        *[(masked if name == text_col else F.col(own)).alias(name) for name, own in given.items()]
     )
-    joined = df.join(live, column(df, id_col) == live["found_in"], "left")
-    masked = F.when(live["live"].isNull(), column(df, text_col)).otherwise(_masked(column(df, text_col), live["live"]))
-    return joined.select(*[masked.alias(c) if c == text_col else column(df, c).alias(c) for c in df.columns])
 
 
 def _masked(text: Column, live: Column) -> Column:
