@@ -1,7 +1,7 @@
-"""Secrets in texts, told apart by who owns them.
+"""Secrets in texts, told apart by who holds them.
 
-A credential that appears under one owner is likely live; the same string
-under many owners is a copied example. Texts are scanned once with Spark's
+A credential that appears in few repositories of few owners is likely live; the
+same string in many repositories or under many owners is a copied example. Texts are scanned once with Spark's
 regular-expression functions; what was found (hashes and positions, never the
 secrets themselves) is counted over the whole corpus and joined back. Everything
 is a DataFrame expression; no Python runs on the executors.
@@ -116,8 +116,8 @@ def _scanned(df: DataFrame, id_col: str, text_col: str, repository_col: str, own
     ).checkpoint()
 
 
-def _verdicts(found: DataFrame, max_owners: int) -> DataFrame:
-    """Per row with spans: the spans whose secret is held by at most ``max_owners`` owners."""
+def _verdicts(found: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
+    """Per row with spans: the spans whose secret is held by few enough owners and repositories."""
     each = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
     held = each.select(F.col("span.secret").alias("secret"), "owner", "repository").distinct()
     by_owner = held.groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
@@ -125,7 +125,7 @@ def _verdicts(found: DataFrame, max_owners: int) -> DataFrame:
         F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories")
     )
     judged = each.withColumn("secret", F.col("span.secret")).join(spread, "secret")
-    live = F.col("n_owners") <= max_owners
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
     return judged.groupBy("row").agg(
         F.sort_array(F.collect_list(F.when(live, F.struct("span.start", "span.kind", "span.end")))).alias("live"),
         F.max("n_owners").alias("most_owners"),
@@ -140,13 +140,15 @@ def scan_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     max_owners: int = 2,
+    max_repositories: int = 10,
 ) -> DataFrame:
     """One row per input row: counts and positions of its secrets, and which look live.
 
     ``spans`` lists every secret as ``kind:start:end`` in code points, by start
     and then kind; ``base_sha256`` is the SHA-256 of the same list for the kinds
     assign, access and hex alone. ``live_spans`` lists those held by at most
-    ``max_owners`` distinct owners; the others are copied examples. A null owner
+    ``max_owners`` distinct owners in at most ``max_repositories`` distinct
+    repositories; the others are copied examples. A null owner
     or repository counts as one of its own; a null text has no secrets.
     Repeated rows each give a row. Other columns are ignored.
     """
@@ -159,7 +161,7 @@ def scan_secrets(
         for order, kind in enumerate(KINDS)
     }
     live = F.coalesce(F.col("live"), F.array().cast("array<struct<start:int,kind:int,end:int>>"))
-    return found.join(_verdicts(found, max_owners), "row", "left").select(
+    return found.join(_verdicts(found, max_owners, max_repositories), "row", "left").select(
         "doc_id",
         *[value.alias(name) for name, value in counts.items()],
         F.sha2(_told(base), 256).alias("base_sha256"),
@@ -177,6 +179,7 @@ def mask_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     max_owners: int = 2,
+    max_repositories: int = 10,
 ) -> DataFrame:
     """``df`` with every live-looking secret in its texts replaced by ``[SECRET]``.
 
@@ -197,7 +200,7 @@ def mask_secrets(
     found = rows.select(
         "row", F.col(given[repository_col]).alias("repository"), F.col(given[owner_col]).alias("owner"), "spans"
     )
-    live = _verdicts(found, max_owners).where(F.size("live") > 0).select("row", "live")
+    live = _verdicts(found, max_owners, max_repositories).where(F.size("live") > 0).select("row", "live")
     text = F.col(given[text_col])
     masked = F.when(F.col("live").isNull(), text).otherwise(_masked(text, F.col("live")))
     return rows.join(live, "row", "left").select(
