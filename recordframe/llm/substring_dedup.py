@@ -1,8 +1,8 @@
-"""Passages that occur twice anywhere in a corpus, found by sorting suffixes only as deep as needed.
+"""Passages that occur twice anywhere in a corpus, found by counting hashes.
 
-Only whether two suffixes agree in their first ``length`` bytes matters, so
-suffixes are grouped by hashes of ever longer prefixes, most significant part
-first, and a suffix leaves as soon as its group has no other member:
+Only whether two windows of ``length`` bytes are equal matters, not their
+order. Hashes of parts and of runs of windows settle most of them, and a window
+leaves as soon as its group has no other member:
 
 1. Each window of ``length`` bytes is stood for by one of its shorter grams,
    the one with the least hash. Equal windows have equal grams at equal places,
