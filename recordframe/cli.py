@@ -10,7 +10,8 @@ read sequence files of (Text, Text), as the original jobs did; ``--input-format
 parquet`` reads a table with the same columns instead (``byte_offset, line``
 or ``key, value``). Results are written as sorted ``key<TAB>value`` text,
 except ``lines-to-records`` (sequence files) and ``records-to-table``
-(Parquet). The exit status is 0 on success and 1 on failure.
+(Parquet). ``update-average`` adds the text files that are new since its last run to the
+means stored in the output folder, which may exist. The exit status is 0 on success and 1 on failure.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordframe.functions.fields import CENSUS_LAYOUT
 from recordframe.plans import jobs
+from recordframe.plans.stored_average import update_stored_average
 from recordframe.sources import (
     scan_sequence_file,
     scan_text_lines,
@@ -54,10 +56,11 @@ def _parser() -> argparse.ArgumentParser:
             "private-average",
             "lines-to-records",
             "records-to-table",
+            "update-average",
         ],
     )
     parser.add_argument("input", help="file, folder or glob to read")
-    parser.add_argument("output", help="folder to create; must not exist")
+    parser.add_argument("output", help="folder to create; must not exist, but for update-average")
     parser.add_argument("--input-format", choices=["native", "parquet"], default="native")
     parser.add_argument(
         "--lone-cr", action="store_true", help="end the lines of text input at a CR without LF too"
@@ -89,9 +92,12 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
 
 def _run_parsed(spark: SparkSession, args: argparse.Namespace) -> None:
-    data = _read(spark, args)
     layout = tuple(args.layout)
     grouped = {"by": args.by, "measure": args.measure, "layout": layout}
+    if args.job == "update-average":
+        update_stored_average(spark, args.input, args.output, header_marker=args.header_marker, **grouped)
+        return
+    data = _read(spark, args)
     job = args.job
     if job == "lines-to-records":
         write_sequence_file(jobs.lines_to_records(data, args.header_marker), args.output)

@@ -54,7 +54,7 @@ def _keep_field_equal(
     return df.where(field_equals(column, field_position(layout, attribute), value))
 
 
-def _group_and_measure(
+def group_and_measure(
     df: DataFrame, column: str, by: str, measure: str, layout: Sequence[str]
 ) -> DataFrame:
     """``by`` as text and ``measure`` as a double, from the delimited ``column``.
@@ -159,7 +159,7 @@ def average_job(
     layout: Sequence[str] = CENSUS_LAYOUT,
 ) -> DataFrame:
     """Mean of ``measure`` per distinct ``by`` text over all keyed records."""
-    return group_avg(_group_and_measure(records, "value", by, measure, layout), by, measure)
+    return group_avg(group_and_measure(records, "value", by, measure, layout), by, measure)
 
 
 def sum_job(
@@ -169,7 +169,7 @@ def sum_job(
     layout: Sequence[str] = CENSUS_LAYOUT,
 ) -> DataFrame:
     """Total of ``measure`` per distinct ``by`` text over all keyed records."""
-    return group_sum(_group_and_measure(records, "value", by, measure, layout), by, measure)
+    return group_sum(group_and_measure(records, "value", by, measure, layout), by, measure)
 
 
 def text_average_job(
@@ -181,7 +181,7 @@ def text_average_job(
 ) -> DataFrame:
     """Mean of ``measure`` per ``by`` over text lines, header lines dropped."""
     kept = drop_lines_containing(lines, header_marker, "line")
-    return group_avg(_group_and_measure(kept, "line", by, measure, layout), by, measure)
+    return group_avg(group_and_measure(kept, "line", by, measure, layout), by, measure)
 
 
 def private_average_job(
@@ -277,9 +277,17 @@ def compare_inputs_job(lines: DataFrame, records: DataFrame, header_marker: str
     return counts.where("line_count <> record_count")
 
 
+def _fields_with_quotes(line: Column) -> Column:
+    """The line's fields without the spaces around them; commas between double quotes are data."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r' *("[^"]*"|[^,]*?) *,'), F.lit(1))
+    # Few lines hold quotes, and the others are split much faster without the pattern.
+    return F.when(line.contains('"'), quoted).otherwise(F.transform(F.split(line, ",", -1), lambda field: F.trim(field)))
+
+
 def _known(field: Column) -> Column:
     """The field without its quotes, or NULL where it is empty or unknown."""
-    text = F.regexp_replace(field, r'^"(.*)"$', "$1")
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    text = F.when(quoted, F.substr(field, F.lit(2), F.length(field) - 2)).otherwise(field)
     return F.when(~text.isin("", "?"), text)
 
 
@@ -291,9 +299,12 @@ def clean_census_job(lines: DataFrame, header_marker: str = HEADER_MARKER) -> tu
     five fields, or whose age or capital_gain is not a number, are returned
     unchanged as the second result.
     """
-    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(r' *("[^"]*"|[^,]*?) *,'), F.lit(1))
-    split = drop_lines_containing(lines.select("file_name", "byte_offset", "line"), header_marker, "line").select(
-        "*", *[_known(F.get(fields, i)).alias(name) for i, name in enumerate(CENSUS_LAYOUT)], F.size(fields).alias("n")
+    # Exploding a list of one makes Spark split each line once, however often its fields are used below.
+    fields = F.explode(F.array(F.transform(_fields_with_quotes(F.col("line")), _known)))
+    split = (
+        drop_lines_containing(lines.select("file_name", "byte_offset", "line"), header_marker, "line")
+        .select("*", fields.alias("fields"))
+        .select("*", *[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(CENSUS_LAYOUT)], F.size("fields").alias("n"))
     )
     age = F.when(F.col("age").rlike(r"^[+-]?[0-9]+$"), F.col("age").try_cast("int"))
     number = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"

@@ -69,7 +69,7 @@ def _behind_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def scan_text_lines(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     with_file: bool = False,
     split_size: int | None = None,
     offsets: bool = True,
@@ -85,7 +85,7 @@ def scan_text_lines(
 
     With ``offsets=False`` only ``line`` (and ``file_name``) is returned, read
     by Spark's own text source, whose splits follow
-    ``spark.sql.files.maxPartitionBytes``. With ``lone_cr`` a CR without LF
+    ``spark.sql.files.maxPartitionBytes``; ``path`` may then be a list, too. With ``lone_cr`` a CR without LF
     ends a line too.
     """
     if not offsets:

@@ -5,7 +5,7 @@ file sources:
 
 * the header-dropping mean over text files: each micro-batch's new lines are
   filtered, decoded and folded into a running (sum, count) per group held in
-  Spark's state store, and every trigger emits the updated means;
+  Spark's state store, and every trigger stores the updated means;
 * the mean over keyed records arriving as Parquet files, kept the same way;
 * the selection over keyed records arriving as Parquet files: a stateless
   filter whose kept records are appended as ``key<TAB>value`` text, with the
@@ -27,6 +27,7 @@ from recordframe.functions.fields import CENSUS_LAYOUT
 from recordframe.plans.jobs import HEADER_MARKER, average_job, selection_job, text_average_job
 from recordframe.sources.kv_text import kv_lines
 from recordframe.sources.sequence_file import RECORD_SCHEMA
+from recordframe.sources.snapshots import write_snapshot
 from recordframe.sources.text_lines import without_cr
 
 
@@ -47,23 +48,29 @@ def stream_text_average(
     return text_average_job(lines, by, measure, header_marker, layout)
 
 
+def _start_means(means: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Write all means after each trigger as a new state of the table in ``output_dir``."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        write_snapshot(batch, output_dir, number)
+
+    return (
+        means.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint_dir).start()
+    )
+
+
 def start_text_average(
     spark: SparkSession,
     input_dir: str,
-    query_name: str,
+    output_dir: str,
     checkpoint_dir: str,
     **options,
 ) -> StreamingQuery:
-    """Start the streaming mean, publishing the full table of means to an in-memory
-    table ``query_name`` after each trigger; progress is kept in ``checkpoint_dir``."""
-    means = stream_text_average(spark, input_dir, **options)
-    return (
-        means.writeStream.outputMode("complete")
-        .format("memory")
-        .queryName(query_name)
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    """Start the streaming mean, storing the full table of means after each trigger.
+
+    ``latest_snapshot(spark, output_dir)`` reads the latest one; progress is kept in ``checkpoint_dir``.
+    """
+    return _start_means(stream_text_average(spark, input_dir, **options), output_dir, checkpoint_dir)
 
 
 def _records(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -88,20 +95,12 @@ def stream_record_average(
 def start_record_average(
     spark: SparkSession,
     input_dir: str,
-    query_name: str,
+    output_dir: str,
     checkpoint_dir: str,
     **options,
 ) -> StreamingQuery:
-    """Start the streaming record mean, publishing the full table of means to an
-    in-memory table ``query_name`` after each trigger."""
-    means = stream_record_average(spark, input_dir, **options)
-    return (
-        means.writeStream.outputMode("complete")
-        .format("memory")
-        .queryName(query_name)
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    """Start the streaming record mean, stored and read like that of :func:`start_text_average`."""
+    return _start_means(stream_record_average(spark, input_dir, **options), output_dir, checkpoint_dir)
 
 
 def stream_selection(

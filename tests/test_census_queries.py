@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from recordframe.plans import census_queries as q
+from recordframe.plans import profile_queries as profiles
 
 TABLES = ["census_lines", "census_records", "census_people"]
 
@@ -34,6 +35,12 @@ CASES = [
     (q.census_people_total_gain_by_country, q.TOTAL_GAIN_BY_COUNTRY_OF_PEOPLE_SQL),
     (q.census_people_private_mean_gain_by_country, q.MEAN_GAIN_BY_COUNTRY_OF_PRIVATE_PEOPLE_SQL),
     (q.census_people_as_records, q.PEOPLE_AS_RECORDS_SQL),
+    (profiles.run_gain_quantiles_job, profiles.GAIN_PERCENTILES_BY_COUNTRY_SQL),
+    (profiles.run_frequent_values_job, profiles.FREQUENT_TEXTS_SQL),
+    (profiles.run_household_types_job, profiles.HOUSEHOLDS_BY_MAKEUP_SQL),
+    (profiles.run_records_by_country_job, profiles.RECORDS_WITH_COUNTRY_SQL),
+    (profiles.people_attribute_dependence, profiles.EXPLAINED_PEOPLE_BY_ATTRIBUTE_SET_SQL),
+    (profiles.people_gain_frontier, profiles.PEOPLE_UNBEATEN_IN_AGE_AND_GAIN_SQL),
 ]
 
 

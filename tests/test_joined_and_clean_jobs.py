@@ -51,16 +51,22 @@ def test_clean_rows_and_lines_set_aside(spark):
     clean, aside = jobs.clean_census_job(
         lines(
             spark, "age,workclass,relationship,capital_gain,native_country", '039, PRIVATE ,Wife,2.174e3, "Korea, South"',
-            "?,?,,,Cuba,extra", "x,a,b,1,c", "1,a,b,c", "1,a,b,many,c",
+            "?,?,,,Cuba,extra", "x,a,b,1,c", "1,a,b,c", "1,a,b,many,c", '3,"a" ,b"c,1, " x" ',
         )
     )
     assert [tuple(r)[2:] for r in clean.orderBy("byte_offset").collect()] == [
         (39, "private", "wife", 2174.0, "korea, south"),
         (None, None, None, None, "cuba"),
+        (3, "a", 'b"c', 1.0, " x"),
     ]
     assert sorted(r["line"] for r in aside.collect()) == ["1,a,b,c", "1,a,b,many,c", "x,a,b,1,c"]
 
 
+def test_lines_are_split_once(spark):
+    for result in jobs.clean_census_job(lines(spark, "1,a,b,0,c")):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_a_table_is_never_overwritten(spark, scratch):
     table = jobs.records_to_table(records(spark, "1,a,b,0,c"))
     write_table(table, f"{scratch}/table")
