@@ -129,7 +129,7 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
 def _line_table(edits: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", limit=4 << 20):
+            for part in text_slices(batch, "text", limit=512 << 10):
                 raw, owner, number, starts, lengths = _lines(part.column("text"))
                 hashed = SubstringHasher(raw)
                 ids = hashed(starts, lengths).view(np.int64)
@@ -181,7 +181,7 @@ def _spread(keys: np.ndarray, rows: np.ndarray, total: int) -> pa.Array:
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The folded text of the lines that each text's ``wanted`` names."""
     for batch in batches:
-        for part in text_slices(batch, "text", limit=4 << 20):
+        for part in text_slices(batch, "text", limit=512 << 10):
             raw, owner, number, starts, lengths = _lines(part.column("text"))
             place = {
                 at: (start, start + length)

@@ -9,6 +9,7 @@ number of tasks' leftovers at a time.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordframe.llm.columns import picked
-from recordframe.llm.units import Ragged, UnitTable, pieces, text_bytes, text_slices, unit_starts
+from recordframe.llm.units import text_slices
 from recordframe.session import ensure_checkpoint_dir
 
 SEPARATOR = 0
@@ -44,37 +45,56 @@ _PIECE_SQL = (
 )
 
 
+# How byte-level BPE splits a text before merging bytes.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_ranks(tokenizer: dict) -> dict[bytes, int] | None:
+    """The vocabulary as bytes, if it is plain byte-level BPE whose ids follow the order of its merges."""
+    model, splitter = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", [])]
+    plain = (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not tokenizer.get("normalizer")
+        and not any(model.get(option) for option in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
+    )
+    if not plain or merged != sorted(merged):
+        return None
+    # Visible Latin-1 characters stand for their own bytes, the next code points for the other bytes.
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in own]
+    bytes_of = {chr(byte): byte for byte in own} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    return {bytes(map(bytes_of.get, piece)): number for piece, number in model["vocab"].items()}
+
+
 class TextEncoder:
-    """Token ids of texts, tokenizing each distinct unit of text once.
+    """Token ids of texts, as the ``tokenizers`` library gives them.
 
-    Exact for byte-level BPE, whose word splitting always ends a piece before
-    white space that follows a visible character.
+    Where the vocabulary allows, ``tiktoken`` does the work, which gives the same ids several
+    times as fast; texts that hold an added token always go through ``tokenizers``.
     """
 
     def __init__(self, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._ids = Ragged(np.uint32)
-
-        def encode(units: list[bytes]) -> None:
-            texts = [unit.decode("utf-8") for unit in units]
-            found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._ids.extend([encoding.ids for encoding in found])
-
-        self._units = UnitTable(encode, self._ids.clear)
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        with open(tokenizer_path, encoding="utf-8") as file:
+            described = json.load(file)
+        ranks = byte_ranks(described)
+        self._merger = ranks and tiktoken.Encoding("own", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._added = [token["content"] for token in described.get("added_tokens", [])]
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, in order."""
-        raw, offsets = text_bytes(texts)
-        starts = unit_starts(raw, offsets)
-        ids, ends = self._ids.take(self._units.numbers(pieces(raw, starts)))
-        ends = np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
-        for begin, end in zip(ends[:-1], ends[1:], strict=True):
-            yield ids[begin:end]
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+        if self._merger and not any(token in text for token in self._added):
+            return np.array(self._merger.encode_ordinary(text), np.uint32)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class Packer:
@@ -144,10 +164,9 @@ def _pack_documents(tokenizer_path: str, size: int, open_windows: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = TextEncoder(tokenizer_path), Packer(size, open_windows, _task_sequences())
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                ids = part.column("doc_id").to_pylist()
-                for doc_id, tokens in zip(ids, encoder.encode(part.column("text")), strict=True):
-                    tokens = np.append(tokens, np.uint32(SEPARATOR))
+            for part in text_slices(batch, "text", limit=1 << 20):
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    tokens = np.append(encoder.encode(text or ""), np.uint32(SEPARATOR))
                     packer.add(doc_id, tokens, 0, len(tokens))
                 yield packer.batch()
         packer.close(keep_ids=True)

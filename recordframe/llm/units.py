@@ -20,9 +20,11 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True
-# First bytes of two-byte characters none of which is white space.
-_LETTER_LEAD = np.zeros(256, dtype=bool)
-_LETTER_LEAD[0xC3:0xE0] = True
+# First bytes of characters of two, three and four bytes none of which is white space.
+_LETTER_LEAD = np.zeros((3, 256), dtype=bool)
+_LETTER_LEAD[0, 0xC3:0xE0] = True
+_LETTER_LEAD[1, [0xE0, *range(0xE4, 0xEE)]] = True
+_LETTER_LEAD[2, 0xF0:0xF5] = True
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -56,11 +58,21 @@ def value_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def unit_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions in ``raw`` at which a unit starts; no unit crosses from one text into the next."""
+    spaces = np.flatnonzero(_SPACE[raw[1:]]) + 1 if len(raw) else np.zeros(0, np.int64)
+    last = raw[spaces - 1]
+    ends = _VISIBLE[last]
+    rest = np.flatnonzero(last >= 0x80)
+    if len(rest):
+        at = spaces[rest]
+        wide = np.zeros(len(rest), dtype=bool)
+        for size in (2, 3, 4):
+            wide |= _LETTER_LEAD[size - 2, raw[np.maximum(at - size, 0)]] & (at >= size)
+        # U+3000 is the only white space among the kana and marks that begin with its first byte.
+        first, second = raw[np.maximum(at - 3, 0)], raw[np.maximum(at - 2, 0)]
+        wide |= (first == 0xE3) & ~((second == 0x80) & (last[rest] == 0x80)) & (at >= 3)
+        ends[rest] = wide
     cut = np.zeros(len(raw) + 1, dtype=bool)
-    if len(raw) > 1:
-        before = _VISIBLE[raw[:-1]]
-        before[1:] |= (raw[1:-1] >= 0x80) & _LETTER_LEAD[raw[:-2]]
-        cut[1:-1] = _SPACE[raw[1:]] & before
+    cut[spaces[ends]] = True
     cut[offsets] = True
     cut[len(raw)] = False
     return np.flatnonzero(cut)
@@ -78,21 +90,29 @@ class UnitTable:
     """Numbers for distinct units, with results computed once per unit.
 
     ``compute`` receives the new units as a list of byte strings and stores
-    its results in the order given. When more than ``limit`` units are known,
-    ``forget`` is called and numbering starts anew, so a worker's memory stays
-    bounded whatever the corpus holds.
+    its results in the order given. When more than ``limit`` units are known, or
+    units of more than ``most_bytes`` in all, ``forget`` is called and numbering starts
+    anew, so a worker's memory stays bounded whatever the corpus holds.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], None], forget: Callable[[], None], limit: int = 300_000):
-        self._compute, self._forget, self._limit = compute, forget, limit
+    def __init__(
+        self,
+        compute: Callable[[list[bytes]], None],
+        forget: Callable[[], None],
+        limit: int = 300_000,
+        most_bytes: int = 16 << 20,
+    ):
+        self._compute, self._forget, self._limit, self._most_bytes = compute, forget, limit, most_bytes
         self._known: dict[bytes, int] = {}
+        self._bytes = 0
 
     def numbers(self, units: pa.Array) -> np.ndarray:
         """The number of each unit; results for all of them exist afterwards."""
         encoded = units.dictionary_encode()
         distinct = encoded.dictionary.to_pylist()
-        if len(self._known) > self._limit:
+        if len(self._known) > self._limit or self._bytes > self._most_bytes:
             self._known.clear()
+            self._bytes = 0
             self._forget()
         known = self._known
         new = [unit for unit in distinct if unit not in known]
@@ -100,6 +120,7 @@ class UnitTable:
             first = len(known)
             self._compute(new)
             known.update(zip(new, range(first, first + len(new)), strict=True))
+            self._bytes += sum(map(len, new))
         table = np.fromiter((known[unit] for unit in distinct), np.int64, len(distinct))
         return table[np.asarray(encoded.indices)] if len(units) else np.zeros(0, np.int64)
 
