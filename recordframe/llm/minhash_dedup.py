@@ -8,12 +8,13 @@ What is left is confirmed on the full sets of shingles.
 
 Texts with equal sets form one class, represented by its smallest id, and only
 classes are compared. Inside a bucket every class is first compared with the
-smallest one. Where this leaves several components, every class is compared with
-the one that has the fewest shingles of its own, which in a group of edited
-copies is the text nearest to the original. What is then still apart is compared
-with each other, unless the shingles that a text has to itself already rule a
-link out. A large group of copies thus costs about as many comparisons as it has
-members, and no link between components is missed.
+smallest one. Classes that buckets connect, but these links do not, form an open group.
+Its centre is made of the shingles that most of its texts have, and each text is described
+by its differences from the centre: two texts are linked exactly when their
+differences are few, or have enough in common. Texts with few differences are linked with
+the nearest one at once. For all others, an index of the rarest differences finds the pairs that
+can have enough in common. A large group of copies thus costs about as many comparisons as it has
+members, and no link is missed.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ SKETCH_BITS = 512
 # Five standard deviations of the estimate below a similarity of 0.8.
 SKETCH_SLACK = 0.15
 
-# Members of a bucket that one task compares with the classes still apart from them.
+# Members of a group that one task compares with the group's centre.
 BLOCK_CLASSES = 4_096
 
 _RANDOM = np.random.default_rng(5)
@@ -197,92 +198,110 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``band``, ``rep`` and ``component`` of the buckets whose members lie in several components."""
-    placed = members.join(
-        connected_components(links).toDF("rep", "component"), "rep", "left"
-    ).select("band", "rep", F.coalesce("component", "rep").alias("component"))
-    ends = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(ends.where("low < high").select("band"), "band").checkpoint()
-
-
-def _with_own_shingles(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Per class its set's ``size`` and ``own``, how many of its shingles no other class of ``members`` has."""
-    open_sets = sets.toDF("rep", "shingles").join(members.select("rep").distinct(), "rep", "left_semi")
-    own = (
-        open_sets.select("rep", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("rep").alias("rep"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("rep")
-        .agg(F.count("*").alias("own"))
-    )
-    return open_sets.select("rep", F.size("shingles").alias("size")).join(own, "rep", "left").fillna(0, ["own"])
-
-
-def _side(members: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Members as one side of pairs: ``name`` is the class, ``name_size`` its size, and so on."""
-    rest = [F.col(c).alias(f"{name}_{c}") for c in ("component", "size", "own", "sketch")]
-    return members.select(*keys, F.col("rep").alias(name), *rest)
+def _open_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``rep`` and ``group`` of the classes that buckets connect but ``links`` leave in several components.
 
+    A bucket of two needs no more comparisons.
+    """
+    together = shared.where("members > 2 and rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+    placed = (
+        connected_components(together)
+        .toDF("rep", "group")
+        .join(connected_components(links).toDF("rep", "component"), "rep", "left")
+        .select("rep", "group", F.coalesce("component", "rep").alias("component"))
+    )
+    ends = placed.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
+    )
+    return placed.join(ends.where("low < high"), "group").select("rep", "group", "members")
 
-def _pairs_with_centre(members: DataFrame) -> DataFrame:
-    """Every member of a bucket with the one that has the fewest shingles of its own."""
-    centre = F.min(F.struct("own", "rep", "component", "size", "sketch")).alias("centre")
-    centres = members.groupBy("band").agg(centre).select("band", "centre.*")
-    return _side(members, "a", "band").join(_side(centres, "b", "band"), "band").where("a_component <> b_component")
 
+def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``different``: per class, the shingles that either it or its group's centre has.
 
-def _common_with_component(classes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``common``: how many shingles of ``rep`` occur anywhere in component ``main``, for each row of ``classes``."""
-    sets = sets.toDF("rep", "shingles")
-    wanted = classes.join(sets, "rep").select("rep", "main", F.explode("shingles").alias("shingle"))
-    holders = members.select("rep", F.col("component").alias("main")).distinct()
-    held = (
-        holders.join(classes.select("main").distinct(), "main", "left_semi")
-        .join(sets, "rep")
-        .select("main", F.explode("shingles").alias("shingle"))
-        .distinct()
+    ``excess`` grows with their number and falls with the size of the set. A pair is linked if
+    its excesses add up to at most ``2 * (100 + percent)`` for each difference in common.
+    """
+    held = members.join(sets.toDF("rep", "shingles"), "rep").withColumn("blocks", F.ceil(F.col("members") / BLOCK_CLASSES).cast("int"))
+    centres = (
+        held.select("group", "members", "blocks", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("times"), F.max("members").alias("members"), F.max("blocks").alias("blocks"))
+        .where("2 * times > members")
+        .groupBy("group")
+        .agg(F.collect_list("shingle").alias("centre"), F.max("blocks").alias("blocks"))
+        .select("group", "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    )
+    dealt = held.withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int")).join(centres, ["group", "block"], "left")
+    centre = F.coalesce("centre", F.array().cast("array<bigint>"))
+    different = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
+    size = F.size("shingles")
+    return dealt.select("rep", "group", size.alias("size"), different.alias("different")).withColumn(
+        "excess", (100 + percent) * F.size("different") - (100 - percent) * F.col("size")
     )
-    return wanted.join(held, ["main", "shingle"]).groupBy("rep", "main").agg(F.count("*").alias("common"))
 
 
-def _pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's members in different components.
+def _indexed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rarest differences of each class, one of which it shares with every class that it is linked to.
 
-    Members outside the bucket's largest component meet all others, which are
-    dealt in blocks, so that no task has a whole large bucket. They meet the
-    largest component only if enough of their shingles occur in it at all.
+    ``wanted`` has, per class, how many differences it must have in common with another one.
     """
-    main = (
-        members.groupBy("band", "component")
-        .count()
-        .groupBy("band")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("main"),
-            F.ceil(F.sum("count") / BLOCK_CLASSES).cast("int").alias("blocks"),
-        )
+    each = texts.select("rep", "group", F.explode("different").alias("shingle"))
+    times = each.groupBy("group", "shingle").agg(F.count("*").alias("times"))
+    ordered = each.join(times, ["group", "shingle"]).groupBy("rep").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ordered")
     )
-    placed = members.join(main, "band")
-    every_block = F.explode(F.sequence(F.lit(1), "blocks"))
-    outside = placed.where("component <> main")
-    common = _common_with_component(outside.select("rep", "main").distinct(), members, sets)
-    outside = outside.join(common, ["rep", "main"], "left").fillna(0, ["common"]).withColumn("block", every_block)
-    dealt = placed.withColumn("block", (F.pmod(F.xxhash64("rep"), "blocks") + 1).cast("int"))
-    enough = 100 * F.col("common") >= percent * (F.col("a_size") + F.col("b_size") - F.col("common"))
+    first = F.slice("ordered", F.lit(1), F.greatest(F.lit(0), F.size("ordered") - F.col("needed") + 1))
     return (
-        _side(outside, "a", "band", "block", "common")
-        .join(_side(dealt, "b", "band", "block", "main"), ["band", "block"])
-        .where("a_component <> b_component")
-        .where(F.when(F.col("b_component") == F.col("main"), enough).otherwise(F.col("a") < F.col("b")))
+        wanted.join(ordered, "rep")
+        .select("rep", "group", "apart", "excess", F.size("ordered").alias("all"), F.posexplode(first).alias("before", "entry"))
+        .where("entry.times > 1")
+        .select("rep", "group", "apart", "excess", (F.col("all") - F.col("before")).alias("left"), "entry.shingle")
     )
 
 
-def _may_reach(percent: int) -> Column:
-    """Whether a pair can be similar enough by its sketches, and given that neither set holds the other's own shingles."""
-    common = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))
-    enough = 100 * common >= percent * (F.col("a_size") + F.col("b_size") - common)
-    return enough & (sketch_similarity(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - SKETCH_SLACK)
+def _links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links that connect classes of open groups, but for some between classes linked in another way."""
+    texts = _differences(members, sets, percent).checkpoint()
+    each_common = 2 * (100 + percent)
+    nearest = texts.groupBy("group").agg(F.min(F.struct("excess", "rep")).alias("nearest"))
+    placed = (
+        texts.select("rep", "group", "size", "excess", F.size("different").alias("n"))
+        .join(nearest.select("group", F.col("nearest.rep").alias("centre"), F.col("nearest.excess").alias("least")), "group")
+        .withColumn("apart", F.col("excess") + F.col("least") > 0)
+        .checkpoint()
+    )
+    around = placed.where("not apart and rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
+
+    # Links are left to find only with the texts apart from the nearest one. A text of such a link needs
+    # enough differences in common with the least excess possible there, and with a set about as large as its own.
+    lowest = placed.where("apart").groupBy("group").agg(F.min("excess").alias("least_apart"))
+    other = F.when(F.col("apart"), F.col("least")).otherwise(F.col("least_apart"))
+    needed = F.greatest(
+        F.lit(1),
+        F.ceil((F.col("excess") + other) / each_common),
+        F.col("n") - F.floor(F.col("size") * (100 - percent) / percent),
+    )
+    wanted = placed.join(lowest, "group").select("rep", "group", "apart", "excess", needed.cast("int").alias("needed"))
+    index = _indexed(texts, wanted).checkpoint()
+    one = index.where("apart").select(
+        F.col("rep").alias("a"), "group", "shingle", F.col("excess").alias("a_excess"), F.col("left").alias("a_left")
+    )
+    two = index.select(
+        F.col("rep").alias("b"), "group", "shingle", F.col("excess").alias("b_excess"), F.col("left").alias("b_left"), "apart"
+    )
+    # At the first difference that both have, all others in common are still ahead in both.
+    possible = F.col("a_excess") + F.col("b_excess") <= each_common * F.least("a_left", "b_left")
+    pairs = one.join(two, ["group", "shingle"]).where(possible & (F.col("a") != F.col("b")) & (~F.col("apart") | (F.col("a") < F.col("b"))))
+    described = texts.select("rep", "excess", "different")
+    confirmed = (
+        pairs.select("a", "b")
+        .distinct()
+        .join(described.toDF("a", "a_excess", "x"), "a")
+        .join(described.toDF("b", "b_excess", "y"), "b")
+        .where(F.col("a_excess") + F.col("b_excess") <= each_common * F.size(F.array_intersect("x", "y")))
+    )
+    return around.union(confirmed.select("a", "b"))
 
 
 def near_duplicates(
@@ -336,15 +355,8 @@ def near_duplicates(
     )
     links = _confirmed(near_hub, sets, percent).checkpoint()
 
-    # Buckets that still hold several components: first once more with a better centre.
-    open_buckets = _open_buckets(shared.where("members > 2").select("band", "rep"), links)
-    open_classes = _with_own_shingles(sets, open_buckets).join(sketches, "rep").checkpoint()
-    near_centre = _pairs_with_centre(open_buckets.join(open_classes, "rep").checkpoint()).where(_may_reach(percent))
-    links = links.union(_confirmed(near_centre.select("a", "b").distinct(), sets, percent)).checkpoint()
-    open_buckets = _open_buckets(open_buckets.select("band", "rep"), links)
-    members = open_buckets.join(open_classes, "rep").checkpoint()
-    across = _pairs_across(members, sets, percent).where(_may_reach(percent))
-    links = links.union(_confirmed(across.select("a", "b").distinct(), sets, percent))
+    members = _open_groups(shared, links).checkpoint()
+    links = links.union(_links_in_groups(members, sets, percent)).checkpoint()
 
     placed = signed.select("doc_id", "n_shingles", "set_key").join(
         classes.select("set_key", "rep")
