@@ -1,9 +1,9 @@
 """Prepares a document corpus for model training, stage by stage.
 
 Documents that fail the quality rules go; lines that repeat across many
-documents, and long ones that repeat at all, are cut; of near-duplicate documents one stays; live-looking secrets
-are masked; what is left is packed into training sequences. Each stage is
-written to Parquet and read again before the next one starts.
+documents, and long ones that repeat at all, are cut; of near-duplicate documents
+one stays; live-looking secrets are masked; what is left is packed into training sequences.
+Each stage is written to Parquet and read again before the next one starts.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with live-looking secrets masked."""
-    return mask_secrets(docs)
+    """Documents with live-looking secrets masked; who holds a secret is counted before any document was dropped."""
+    return mask_secrets(docs, more_holders=spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,10 +116,10 @@ def _scanned(df: DataFrame, id_col: str, text_col: str, repository_col: str, own
     ).checkpoint()
 
 
-def _verdicts(found: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
-    """Per row with spans: the spans whose secret is held by few enough owners and repositories."""
-    each = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    held = each.select(F.col("span.secret").alias("secret"), "owner", "repository").distinct()
+def _verdicts(found: DataFrame, holders: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
+    """Per row with spans: the spans whose secret few enough owners and repositories of ``holders`` have."""
+    each = found.select("row", F.explode("spans").alias("span"))
+    held = holders.select("repository", "owner", F.explode("spans.secret").alias("secret")).distinct()
     by_owner = held.groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("secret").agg(
         F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories")
@@ -161,7 +161,7 @@ def scan_secrets(
         for order, kind in enumerate(KINDS)
     }
     live = F.coalesce(F.col("live"), F.array().cast("array<struct<start:int,kind:int,end:int>>"))
-    return found.join(_verdicts(found, max_owners, max_repositories), "row", "left").select(
+    return found.join(_verdicts(found, found, max_owners, max_repositories), "row", "left").select(
         "doc_id",
         *[value.alias(name) for name, value in counts.items()],
         F.sha2(_told(base), 256).alias("base_sha256"),
@@ -180,9 +180,13 @@ def mask_secrets(
     owner_col: str = "source",
     max_owners: int = 2,
     max_repositories: int = 10,
+    more_holders: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with every live-looking secret in its texts replaced by ``[SECRET]``.
 
+    ``more_holders`` are further rows with the same columns, whose owners and repositories count, too:
+    where copies of a text were dropped from ``df``, they show which secrets are copied examples.
+
     Each text stays with its own spans throughout, so rows may have null or
     repeated ids. Rows without live secrets pass through unchanged, and so do
     all other columns.
@@ -200,7 +204,12 @@ def mask_secrets(
     found = rows.select(
         "row", F.col(given[repository_col]).alias("repository"), F.col(given[owner_col]).alias("owner"), "spans"
     )
-    live = _verdicts(found, max_owners, max_repositories).where(F.size("live") > 0).select("row", "live")
+    holders = found
+    if more_holders is not None:
+        more = picked(more_holders, text=text_col, repository=repository_col, owner=owner_col)
+        spans = _spans(F.coalesce(F.col("text").cast("string"), F.lit("")))
+        holders = found.drop("row").unionByName(more.select("repository", "owner", spans.alias("spans")))
+    live = _verdicts(found, holders, max_owners, max_repositories).where(F.size("live") > 0).select("row", "live")
     text = F.col(given[text_col])
     masked = F.when(F.col("live").isNull(), text).otherwise(_masked(text, F.col("live")))
     return rows.join(live, "row", "left").select(
