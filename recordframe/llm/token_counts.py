@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import ahocorasick
 import numpy as np
@@ -37,8 +38,14 @@ class Vocabulary:
     unknown: int = 0
 
     @classmethod
-    def from_sentencepiece(cls, path: str) -> Vocabulary:
-        """The ordinary pieces of a SentencePiece model file, and its unknown piece first."""
+    def from_sentencepiece(cls, path: str, ranked: bool = False) -> Vocabulary:
+        """The ordinary pieces of a SentencePiece model file, and its unknown piece first.
+
+        A unigram file holds log probabilities. A BPE file holds the order in which
+        pieces were merged instead, the most frequent first; with ``ranked``, Zipf's
+        law turns that order into log probabilities: the piece at place r is taken
+        to be 1/r times as frequent as the first.
+        """
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -48,7 +55,11 @@ class Vocabulary:
             for i in range(model.get_piece_size())
             if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))
         ]
-        return cls(((model.id_to_piece(unknown), model.get_score(unknown)), *ordinary), 0)
+        if ranked:
+            ordinary.sort(key=lambda piece: -piece[1])
+            total = log(sum(1 / place for place in range(1, len(ordinary) + 1)))
+            ordinary = [(piece, -log(place) - total) for place, (piece, _) in enumerate(ordinary, 1)]
+        return cls(((model.id_to_piece(unknown), min(score for _, score in ordinary)), *ordinary), 0)
 
 
 class PieceCounter:
@@ -60,6 +71,7 @@ class PieceCounter:
             self._automaton.add_word(piece, (len(piece), score, number == vocabulary.unknown))
         self._automaton.make_automaton()
         self._unknown_score = min(score for _, score in vocabulary.pieces) - UNKNOWN_PENALTY
+        self._longest = max(len(piece) for piece, _ in vocabulary.pieces)
 
     def count(self, word: str) -> int:
         """The number of pieces of a word, which gets a word-start mark unless it has one.
@@ -70,25 +82,37 @@ class PieceCounter:
         return sum(self._count(WORD_START + part) for part in (first, *rest))
 
     def _count(self, word: str) -> int:
-        """The pieces of a marked word; neighbouring unknown characters are one piece."""
-        size = len(word)
-        matches: list[list] = [[] for _ in range(size + 1)]
-        for last, match in self._automaton.iter(word):
-            matches[last + 1].append(match)
+        """The pieces of a marked word; neighbouring unknown characters are one piece.
+
+        Only as many positions are kept as the longest piece reaches back.
+        """
+        room = self._longest + 1
         # Per position: best score, pieces so far, and whether the last piece is unknown.
-        best, count, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
-        for end in range(1, size + 1):
-            candidates = sorted(matches[end], key=lambda match: -match[0])
-            if not candidates or candidates[-1][0] != 1:
-                candidates.append((1, self._unknown_score, True))
+        best, count, unknown = [0.0] * room, [0] * room, [False] * room
+        done, matches = 0, []
+
+        def settle(end: int) -> None:
+            matches.sort(key=lambda match: -match[0])
+            if not matches or matches[-1][0] != 1:
+                matches.append((1, self._unknown_score, True))
             top = None
-            for length, score, is_unknown in candidates:
-                total = score + best[end - length]
+            for length, score, is_unknown in matches:
+                total = score + best[(end - length) % room]
                 if top is None or total > top:
-                    top, start, own = total, end - length, is_unknown
-            best[end], unknown[end] = top, own
-            count[end] = count[start] + (not (own and unknown[start]))
-        return count[size]
+                    top, start, own = total, (end - length) % room, is_unknown
+            pieces_there = count[start] + (not (own and unknown[start]))
+            best[end % room], count[end % room], unknown[end % room] = top, pieces_there, own
+            matches.clear()
+
+        for last, match in self._automaton.iter(word):
+            while done < last:
+                done += 1
+                settle(done)
+            matches.append(match)
+        while done < len(word):
+            done += 1
+            settle(done)
+        return count[len(word) % room]
 
 
 def count_tokens(
@@ -135,5 +159,5 @@ def count_tokens(
 
 def documents_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of every document under a public 32,000-piece vocabulary."""
-    vocabulary = Vocabulary.from_sentencepiece(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = Vocabulary.from_sentencepiece(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ranked=True)
     return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary)
