@@ -28,7 +28,12 @@ DIMENSIONS = 16
 SAMPLE_ROWS = 2_000
 
 
-def subwords(word: str) -> list[int]:
+def subwords(text: str) -> list[int]:
+    """The subwords of all words of a text, which are separated by white space of any kind."""
+    return [bucket for word in text.split() for bucket in _word_subwords(word)]
+
+
+def _word_subwords(word: str) -> list[int]:
     """Hash buckets of a word's letters and of its n-grams of two to four characters, edges included."""
     letters = "".join(c for c in word.lower() if c.isalpha())
     if not letters:
@@ -58,7 +63,7 @@ class LanguageModel:
 
 def _bags(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per text, its distinct subword buckets and how often each occurs."""
-    known = cache(subwords)
+    known = cache(_word_subwords)
     found = ([bucket for word in text.split() for bucket in known(word)] for text in texts)
     return [np.unique(np.array(row, np.int64), return_counts=True) for row in found]
 
@@ -111,13 +116,17 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.
 
 
 def fit(df: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Train on about ``sample_rows`` labelled rows, drawn evenly by a hash of their text."""
+    """Train on about ``sample_rows`` labelled rows, drawn evenly by a hash of their text.
+
+    Without a labelled text that has a letter, the model knows no language.
+    """
     rows = picked(df, text=text_col, label=label_col).dropna()
     share = min(1.0, sample_rows / max(1, rows.count()))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = rows.where(drawn).limit(2 * sample_rows).toPandas()
+    sample = sample[[any(map(str.isalpha, text)) for text in sample["text"]]]
     if sample.empty:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0))
     return train(sample["text"].tolist(), sample["label"].tolist())
 
 
@@ -127,9 +136,15 @@ def identify(
     """One row per input row: ``lang_pred``, its probability ``score``, and ``accepted``.
 
     ``accepted`` is false where the score is below the model's calibrated bound.
-    A null text, or one without a letter, gives ``und`` with score 0. Repeated
-    rows and null ids each give a row; other columns are ignored.
+    A null text, or one without a letter, gives ``und`` with score 0, and so does every
+    text if the model knows no language. Repeated rows and null ids each give a row;
+    other columns are ignored.
     """
+    texts = picked(df, doc_id=id_col, text=text_col).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    if not model.languages:
+        return texts.select(
+            "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted")
+        )
     shared = df.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +187,6 @@ def identify(
                     names=["doc_id", "lang_pred", "score", "accepted"],
                 )
 
-    texts = picked(df, doc_id=id_col, text=text_col).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double, accepted boolean")
 
 
