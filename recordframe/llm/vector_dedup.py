@@ -6,9 +6,10 @@ stored as one short code per subspace. A query looks up its distance to each
 coded vector in small tables, and only vectors that may be near enough are
 compared exactly.
 
-Nothing is lost on the way: a query probes every cell that can hold a vector
-within reach (the boundary to that cell is near enough), and a coded distance
-rules a vector out only by more than the vector's own coding error.
+A query probes the nearest cells among those that can hold a vector within reach (the
+boundary to that cell is near enough). Nothing is lost within them: a coded distance
+rules a vector out only by more than the vector's own coding error. With all cells
+probed the search is exact, but its work grows with the square of the input.
 
 Equal vectors are searched once. A task holds a bounded part of one cell while
 the queries stream past it.
@@ -34,6 +35,8 @@ VECTORS_PER_CELL = 2_000
 MOST_CELLS = 1_024
 PART_ROWS = 4_096
 SUBSPACES, CODES = 8, 32
+# Cells that a query looks into.
+PROBES = 8
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -91,13 +94,16 @@ class Index:
             total += table[:, codes[:, i]]
         return np.sqrt(total)
 
-    def probed(self, vectors: np.ndarray, reach: float) -> np.ndarray:
-        """For each vector and cell, whether the cell can hold a vector within ``reach``."""
+    def probed(self, vectors: np.ndarray, reach: float, most: int | None = None) -> np.ndarray:
+        """For each vector and cell, whether the cell can hold a vector within ``reach`` and is among the ``most`` nearest."""
         away = _squared_distances(vectors, self.centres)
         home = away.argmin(axis=1)
         between = np.sqrt(_squared_distances(self.centres[home], self.centres))
         beyond = away - away[np.arange(len(vectors)), home][:, None]
-        return beyond <= 2 * reach * between + 1e-6
+        possible = beyond <= 2 * reach * between + 1e-6
+        if most is None or most >= len(self.centres):
+            return possible
+        return possible & (away <= np.partition(away, most - 1, axis=1)[:, most - 1 : most])
 
     def _parts(self, rest: np.ndarray) -> list[np.ndarray]:
         return np.array_split(rest, len(self.codebooks), axis=1)
@@ -110,7 +116,7 @@ def _units(values: pa.Array) -> np.ndarray:
     return flat / np.sqrt(np.square(flat).sum(axis=1, keepdims=True))
 
 
-def _dealt(shared, reach: float):
+def _dealt(shared, reach: float, probes: int | None):
     """Each vector once as a member of its cell and once as a query for every part it must see."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +128,7 @@ def _dealt(shared, reach: float):
                 units = _units(batch.column("vector"))
                 home = _nearest(units, centres)
                 own_part = np.asarray(batch.column("rep")) % parts[home]
-                query, cell = np.nonzero(index.probed(units, reach))
+                query, cell = np.nonzero(index.probed(units, reach, probes))
                 repeats = parts[cell]
                 part = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
                 rows = np.concatenate([np.arange(len(units)), np.repeat(query, repeats)])
@@ -222,6 +228,7 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     sample_rows: int = SAMPLE_ROWS,
+    probes: int | None = PROBES,
 ) -> DataFrame:
     """One row per input row: ``n_links``, ``component_id`` and ``kept``.
 
@@ -231,7 +238,8 @@ def near_duplicate_vectors(
     and the row that bears it is kept. Vectors that are null, empty, zero, or
     hold a null or non-finite component, and rows with a null id, are linked
     with nothing. All vectors must have one length. The index is fitted on about
-    ``sample_rows`` vectors and holds every vector.
+    ``sample_rows`` vectors and holds every vector. Each vector is compared with those in the
+    ``probes`` cells nearest to it; None searches all cells and misses no link.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -269,7 +277,7 @@ def near_duplicate_vectors(
 
     reach = math.sqrt(max(0.0, 2 - 2 * least_cosine))
     dealt = classes.mapInArrow(
-        _dealt(shared, reach),
+        _dealt(shared, reach, probes),
         "label bigint, cell int, part int, is_query boolean, rep bigint, copies bigint, vector array<double>",
     )
     found = (
