@@ -1,18 +1,19 @@
-"""Passages that occur twice anywhere in a corpus, found by counting hashes.
+"""Passages that occur twice anywhere in a corpus, found by a radix sort of limited depth.
 
-Only whether two windows of ``length`` bytes are equal matters, not their
-order. Hashes of parts and of runs of windows settle most of them, and a window
-leaves as soon as its group has no other member:
+Suffixes need not be sorted beyond the ``length`` bytes that make a passage, and
+only equality of such windows matters. Most windows are settled before the sort:
 
 1. Each window of ``length`` bytes is stood for by one of its shorter grams,
    the one with the least hash. Equal windows have equal grams at equal places,
    so a window whose gram occurs once occurs once itself.
 2. Neighbouring windows with one gram form a run. A run whose whole text
    occurs again is repeated as a whole.
-3. Only for the rest, at the edges of repeated passages, single windows are
-   compared. Equal groups now are exactly the repeated windows.
+3. Only the rest, at the edges of repeated passages, is sorted window by window,
+   the leading block of bytes first. After each pass the windows that are alone in
+   their group leave. The groups of the last pass are exactly the repeated windows.
 
-Every pass shuffles hashes and counts them; no group is collected.
+Every pass shuffles hashes and counts them; no group is collected. Equal runs and
+windows agree in two hashes of 64 bits, each over its own part of their bytes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from recordframe.llm.units import text_bytes, text_slices
 from recordframe.session import ensure_checkpoint_dir, new_output_path
 
 _SLICE = 2 << 20
+# Blocks of bytes by which windows are sorted, one in each pass.
+BLOCKS = 2
+# Values found in more than this share of all rows are frequent; there are fewer than 10,000 of them.
+FREQUENT_SHARE = 1e-4
 
 
 class Runs:
@@ -41,7 +46,7 @@ class Runs:
         self.hashed = SubstringHasher(self.raw)
         gram = length * 3 // 4
         self.starts = self.counts = self.owner = np.zeros(0, np.int64)
-        self.keys = self.contexts = np.zeros(0, np.int64)
+        self.keys = np.zeros(0, np.int64)
         if len(self.raw) < length:
             return
         value = self.hashed(np.arange(len(self.raw) - gram + 1), gram)
@@ -60,7 +65,12 @@ class Runs:
         self.starts, self.counts = windows[first], np.diff(first, append=len(windows))
         self.owner = np.searchsorted(self.offsets, self.starts, side="right") - 1
         self.keys = value[self.starts].view(np.int64)
-        self.contexts = self.hashed(self.starts, self.counts - 1 + length).view(np.int64)
+
+    def contexts(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of both halves of the given runs' texts."""
+        starts, sizes = self.starts[at], self.counts[at] - 1 + length
+        half = sizes // 2
+        return self.hashed(starts, half).view(np.int64), self.hashed(starts + half, sizes - half).view(np.int64)
 
 
 def _batch(schema: list[tuple[str, pa.DataType]], *columns) -> pa.RecordBatch:
@@ -69,7 +79,7 @@ def _batch(schema: list[tuple[str, pa.DataType]], *columns) -> pa.RecordBatch:
 
 
 def _read_keys(length: int):
-    schema = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("sha256", pa.string()), ("keys", pa.list_(pa.int64()))]
+    schema = [("row", pa.int64()), ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("sha256", pa.string()), ("keys", pa.list_(pa.int64()))]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,13 +92,14 @@ def _read_keys(length: int):
                     for a, b in zip(runs.offsets[:-1], runs.offsets[1:], strict=True)
                 ]
                 keys = pa.ListArray.from_arrays(edges, pa.array(runs.keys))
-                yield _batch(schema, part.column("doc_id"), sizes, digests, keys)
+                yield _batch(schema, part.column("row"), part.column("doc_id"), sizes, digests, keys)
 
     return read
 
 
 def _read_contexts(length: int):
-    schema = [("doc_id", pa.int64()), ("key", pa.int64()), ("context", pa.int64()), ("start", pa.int64()), ("windows", pa.int64())]
+    names = ["row", "key", "head", "tail", "start", "windows"]
+    schema = [(name, pa.int64()) for name in names]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +115,9 @@ def _read_contexts(length: int):
                 owner = runs.owner[at]
                 yield _batch(
                     schema,
-                    part.column("doc_id").take(pa.array(owner)),
+                    part.column("row").take(pa.array(owner)),
                     runs.keys[at],
-                    runs.contexts[at],
+                    *runs.contexts(at, length),
                     runs.starts[at] - runs.offsets[owner],
                     runs.counts[at],
                 )
@@ -114,8 +125,15 @@ def _read_contexts(length: int):
     return read
 
 
+def _blocks() -> list[str]:
+    """The columns that hold the hashes of a window's blocks, the leading block first."""
+    return [f"block{k}" for k in range(BLOCKS)]
+
+
 def _read_windows(length: int):
-    schema = [("doc_id", pa.int64()), ("start", pa.int64()), ("window", pa.int64()), ("open", pa.bool_())]
+    edges = np.arange(BLOCKS + 1) * length // BLOCKS
+    schema = [("row", pa.int64()), ("start", pa.int64()), ("open", pa.bool_())]
+    schema += [(name, pa.int64()) for name in _blocks()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,15 +144,16 @@ def _read_windows(length: int):
                 ahead = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 row, start, is_open = (np.repeat(c, count) for c in (row, start, is_open))
                 start = start + ahead
-                hashes = SubstringHasher(raw)(offsets[row] + start, length).view(np.int64)
-                yield _batch(schema, part.column("doc_id").take(pa.array(row)), start, hashes, is_open.astype(bool))
+                hashed, at = SubstringHasher(raw), offsets[row] + start
+                blocks = [hashed(at + a, b - a).view(np.int64) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                yield _batch(schema, part.column("row").take(pa.array(row)), start, is_open.astype(bool), *blocks)
 
     return read
 
 
 def _cut(length: int):
     schema = [
-        ("doc_id", pa.int64()),
+        ("row", pa.int64()),
         ("n_removed", pa.int64()),
         ("kept_sha256", pa.string()),
         ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -155,11 +174,26 @@ def _cut(length: int):
                     edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
                     removed = [{"start": a, "end": b} for a, b in edges.tolist()]
                     rows.append((int(gone.sum()), hashlib.sha256(text[~gone]).hexdigest(), removed))
-                yield _batch(schema, part.column("doc_id"), *zip(*rows, strict=True))
+                yield _batch(schema, part.column("row"), *zip(*rows, strict=True))
 
     return cut
 
 
+def _occurring_again(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The rows whose values in the named columns, taken together, occur in another row as well.
+
+    Rows with frequent values are found where they are, for these values are few enough
+    to be sent to every task; only the others are shuffled by value. ``rows`` is read several times.
+    """
+    times = rows.groupBy(*names).count().where("count > 1")
+    many = int(rows.count() * FREQUENT_SHARE) + 1
+    frequent = F.broadcast(times.where(F.col("count") > many).select(*names))
+    others = times.where(F.col("count") <= many).select(*names)
+    return rows.join(frequent, names, "left_semi").union(
+        rows.join(frequent, names, "left_anti").join(others, names, "left_semi")
+    )
+
+
 def remove_repeated_passages(
     df: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -169,60 +203,68 @@ def remove_repeated_passages(
     around it also starts at another place of any text, the same text included.
     ``n_bytes``, ``n_removed`` and ``n_spans`` count the bytes, those covered and
     the ranges; ``kept_sha256`` is the SHA-256 of the bytes left. Null texts are
-    empty. Ids are distinct whole numbers; a row with a null id loses nothing.
+    empty. Ids are whole numbers or null; rows that share an id are still texts of their own.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    texts = picked(df, doc_id=id_col, text=text_col).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = picked(df, doc_id=id_col, text=text_col).select(
+        F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row"),
+        F.col("doc_id").cast("long"),
+        F.col("text").cast("string"),
+    )
     read = texts.mapInArrow(
-        _read_keys(length), "doc_id bigint, n_bytes bigint, sha256 string, keys array<bigint>"
+        _read_keys(length), "row bigint, doc_id bigint, n_bytes bigint, sha256 string, keys array<bigint>"
     ).checkpoint()
 
-    grams = read.select("doc_id", F.explode("keys").alias("key"))
-    repeated = grams.groupBy("key").count().where("count > 1").select("key")
-    wanted = grams.join(repeated, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    grams = read.select("row", F.explode("keys").alias("key"))
+    wanted = _occurring_again(grams, ["key"]).groupBy("row").agg(F.collect_set("key").alias("keys"))
     # Texts take up far less room in a compressed table than in a checkpoint.
     path = new_output_path(df.sparkSession, "texts-with-repeats")
-    texts.join(wanted, "doc_id").write.parquet(path, compression="zstd")
+    texts.select("row", "text").join(wanted, "row").write.parquet(path, compression="zstd")
     work = df.sparkSession.read.parquet(path)
 
     runs = work.mapInArrow(
-        _read_contexts(length), "doc_id bigint, key bigint, context bigint, start bigint, windows bigint"
+        _read_contexts(length), "row bigint, key bigint, head bigint, tail bigint, start bigint, windows bigint"
     ).checkpoint()
-    place = F.struct("doc_id", "start", "windows")
-    contexts = runs.groupBy("key", "context").agg(F.count("*").alias("times"), F.min(place).alias("place"))
-    mixed_keys = contexts.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1").select("key")
+    context = ["key", "head", "tail"]
+    place = F.struct("row", "start", "windows")
+    contexts = runs.groupBy(*context).agg(F.count("*").alias("times"), F.min(place).alias("place")).checkpoint()
     compared = (
-        contexts.join(mixed_keys, "key")
-        .select("place.doc_id", F.struct("place.start", "place.windows", (F.col("times") == 1).alias("open")).alias("run"))
-        .groupBy("doc_id")
+        _occurring_again(contexts, ["key"])
+        .select("place.row", F.struct("place.start", "place.windows", (F.col("times") == 1).alias("open")).alias("run"))
+        .groupBy("row")
         .agg(F.collect_list("run").alias("runs"))
     )
+    blocks = _blocks()
     windows = (
-        work.select("doc_id", "text")
-        .join(compared, "doc_id")
-        .mapInArrow(_read_windows(length), "doc_id bigint, start bigint, window bigint, open boolean")
+        work.select("row", "text")
+        .dropDuplicates(["row"])
+        .join(compared, "row")
+        .mapInArrow(
+            _read_windows(length), "row bigint, start bigint, open boolean, " + ", ".join(f"{b} bigint" for b in blocks)
+        )
         .checkpoint()
     )
-    again = windows.groupBy("window").count().where("count > 1").select("window")
-    single = windows.where("open").join(again, "window").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
-    full = runs.join(contexts.where("times > 1").select("key", "context"), ["key", "context"])
+    for depth in range(1, BLOCKS + 1):
+        windows = _occurring_again(windows, blocks[:depth]).checkpoint()
+    single = windows.where("open").select("row", "start", F.lit(1).cast("long").alias("windows"))
     cut = (
-        full.select("doc_id", "start", "windows")
+        _occurring_again(runs, context)
+        .select("row", "start", "windows")
         .union(single)
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     )
     ranges = "array<struct<start:bigint,end:bigint>>"
     changed = (
-        work.select("doc_id", "text")
-        .join(cut, "doc_id")
-        .mapInArrow(_cut(length), f"doc_id bigint, n_removed bigint, kept_sha256 string, removed {ranges}")
-        .dropDuplicates(["doc_id"])
+        work.select("row", "text")
+        .join(cut, "row")
+        .mapInArrow(_cut(length), f"row bigint, n_removed bigint, kept_sha256 string, removed {ranges}")
+        .dropDuplicates(["row"])
     )
     removed = F.coalesce("removed", F.array().cast(ranges))
     return (
-        read.select("doc_id", "n_bytes", "sha256")
-        .join(changed, "doc_id", "left")
+        read.select("row", "doc_id", "n_bytes", "sha256")
+        .join(changed, "row", "left")
         .select(
             "doc_id",
             "n_bytes",
