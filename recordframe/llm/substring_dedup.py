@@ -1,19 +1,18 @@
-"""Passages that occur twice anywhere in a corpus, found by a radix sort of limited depth.
+"""Passages that occur twice anywhere in a corpus, found by counting hashes.
 
-Suffixes need not be sorted beyond the ``length`` bytes that make a passage, and
-only equality of such windows matters. Most windows are settled before the sort:
+Only whether two windows of ``length`` bytes are equal matters, not their order.
+Hashes of parts and of runs of windows settle most of them:
 
 1. Each window of ``length`` bytes is stood for by one of its shorter grams,
    the one with the least hash. Equal windows have equal grams at equal places,
    so a window whose gram occurs once occurs once itself.
 2. Neighbouring windows with one gram form a run. A run whose whole text
    occurs again is repeated as a whole.
-3. Only the rest, at the edges of repeated passages, is sorted window by window,
-   the leading block of bytes first. After each pass the windows that are alone in
-   their group leave. The groups of the last pass are exactly the repeated windows.
+3. Only for the rest, at the edges of repeated passages, single windows are
+   compared. Equal groups now are exactly the repeated windows.
 
-Every pass shuffles hashes and counts them; no group is collected. Equal runs and
-windows agree in two hashes of 64 bits, each over its own part of their bytes.
+Every pass shuffles hashes and counts them; no group is collected. Equal windows agree
+in two hashes of 64 bits, one for each block; equal runs in that of the gram and that of the whole run.
 """
 
 from __future__ import annotations
@@ -32,10 +31,8 @@ from recordframe.llm.units import text_bytes, text_slices
 from recordframe.session import ensure_checkpoint_dir, new_output_path
 
 _SLICE = 2 << 20
-# Blocks of bytes by which windows are sorted, one in each pass.
+# Blocks of a window that are hashed on their own.
 BLOCKS = 2
-# Values found in more than this share of all rows are frequent; there are fewer than 10,000 of them.
-FREQUENT_SHARE = 1e-4
 
 
 class Runs:
@@ -66,11 +63,9 @@ class Runs:
         self.owner = np.searchsorted(self.offsets, self.starts, side="right") - 1
         self.keys = value[self.starts].view(np.int64)
 
-    def contexts(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of both halves of the given runs' texts."""
-        starts, sizes = self.starts[at], self.counts[at] - 1 + length
-        half = sizes // 2
-        return self.hashed(starts, half).view(np.int64), self.hashed(starts + half, sizes - half).view(np.int64)
+    def contexts(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the given runs' whole texts."""
+        return self.hashed(self.starts[at], self.counts[at] - 1 + length).view(np.int64)
 
 
 def _batch(schema: list[tuple[str, pa.DataType]], *columns) -> pa.RecordBatch:
@@ -98,7 +93,7 @@ def _read_keys(length: int):
 
 
 def _read_contexts(length: int):
-    names = ["row", "key", "head", "tail", "start", "windows"]
+    names = ["row", "key", "context", "start", "windows"]
     schema = [(name, pa.int64()) for name in names]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +112,7 @@ def _read_contexts(length: int):
                     schema,
                     part.column("row").take(pa.array(owner)),
                     runs.keys[at],
-                    *runs.contexts(at, length),
+                    runs.contexts(at, length),
                     runs.starts[at] - runs.offsets[owner],
                     runs.counts[at],
                 )
@@ -167,6 +162,8 @@ def _cut(length: int):
                 for row, runs in enumerate(part.column("runs")):
                     starts, counts = (np.asarray(runs.values.field(name)) for name in ("start", "windows"))
                     text = raw[offsets[row] : offsets[row + 1]]
+                    inside = starts + counts - 1 + length <= len(text)
+                    starts, counts = starts[inside], counts[inside]
                     change = np.zeros(len(text) + 1, np.int64)
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + counts - 1 + length, -1)
@@ -179,21 +176,6 @@ def _cut(length: int):
     return cut
 
 
-def _occurring_again(rows: DataFrame, names: list[str]) -> DataFrame:
-    """The rows whose values in the named columns, taken together, occur in another row as well.
-
-    Rows with frequent values are found where they are, for these values are few enough
-    to be sent to every task; only the others are shuffled by value. ``rows`` is read several times.
-    """
-    times = rows.groupBy(*names).count().where("count > 1")
-    many = int(rows.count() * FREQUENT_SHARE) + 1
-    frequent = F.broadcast(times.where(F.col("count") > many).select(*names))
-    others = times.where(F.col("count") <= many).select(*names)
-    return rows.join(frequent, names, "left_semi").union(
-        rows.join(frequent, names, "left_anti").join(others, names, "left_semi")
-    )
-
-
 def remove_repeated_passages(
     df: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -206,30 +188,31 @@ def remove_repeated_passages(
     empty. Ids are whole numbers or null; rows that share an id are still texts of their own.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    texts = picked(df, doc_id=id_col, text=text_col).select(
-        F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row"),
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
-    )
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    # Numbers near the id take up less room than a plain hash; a few bits keep texts under one id apart.
+    mark = F.xxhash64(doc_id, text)
+    row = F.coalesce(F.shiftleft(doc_id, 16).bitwiseOR(mark.bitwiseAND(F.lit(0xFFFF))), mark)
+    texts = picked(df, doc_id=id_col, text=text_col).select(row.alias("row"), doc_id.alias("doc_id"), text.alias("text"))
     read = texts.mapInArrow(
         _read_keys(length), "row bigint, doc_id bigint, n_bytes bigint, sha256 string, keys array<bigint>"
     ).checkpoint()
 
     grams = read.select("row", F.explode("keys").alias("key"))
-    wanted = _occurring_again(grams, ["key"]).groupBy("row").agg(F.collect_set("key").alias("keys"))
+    repeated = grams.groupBy("key").count().where("count > 1").select("key")
+    wanted = grams.join(repeated, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
     # Texts take up far less room in a compressed table than in a checkpoint.
     path = new_output_path(df.sparkSession, "texts-with-repeats")
     texts.select("row", "text").join(wanted, "row").write.parquet(path, compression="zstd")
     work = df.sparkSession.read.parquet(path)
 
     runs = work.mapInArrow(
-        _read_contexts(length), "row bigint, key bigint, head bigint, tail bigint, start bigint, windows bigint"
+        _read_contexts(length), "row bigint, key bigint, context bigint, start bigint, windows bigint"
     ).checkpoint()
-    context = ["key", "head", "tail"]
     place = F.struct("row", "start", "windows")
-    contexts = runs.groupBy(*context).agg(F.count("*").alias("times"), F.min(place).alias("place")).checkpoint()
+    contexts = runs.groupBy("key", "context").agg(F.count("*").alias("times"), F.min(place).alias("place"))
+    mixed_keys = contexts.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1").select("key")
     compared = (
-        _occurring_again(contexts, ["key"])
+        contexts.join(mixed_keys, "key")
         .select("place.row", F.struct("place.start", "place.windows", (F.col("times") == 1).alias("open")).alias("run"))
         .groupBy("row")
         .agg(F.collect_list("run").alias("runs"))
@@ -237,19 +220,17 @@ def remove_repeated_passages(
     blocks = _blocks()
     windows = (
         work.select("row", "text")
-        .dropDuplicates(["row"])
         .join(compared, "row")
         .mapInArrow(
             _read_windows(length), "row bigint, start bigint, open boolean, " + ", ".join(f"{b} bigint" for b in blocks)
         )
         .checkpoint()
     )
-    for depth in range(1, BLOCKS + 1):
-        windows = _occurring_again(windows, blocks[:depth]).checkpoint()
-    single = windows.where("open").select("row", "start", F.lit(1).cast("long").alias("windows"))
+    again = windows.groupBy(*blocks).count().where("count > 1").select(*blocks)
+    single = windows.where("open").join(again, blocks).select("row", "start", F.lit(1).cast("long").alias("windows"))
+    full = runs.join(contexts.where("times > 1").select("key", "context"), ["key", "context"])
     cut = (
-        _occurring_again(runs, context)
-        .select("row", "start", "windows")
+        full.select("row", "start", "windows")
         .union(single)
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
