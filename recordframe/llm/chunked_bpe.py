@@ -1,11 +1,12 @@
 """BPE encoding and decoding that reuses chunks of text shared between documents.
 
-Texts are cut where a rolling hash of the last bytes hits a fixed pattern, so
-that a passage is cut alike wherever it stands. A cut inside a word would
-change the tokens at the join; it is repaired by moving it to the next word
-start, from which on the tokens of both sides agree with those of the whole
-text. Each distinct chunk is encoded once and its result is reused. New chunks
-are put together from their words, of which most are known as well.
+Texts are cut into chunks where a rolling hash of the last bytes hits a fixed
+pattern, so that a passage is cut alike wherever it stands, and each distinct
+chunk is encoded once. A cut inside a word splits that word's tokens wrongly.
+Such a join is repaired: the text around it is encoded again, from the last
+place before the cut to the first one after it where the tokens of the chunks
+agree with those of the whole text, be that several chunks away. These places
+are the starts of units (see units.py), where every tokenizer in question ends a piece.
 """
 
 from __future__ import annotations
@@ -38,16 +39,30 @@ _OUT = pa.schema(
 )
 
 
-def chunk_starts(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray, mean_bytes: int = CHUNK_BYTES) -> np.ndarray:
-    """Positions at which a chunk starts: text starts, and the first word start after each hit of the rolling hash."""
+def chunk_starts(raw: np.ndarray, offsets: np.ndarray, mean_bytes: int) -> np.ndarray:
+    """Positions at which a chunk starts: text starts, and characters that follow a hit of the rolling hash.
+
+    A hit close behind another one does not count, so that monotonous text makes no tiny chunks.
+    """
+    texts = offsets[:-1][np.diff(offsets) > 0]
     if not len(raw):
-        return words
+        return texts
     rolling, gear = np.zeros(len(raw), np.uint32), _GEAR[raw]
     for back in range(min(_WINDOW, len(raw))):
         rolling[back:] += gear[: len(raw) - back] << np.uint32(2 * back)
     hits = np.flatnonzero(rolling < np.uint32((1 << 32) // mean_bytes)) + 1
-    moved = np.searchsorted(words, hits)
-    return np.union1d(words[moved[moved < len(words)]], offsets[:-1][np.diff(offsets) > 0])
+    hits = hits[np.diff(hits, prepend=-mean_bytes) > mean_bytes // 8]
+    for _ in range(3):  # a character has at most three bytes after its first
+        hits = hits[hits < len(raw)]
+        hits = hits + ((raw[hits] & 0xC0) == 0x80)
+    return np.union1d(hits[hits < len(raw)], texts)
+
+
+def repaired_joins(starts: np.ndarray, units: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of each stretch to encode again: the units that chunk starts cut in two."""
+    at = np.searchsorted(units, starts, side="right")
+    cut = np.unique(at[units[at - 1] != starts])
+    return units[cut - 1], np.append(units, size)[cut]
 
 
 class _Strings:
@@ -83,13 +98,14 @@ def _spans(joined: np.ndarray, ends: np.ndarray, edges: np.ndarray) -> Iterator[
 class ChunkEncoder:
     """Ids and tokens of texts as space-separated strings, computed once per distinct chunk."""
 
-    def __init__(self, tokenizer_path: str):
+    def __init__(self, tokenizer_path: str, mean_bytes: int = CHUNK_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._mean_bytes = mean_bytes
         self._word_ids, self._word_tokens = _Strings(), _Strings()
         self._chunk_ids, self._chunk_tokens = _Strings(), _Strings()
 
@@ -102,10 +118,12 @@ class ChunkEncoder:
             self._word_tokens.extend([f"{text} ".encode() if row else b"" for text, row in zip(decoded, ids, strict=True)])
 
         def encode_chunks(chunks: list[bytes]) -> None:
+            # Three strings per chunk: its first unit, those between, and its last if it has several.
             raw, offsets = text_bytes(pa.array(chunks, pa.large_binary()).cast(pa.large_string()))
             starts = unit_starts(raw, offsets)
             numbers = self._words.numbers(pieces(raw, starts))
-            edges = np.searchsorted(starts, offsets)
+            first, end = np.searchsorted(starts, offsets)[:-1], np.searchsorted(starts, offsets)[1:]
+            edges = np.append(np.stack([first, first + 1, np.maximum(first + 1, end - 1)], axis=1).ravel(), len(starts))
             for words, kept in ((self._word_ids, self._chunk_ids), (self._word_tokens, self._chunk_tokens)):
                 kept.extend(list(_spans(*words.joined(numbers), edges)))
 
@@ -118,14 +136,30 @@ class ChunkEncoder:
             self._chunk_tokens.clear()
 
         self._words = UnitTable(encode_words, forget_words)
-        self._chunks = UnitTable(encode_chunks, forget_chunks, limit=20_000)
+        self._chunks = UnitTable(encode_chunks, forget_chunks, limit=40_000)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[bytes, bytes]]:
         """For each text its ids, and its decoded form, which joins the tokens by one space."""
         raw, offsets = text_bytes(texts)
-        starts = chunk_starts(raw, offsets, unit_starts(raw, offsets))
-        numbers = self._chunks.numbers(pieces(raw, starts))
-        edges = np.searchsorted(starts, offsets)
+        units, starts = unit_starts(raw, offsets), chunk_starts(raw, offsets, self._mean_bytes)
+        begin, end = repaired_joins(starts, units, len(raw))
+        again = pieces(raw, np.stack([begin, end], axis=1).ravel()).take(pa.array(np.arange(0, 2 * len(begin), 2)))
+        numbers = self._chunks.numbers(pa.concat_arrays([pieces(raw, starts), again]))
+
+        # Where the parts of each chunk lie, and which of them hold whole units.
+        ends = np.append(starts, len(raw))[1:]
+        second = np.minimum(np.append(units, len(raw))[np.searchsorted(units, starts, side="right")], ends)
+        last = units[np.searchsorted(units, ends) - 1]
+        whole_start = np.isin(starts, units, assume_unique=True)
+        whole_end = np.append(whole_start, True)[1:]
+        several = second < ends
+        parts = np.stack([starts, second, last], axis=1)
+        kept = np.stack([whole_start & (several | whole_end), last > second, several & whole_end], axis=1)
+        # A stretch encoded again is a single unit, so its first part is all of it.
+        items = np.concatenate([(3 * numbers[: len(starts), None] + np.arange(3))[kept], 3 * numbers[len(starts) :]])
+        places = np.concatenate([parts[kept], begin])
+        order = np.argsort(places, kind="stable")
+        numbers, edges = items[order], np.searchsorted(places[order], offsets)
         ids, tokens = self._chunk_ids.joined(numbers), self._chunk_tokens.joined(numbers)
         for one, other in zip(_spans(*ids, edges), _spans(*tokens, edges), strict=True):
             yield one[:-1], other[:-1]
