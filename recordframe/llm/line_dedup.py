@@ -31,6 +31,8 @@ MIN_BYTES = 30
 LONG_WORDS, LONG_BYTES = 50, 600
 # Lines with one segment in common that one task compares with those probing for it.
 BLOCK_LINES = 2_048
+# Numbers that document ids are folded to when texts are looked for; a task holds at most as many.
+SLOTS = 1 << 20
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
@@ -50,8 +52,8 @@ def _segments(lengths: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndar
     return found
 
 
-def segment_keys(hashed, starts: np.ndarray, lengths: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys and probe keys, a row per line.
+def segment_keys(hashed, starts: np.ndarray, lengths: np.ndarray, edits: int) -> np.ndarray:
+    """The keys that each line probes for, a row per line; its first ``edits + 1`` keys also index it.
 
     A probe covers lines as long as its own or up to ``edits`` shorter. Which
     substrings can match a segment follows from how many edits may lie before
@@ -61,15 +63,15 @@ def segment_keys(hashed, starts: np.ndarray, lengths: np.ndarray, edits: int) ->
     def key(at: np.ndarray, size: np.ndarray, segment: int, length: np.ndarray) -> np.ndarray:
         return mixed(hashed(starts + at, size) * MULTIPLIER + (length * (edits + 1) + segment).astype(np.uint64))
 
-    index = [key(at, size, i, lengths) for i, (at, size) in enumerate(_segments(lengths, edits))]
-    probes = []
+    keys = [key(at, size, i, lengths) for i, (at, size) in enumerate(_segments(lengths, edits))]
     for fewer in range(edits + 1):
         for i, (at, size) in enumerate(_segments(lengths - fewer, edits)):
             low, high = max(-i, fewer - (edits - i)), min(i, fewer + (edits - i))
             for shift in range(low, high + 1):
-                moved = np.clip(at + shift, 0, lengths - size)
-                probes.append(key(moved, size, i, lengths - fewer))
-    return np.stack(index, axis=1), np.stack(probes, axis=1)
+                if fewer or shift:
+                    moved = np.clip(at + shift, 0, lengths - size)
+                    keys.append(key(moved, size, i, lengths - fewer))
+    return np.stack(keys, axis=1)
 
 
 def neighbour_parities(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -136,7 +138,7 @@ def _line_table(edits: int):
                 once = np.zeros(len(ids), dtype=bool)
                 once[np.unique(ids, return_index=True)[1]] = True
                 keyed = np.flatnonzero(once & (lengths >= MIN_BYTES))
-                index, probes = segment_keys(hashed, starts[keyed], lengths[keyed], edits)
+                keys = segment_keys(hashed, starts[keyed], lengths[keyed], edits)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(pa.array(owner)),
@@ -145,10 +147,9 @@ def _line_table(edits: int):
                         pa.array(lengths, pa.int32()),
                         pa.array(neighbour_parities(raw, starts, lengths).view(np.int64)),
                         pa.array(long_lines(raw, starts, lengths)),
-                        _spread(index, keyed, len(ids)),
-                        _spread(probes, keyed, len(ids)),
+                        _spread(keys, keyed, len(ids)),
                     ],
-                    names=["doc_id", "line", "line_id", "size", "parities", "long", "index", "probes"],
+                    names=["doc_id", "line", "line_id", "size", "parities", "long", "keys"],
                 )
 
     return read
@@ -218,6 +219,18 @@ def _texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` stands in ``wanted``, and a few others.
+
+    Put before a join, this spares the shuffle most texts without a partner. Only
+    the slots that ids fall on are sent to all tasks. Their number is bounded: with
+    far more ids than ``SLOTS``, most texts pass and the join alone decides.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    taken = wanted.select(slot.alias("slot")).distinct()
+    return texts.join(F.broadcast(taken), slot == F.col("slot"), "left_semi")
+
+
 def _sharing_a_key(indexed: DataFrame, probing: DataFrame) -> DataFrame:
     """The join of both on ``key``; the indexed lines of a large group are dealt in blocks, which all its probes visit.
 
@@ -301,26 +314,25 @@ def repeated_lines(
     texts = _texts(df, id_col, text_col)
     lines = texts.mapInArrow(
         _line_table(edits),
-        "doc_id bigint, line int, line_id bigint, size int, parities bigint, long boolean, "
-        "index array<bigint>, probes array<bigint>",
+        "doc_id bigint, line int, line_id bigint, size int, parities bigint, long boolean, keys array<bigint>",
     ).checkpoint()
     key = ["line_id", "size", "parities", "long"]
     enough = F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
     distinct = (
         lines.groupBy(*key, "doc_id")
-        .agg(F.min("line").alias("line"), F.max("index").alias("index"), F.max("probes").alias("probes"))
+        .agg(F.min("line").alias("line"), F.max("keys").alias("keys"))
         .groupBy(*key)
         .agg(
             F.count("*").alias("documents"),
             F.min(F.struct("doc_id", "line")).alias("first"),
-            F.max("index").alias("index"),
-            F.max("probes").alias("probes"),
+            F.max("keys").alias("keys"),
         )
         .checkpoint()
     )
-    indexed = distinct.select(F.col("line_id").alias("a"), F.col("parities").alias("p"), F.explode("index").alias("key"))
+    index = F.slice("keys", 1, edits + 1)
+    indexed = distinct.select(F.col("line_id").alias("a"), F.col("parities").alias("p"), F.explode(index).alias("key"))
     probing = distinct.select(
-        F.col("line_id").alias("b"), F.col("parities").alias("q"), F.explode(F.array_distinct("probes")).alias("key")
+        F.col("line_id").alias("b"), F.col("parities").alias("q"), F.explode(F.array_distinct("keys")).alias("key")
     )
     candidates = (
         _sharing_a_key(indexed, probing)
@@ -335,8 +347,9 @@ def repeated_lines(
         .select("first.doc_id", F.struct("first.line", "line_id").alias("wanted"))
         .groupBy("doc_id")
         .agg(F.collect_list("wanted").alias("wanted"))
+        .checkpoint()
     )
-    folded = texts.join(wanted, "doc_id").mapInArrow(_wanted_lines, "line_id bigint, folded binary")
+    folded = likely_among(texts, wanted).join(wanted, "doc_id").mapInArrow(_wanted_lines, "line_id bigint, folded binary")
     near = (
         candidates.join(folded.toDF("a", "x"), "a")
         .join(folded.toDF("b", "y"), "b")
@@ -344,7 +357,7 @@ def repeated_lines(
         .checkpoint()
     )
     around = near.union(near.select("b", "a")).toDF("line_id", "partner")
-    known = distinct.drop("index", "probes").withColumn("enough", enough)
+    known = distinct.drop("keys").withColumn("enough", enough)
     repeated = _in_enough_documents(lines, known, around).checkpoint()
     firsts = distinct.select("line_id", "first")
     earlier = (
