@@ -2,37 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordframe.session import ensure_checkpoint_dir
 
 
-def _downwards(links: DataFrame) -> DataFrame:
-    """Each link once, from the larger node ``a`` to the smaller node ``b``."""
-    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node that has a link.
 
     ``links`` has columns ``a`` and ``b``. Each round connects every node's
     larger neighbours, and then its smaller ones, to the least node around it,
     until only stars are left; long chains shrink by halves. A round shuffles
-    the remaining links; no group of links is ever collected.
+    the remaining links twice, and never makes more of them; no group of links is ever collected.
+    What a round needs first, the least node around each, also tells whether it is needed at all.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges, before = _downwards(links).checkpoint(), None
+    # Each link leads from the larger node ``a`` to the smaller node ``b``.
+    downwards = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    edges = downwards.distinct().checkpoint()
+    both_ways = F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ("ab", "ba")])
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        around = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
-        least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = around.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        below = large.groupBy("a").agg(F.min("b").alias("m"))
-        moved = large.join(below, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        edges = _downwards(moved).checkpoint()
-    centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
+        around = edges.select(F.inline(both_ways)).groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most"))
+        around = around.checkpoint()
+        # In a star, a node with a smaller neighbour has no other one.
+        if not around.where("least < u and least < most").take(1):
+            return around.select(F.col("u").alias("node"), F.least("u", "least").alias("component"))
+        least = around.select(F.col("u").alias("b"), F.least("u", "least").alias("least"))
+        large = edges.join(least, "b").select("a", F.col("least").alias("b")).repartition("a").distinct()
+        small = large.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+        moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+        edges = small.select(moved.alias("a"), F.col("least").alias("b")).checkpoint()
