Language identification: hash each n-gram once for all new words (op9_language_id)

Symptom: identifying languages took 810 CPU seconds per GB of text, nearly all of it in Python.
Evidence: a profile of the prediction step showed most of its time in cutting every new word into about 25 n-grams and hashing them one by one, also when words differ only in case or punctuation.
Fix: new words are reduced to their letters, equal ones are scored once, and Arrow cuts and numbers the n-grams of all of them together, so that each distinct n-gram is hashed once. Training uses the same function.
Effect: at 0.6 GB of input CPU 612 -> 373 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4491 -> 3493 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 100 -> 92 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 215 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,10 +12,10 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,19 +28,41 @@ DIMENSIONS = 16
 SAMPLE_ROWS = 2_000
 
 
-def subwords(text: str) -> list[int]:
-    """The subwords of all words of a text, which are separated by white space of any kind."""
-    return [bucket for word in text.split() for bucket in _word_subwords(word)]
+def bracketed(text: str) -> str:
+    """The lower-case letters of every word of a text, each word in angle brackets.
+
+    Words are separated by white space of any kind; those without a letter are left out.
+    """
+    words = ("".join(filter(str.isalpha, word.lower())) for word in text.split())
+    return "".join(f"<{word}>" for word in words if word)
 
 
-def _word_subwords(word: str) -> list[int]:
-    """Hash buckets of a word's letters and of its n-grams of two to four characters, edges included."""
-    letters = "".join(c for c in word.lower() if c.isalpha())
-    if not letters:
-        return []
-    marked = f"<{letters}>"
-    grams = [marked[i : i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(gram.encode()) % BUCKETS for gram in (marked, *grams)]
+def subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the subwords of all bracketed texts, text after text, and where each text's end.
+
+    Subwords are the words and their n-grams of two to four characters, brackets
+    included. Equal n-grams are hashed once, however many words have them.
+    """
+    joined = "".join(texts)
+    words = joined.replace("><", "> <").split()
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    # One row per character: the buckets of the word and of the n-grams that start there, or -1.
+    starting = np.full((len(joined), 4), -1)
+    starting[np.cumsum(sizes) - sizes, 0] = [_bucket(word) for word in words]
+    grams = letters = pa.array(list(joined), pa.large_string())
+    for n in (2, 3, 4):
+        grams = pc.binary_join_element_wise(grams[:-1], letters[n - 1 :], pa.scalar("", pa.large_string()))
+        encoded = grams.dictionary_encode()
+        distinct = encoded.dictionary.to_pylist()
+        buckets = np.array([-1 if "><" in gram else _bucket(gram) for gram in distinct], np.int64)
+        starting[: len(grams), n - 1] = buckets[encoded.indices]
+    found = starting >= 0
+    counts = np.concatenate([[0], np.cumsum(found.sum(axis=1))])
+    return starting[found], counts[np.cumsum([len(text) for text in texts], dtype=np.int64)]
+
+
+def _bucket(subword: str) -> int:
+    return zlib.crc32(subword.encode()) % BUCKETS
 
 
 @dataclass(frozen=True)
@@ -63,9 +85,11 @@ class LanguageModel:
 
 def _bags(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per text, its distinct subword buckets and how often each occurs."""
-    known = cache(_word_subwords)
-    found = ([bucket for word in text.split() for bucket in known(word)] for text in texts)
-    return [np.unique(np.array(row, np.int64), return_counts=True) for row in found]
+    words = list({word for text in texts for word in text.split()})
+    buckets, ends = subwords([bracketed(word) for word in words])
+    known = dict(zip(words, np.split(buckets, ends), strict=False))
+    found = (np.concatenate([buckets[:0], *(known[word] for word in text.split())]) for text in texts)
+    return [np.unique(row, return_counts=True) for row in found]
 
 
 def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.5, seed: int = 0) -> LanguageModel:
@@ -155,12 +179,13 @@ def identify(
 
         def compute(units: list[bytes]) -> None:
             nonlocal kept
-            found = [subwords(unit.decode("utf-8")) for unit in units]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((b for row in found for b in row), np.int64, int(sizes.sum()))
-            summed = np.concatenate([np.zeros((1, width)), np.cumsum(own.scores[flat], axis=0)])
-            ends = np.cumsum(sizes)
-            kept = np.concatenate([kept, np.column_stack([summed[ends] - summed[ends - sizes], sizes])])
+            # Units that differ in case, digits or punctuation only have the same subwords.
+            texts = pa.array([bracketed(unit.decode("utf-8")) for unit in units], pa.large_string()).dictionary_encode()
+            buckets, ends = subwords(texts.dictionary.to_pylist())
+            summed = np.zeros((len(buckets) + 1, width))
+            np.cumsum(own.scores[buckets], axis=0, out=summed[1:])
+            totals = np.column_stack([np.diff(summed[ends], axis=0, prepend=0), np.diff(ends, prepend=0)])
+            kept = np.concatenate([kept, totals[texts.indices]])
 
         def forget() -> None:
             nonlocal kept
