Attribute dependence: shuffle only values that several rows have to compare them (attribute_dependence_job)

Symptom: the query wrote 340 MB of shuffle data for a table of about 10 MB, and used 3375 CPU seconds per GB.
Evidence: 234 MB came from the step that looks for each group's most common value. It shuffled five million rows, each with the names of its attributes as text, although most values occurred in a single row.
Fix: every group explains at least one row, so groups are only counted, and just the values of two or more rows are shuffled to be compared. Attribute sets travel as numbers and get their names at the end. The total comes from the same counts, without a window over all results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 211 s, shuffle 2.11 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 772 -> 277 MB; at 6 GB of input CPU 1768 -> 886 s, shuffle 4.19 -> 2.85 GB, spill 2.73 -> 1.08 GB, read 0.28 -> 0.28 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 1476 -> 738 MB; with hot keys, at 1 GB of input CPU 348 -> 184 s, shuffle 2.11 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 772 -> 277 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Parts into which a group's rows are dealt for the first round of comparisons.
@@ -69,28 +69,35 @@ def attribute_dependence(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
     combined = df.select(*values).groupBy(*names).agg(F.count("*").alias("rows"))
     counts = combined.cube(*names).agg(F.sum("rows").alias("rows"), F.grouping_id().alias("without"))
 
-    def used(i: int) -> Column:
-        return F.col("without").bitwiseAND(1 << (len(names) - 1 - i)) == 0
-
-    one = [
-        F.when(
-            used(i),
-            F.struct(
-                F.lit(name).alias("dependent"),
-                F.concat_ws(",", *[F.when(used(j), F.lit(other)) for j, other in enumerate(attributes) if j != i]).alias("determinants"),
-                F.struct(*[F.when(F.lit(j != i), F.col(other)).alias(other) for j, other in enumerate(names)]).alias("group"),
-            ),
+    # Every group of a set explains one row of an attribute outside it, and as many more as the most
+    # common value has beyond one. Only values of several rows are brought together to be compared.
+    # ``without`` and ``dependent`` have one bit for each attribute, the highest for the first.
+    bits = {name: 1 << (len(names) - 1 - i) for i, name in enumerate(names)}
+    each = counts.select("*", F.explode(F.array(*[F.lit(bit).cast("long") for bit in bits.values()])).alias("dependent"))
+    compared = F.col("without").bitwiseAND(F.col("dependent")) == 0
+    groups = (
+        each.where(~compared | (F.col("rows") > 1))
+        .select(
+            "dependent",
+            F.col("without").bitwiseOR(F.col("dependent")).alias("without"),
+            compared.alias("compared"),
+            *[F.when(compared & (F.col("dependent") != bit), F.col(name)).alias(name) for name, bit in bits.items()],
+            "rows",
         )
-        for i, name in enumerate(attributes)
-    ]
-    total = F.max("total").over(Window.partitionBy())
-    return (
-        counts.select("rows", F.explode(F.array_compact(F.array(*one))).alias("of"))
-        .groupBy("of.dependent", "of.determinants", "of.group")
-        .agg(F.max("rows").alias("most"), F.sum("rows").alias("all"))
-        .groupBy("dependent", "determinants")
-        .agg(F.sum("most").alias("explained_count"), F.sum("all").alias("total"))
-        .select("dependent", "determinants", "explained_count", (F.col("explained_count") == total).alias("determines"))
+        .groupBy("dependent", "without", "compared", *names)
+        .agg(F.max("rows").alias("most"), F.count("*").alias("groups"), F.sum("rows").alias("all"))
+    )
+    explained = groups.groupBy("dependent", "without").agg(
+        F.sum(F.when(F.col("compared"), F.col("most") - 1).otherwise(F.col("groups"))).alias("explained_count"),
+        F.sum(F.when(~F.col("compared"), F.col("all"))).alias("total"),
+    )
+    labels = list(zip(attributes, bits.values(), strict=True))
+    determinants = [F.when(F.col("without").bitwiseAND(bit) == 0, F.lit(name)) for name, bit in labels]
+    return explained.select(
+        F.coalesce(*[F.when(F.col("dependent") == bit, F.lit(name)) for name, bit in labels]).alias("dependent"),
+        F.concat_ws(",", *determinants).alias("determinants"),
+        "explained_count",
+        (F.col("explained_count") == F.col("total")).alias("determines"),
     )
 
 

@@ -6,10 +6,12 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
 from recordframe.operators import project, select_equals
+from recordframe.operators.profiles import attribute_dependence
 from recordframe.plans import jobs
 from recordframe.sources import read_table, scan_text_lines
 
@@ -73,3 +75,10 @@ def test_text_reader_does_not_shuffle_the_lines(spark, scratch):
     plan = plan_of(scan_text_lines(spark, scratch))
     assert "MapInArrow" in plan
     assert "Exchange" not in plan
+
+
+def test_dependence_shuffles_only_values_of_several_rows_to_compare_them(spark, tables):
+    people = read_table(spark, tables, "census_people")
+    plan = plan_of(attribute_dependence(people, ["age", "workclass", "capital_gain"]))
+    assert re.search(r"Filter .*rows#\d+L > 1", plan)
+    assert "Window" not in plan

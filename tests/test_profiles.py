@@ -4,6 +4,7 @@ import glob
 import math
 import os
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -104,6 +105,28 @@ def test_dependence_of_attributes(spark):
     assert found["z", "x,y"] == (4, False) and found["x", "y,z"] == (4, False) and found["y", "x,z"] == (5, True)
 
 
+def test_dependence_against_direct_counts(spark):
+    random = np.random.default_rng(4)
+    pick = lambda values: values[random.integers(len(values))]
+    rows = [(pick([1, 2, None]), pick(["", "a", None]), int(random.integers(40)), pick([0.0, 1.5, math.inf, None])) for _ in range(150)]
+    rows += [(None, None, None, None)] * 3 + rows[:20]
+    names = ["x", "y", "often_single", "w"]
+    df = spark.createDataFrame(rows, "x int, y string, often_single int, w double").repartition(3)
+    expected = set()
+    for d, dependent in enumerate(names):
+        others = [i for i in range(4) if i != d]
+        for chosen in (c for size in range(4) for c in combinations(others, size)):
+            groups = defaultdict(Counter)
+            for row in rows:
+                groups[tuple(row[i] for i in chosen)][row[d]] += 1
+            explained = sum(max(values.values()) for values in groups.values())
+            expected.add((dependent, ",".join(names[i] for i in chosen), explained, explained == len(rows)))
+    found = attribute_dependence(df, names).collect()
+    assert {tuple(row) for row in found} == expected and len(found) == len(expected) == 32
+    assert [tuple(row) for row in attribute_dependence(df, ["x"]).collect()] == [("x", "", max(Counter(r[0] for r in rows).values()), False)]
+    assert attribute_dependence(df.limit(0), names).isEmpty()
+
+
 def test_frontier_against_all_pairs(spark):
     random = np.random.default_rng(9)
     rows = [(i, "ab"[i % 2] if i % 7 else None, int(random.integers(30)), float(random.integers(30))) for i in range(300)]
