@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 FRONTIER_PARTS = 64
 
 
-def sample_per_group(df: DataFrame, by: str, size: int, seed: int = 0) -> DataFrame:
+def sample_per_group(df: DataFrame, by: str, size: int, seed: int = 0, copies: str | None = None) -> DataFrame:
     """``size`` random rows for each value of ``by``, or all rows of a smaller group.
 
     Every row gets a hash of its content, of ``seed`` and, among equal rows, of its number;
     the lowest hashes are drawn. The sample thus depends on the rows and the seed
-    alone, not on their order or on how often a task runs.
+    alone, not on their order or on how often a task runs. If equal rows are counted already,
+    ``copies`` is the column with their number, which is not part of the result.
     """
-    columns = df.columns
-    copies = df.groupBy(*columns).agg(F.count("*").alias("__copies"))
-    numbered = copies.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("__copy"))
+    columns = [name for name in df.columns if name != copies]
+    if copies is None:
+        copies = "__copies"
+        df = df.groupBy(*columns).agg(F.count("*").alias(copies))
+    numbered = df.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("__copy"))
     drawn = numbered.withColumn("__hash", F.xxhash64(F.lit(seed), *columns, "__copy"))
     place = F.row_number().over(Window.partitionBy(by).orderBy("__hash", *columns, "__copy"))
     return drawn.withColumn("__place", place).where(F.col("__place") <= size).select(*columns)

@@ -21,10 +21,10 @@ from recordframe.operators.spelling import nearest_spellings
 QUARTILES_AND_TAIL = {"q1": 25, "median": 50, "q3": 75, "p95": 95, "p99": 99}
 
 
-def _with_fields(records: DataFrame, names: Sequence[str], layout: Sequence[str]) -> DataFrame:
-    """``key``, ``value`` and the named fields as text."""
+def _with_fields(records: DataFrame, names: Sequence[str], layout: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``key``, ``value``, the columns to ``keep`` and the named fields as text."""
     fields = [required_field("value", TRIMMED, field_position(layout, name), name).alias(name) for name in names]
-    return with_trimmed(records.select("key", "value"), "value").select("key", "value", *fields)
+    return with_trimmed(records.select("key", "value", *keep), "value").select("key", "value", *keep, *fields)
 
 
 def gain_quantiles_job(
@@ -61,7 +61,9 @@ def country_sample_job(
     records: DataFrame, size: int = 100, seed: int = 0, by: str = "native_country", layout: Sequence[str] = CENSUS_LAYOUT
 ) -> DataFrame:
     """``size`` random records of each ``by`` text, or all if it has fewer; the same seed draws the same ones."""
-    return sample_per_group(with_country(records, by, layout), by, size, seed)
+    # Equal records are counted before their field is read: its text need not be shuffled as well.
+    counted = records.groupBy("key", "value").agg(F.count("*").alias("__copies"))
+    return sample_per_group(with_country(counted, by, layout, ["__copies"]), by, size, seed, "__copies")
 
 
 def frequent_values_job(records: DataFrame, one_in: int = 100, layout: Sequence[str] = CENSUS_LAYOUT) -> DataFrame:
@@ -94,6 +96,8 @@ def household_types_job(
     )
 
 
-def with_country(records: DataFrame, by: str = "native_country", layout: Sequence[str] = CENSUS_LAYOUT) -> DataFrame:
-    """Keyed records with their ``by`` field in front."""
-    return _with_fields(records, [by], layout).select(by, "key", "value")
+def with_country(
+    records: DataFrame, by: str = "native_country", layout: Sequence[str] = CENSUS_LAYOUT, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Keyed records with their ``by`` field in front, and the columns to ``keep`` behind."""
+    return _with_fields(records, [by], layout, keep).select(by, "key", "value", *keep)

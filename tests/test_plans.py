@@ -12,7 +12,7 @@ import pytest
 
 from recordframe.operators import project, select_equals
 from recordframe.operators.profiles import attribute_dependence
-from recordframe.plans import jobs
+from recordframe.plans import jobs, profile_jobs
 from recordframe.sources import read_table, scan_text_lines
 
 
@@ -82,3 +82,9 @@ def test_dependence_shuffles_only_values_of_several_rows_to_compare_them(spark,
     plan = plan_of(attribute_dependence(people, ["age", "workclass", "capital_gain"]))
     assert re.search(r"Filter .*rows#\d+L > 1", plan)
     assert "Window" not in plan
+
+
+def test_sampled_records_are_shuffled_without_their_country(spark, tables):
+    plan = plan_of(profile_jobs.country_sample_job(read_table(spark, tables, "census_records")))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(re.sub(r"#\d+", "", keys) for keys in shuffles) == ["key, value", "native_country"]

@@ -89,6 +89,18 @@ def test_sample_is_repeatable_and_fair(spark):
     assert sum(drawn.values()) == 120 and 40 <= drawn["twice"] <= 80
 
 
+def test_sample_of_counted_records_is_the_sample_of_all(spark):
+    rows = [(f"{i % 40}", f"3{i % 7},Private,Wife,{i % 11},{'Cuba' if i % 3 else ' cuba'}") for i in range(900)]
+    rows += [("0", "1,a,b,0,Peru,,")] * 30 + [(None, "1,a,b,0,Peru")] * 3 + [("", "1,a,b,0,?")]
+    records = spark.createDataFrame(rows, RECORDS).repartition(4)
+    for seed in (0, 1):
+        found = jobs.country_sample_job(records, size=20, seed=seed)
+        assert found.columns == ["native_country", "key", "value"]
+        expected = sample_per_group(jobs.with_country(records), "native_country", 20, seed).collect()
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected))
+    assert jobs.country_sample_job(records.limit(0)).isEmpty()
+
+
 def test_frequent_values_are_never_missed(spark):
     rows = [(f"unique{i}", "x" if i % 10 else "rare", None if i % 2 else "half") for i in range(2_000)]
     df = spark.createDataFrame(rows, "a string, b string, c string")
