@@ -62,7 +62,8 @@ def country_sample_job(
 ) -> DataFrame:
     """``size`` random records of each ``by`` text, or all if it has fewer; the same seed draws the same ones."""
     # Equal records are counted before their field is read: its text need not be shuffled as well.
-    counted = records.groupBy("key", "value").agg(F.count("*").alias("__copies"))
+    # Where counting spills, records leave it sorted; alike values side by side compress better than keys.
+    counted = records.groupBy("value", "key").agg(F.count("*").alias("__copies"))
     return sample_per_group(with_country(counted, by, layout, ["__copies"]), by, size, seed, "__copies")
 
 

@@ -87,4 +87,4 @@ def test_dependence_shuffles_only_values_of_several_rows_to_compare_them(spark,
 def test_sampled_records_are_shuffled_without_their_country(spark, tables):
     plan = plan_of(profile_jobs.country_sample_job(read_table(spark, tables, "census_records")))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
-    assert sorted(re.sub(r"#\d+", "", keys) for keys in shuffles) == ["key, value", "native_country"]
+    assert sorted(re.sub(r"#\d+", "", keys) for keys in shuffles) == ["native_country", "value, key"]
